@@ -1,6 +1,7 @@
 """Jobs whose result is stated in SQL beside them: (name, job, sql)."""
 
 from kestrel.plans import behavior
+from kestrel.plans import orders as o
 
 CASES = [
     ("hot_items", behavior.hot_items_batch, behavior.HOT_ITEMS_SQL),
@@ -10,3 +11,24 @@ CASES = [
     ("cart_buy_interval_join", behavior.cart_buy_interval_join, behavior.CART_BUY_INTERVAL_JOIN_SQL),
     ("buy_items_with_titles", behavior.buy_items_with_titles, behavior.BUY_ITEMS_WITH_TITLES_SQL),
 ]
+
+CASES += [
+    ("user_activity_union", o.user_activity_union, o.USER_ACTIVITY_UNION_SQL),
+    ("user_running_spend", o.user_running_spend, o.USER_RUNNING_SPEND_SQL),
+    ("user_spend_having", o.user_spend_having, o.USER_SPEND_HAVING_SQL),
+    ("biggest_order_per_user", o.biggest_order_per_user, o.BIGGEST_ORDER_PER_USER_SQL),
+    ("category_average_money", o.category_average_money, o.CATEGORY_AVERAGE_MONEY_SQL),
+    ("category_distinct_stats", o.category_distinct_stats, o.CATEGORY_DISTINCT_STATS_SQL),
+    ("order_grouping_sets", o.order_grouping_sets, o.ORDER_GROUPING_SETS_SQL),
+    ("order_rollup", o.order_rollup, o.ORDER_ROLLUP_SQL),
+    ("order_cube", o.order_cube, o.ORDER_CUBE_SQL),
+    ("buyers_without_review", o.buyers_without_review, o.BUYERS_WITHOUT_REVIEW_SQL),
+    ("reviewers_who_ordered", o.reviewers_who_ordered, o.REVIEWERS_WHO_ORDERED_SQL),
+    ("unreviewed_order_rows", o.unreviewed_order_rows, o.UNREVIEWED_ORDER_ROWS_SQL),
+    ("order_review_cogroup", o.order_review_cogroup, o.ORDER_REVIEW_COGROUP_SQL),
+    ("order_review_same_window", o.order_review_same_window, o.ORDER_REVIEW_SAME_WINDOW_SQL),
+    ("order_auto_review", o.order_auto_review, o.ORDER_AUTO_REVIEW_SQL),
+    ("order_changelog", o.order_changelog, o.ORDER_CHANGELOG_SQL),
+    ("latest_orders", o.latest_orders, o.LATEST_ORDERS_SQL),
+    ("sales_dashboard", o.sales_dashboard, o.SALES_DASHBOARD_SQL),
+]
