@@ -46,7 +46,7 @@ def duck(sf001):
     return con
 
 
-def _norm(v):
+def _norm(v, struct_dicts=False):
     if v is None:
         return None
     if isinstance(v, float):
@@ -56,9 +56,11 @@ def _norm(v):
     if isinstance(v, Decimal):
         return round(float(v), 6)
     if isinstance(v, dict):
+        if struct_dicts:
+            return tuple(_norm(x, True) for x in v.values())
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, struct_dicts) for x in v)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -71,7 +73,8 @@ def rows_of_spark(df):
 
 
 def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    rows = con.execute(sql).fetchall()
+    return sorted((tuple(_norm(x, True) for x in r) for r in rows), key=repr)
 
 
 def assert_same_rows(got, want, limit=5):

@@ -1,6 +1,7 @@
 """Jobs whose result is stated in SQL beside them: (name, job, sql)."""
 
 from kestrel.plans import behavior
+from kestrel.plans import logs, text, traffic
 from kestrel.plans import orders as o
 
 CASES = [
@@ -32,3 +33,16 @@ CASES += [
     ("latest_orders", o.latest_orders, o.LATEST_ORDERS_SQL),
     ("sales_dashboard", o.sales_dashboard, o.SALES_DASHBOARD_SQL),
 ]
+
+CASES += [
+    ("log_etl", logs.log_etl, logs.LOG_ETL_SQL),
+    ("log_hits_per_minute", logs.log_hits_per_minute, logs.LOG_HITS_PER_MINUTE_SQL),
+    ("hot_pages", logs.hot_pages_batch, logs.HOT_PAGES_SQL),
+    ("log_route_by_keyword", logs.log_route_by_keyword, logs.LOG_ROUTE_BY_KEYWORD_SQL),
+    ("traffic_totals", traffic.traffic_totals, traffic.TRAFFIC_TOTALS_SQL),
+    ("traffic_top", traffic.traffic_top, traffic.TRAFFIC_TOP_SQL),
+    ("traffic_route_by_prefix", traffic.traffic_route_by_prefix, traffic.TRAFFIC_ROUTE_BY_PREFIX_SQL),
+    ("word_count", text.word_count, text.WORD_COUNT_SQL),
+    ("char_count", text.char_count, text.CHAR_COUNT_SQL),
+    ("inverted_index", text.inverted_index, text.INVERTED_INDEX_SQL),
+]
