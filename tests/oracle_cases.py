@@ -2,6 +2,7 @@
 
 from kestrel.plans import behavior
 from kestrel.plans import logs, text, traffic
+from kestrel.plans import sensors as s
 from kestrel.plans import orders as o
 
 CASES = [
@@ -46,3 +47,20 @@ CASES += [
     ("char_count", text.char_count, text.CHAR_COUNT_SQL),
     ("inverted_index", text.inverted_index, text.INVERTED_INDEX_SQL),
 ]
+
+CASES += [
+    ("sensor_alert_jump", s.sensor_alert_jump, s.SENSOR_ALERT_JUMP_SQL),
+    ("sensor_rolling_min", s.sensor_rolling_min, s.SENSOR_ROLLING_MIN_SQL),
+    ("sensor_latest_hash", s.sensor_latest_hash, s.SENSOR_LATEST_HASH_SQL),
+    ("sensor_trailing_minute", s.sensor_trailing_minute, s.SENSOR_TRAILING_MINUTE_SQL),
+    ("sensor_trailing_rows", s.sensor_trailing_rows, s.SENSOR_TRAILING_ROWS_SQL),
+    ("sensor_window_assign", s.sensor_window_assign, s.SENSOR_WINDOW_ASSIGN_SQL),
+    ("sensor_window_stats", s.sensor_window_stats_batch, s.SENSOR_WINDOW_STATS_SQL),
+    ("sensor_sliding_avg", s.sensor_sliding_avg, s.SENSOR_SLIDING_AVG_SQL),
+    ("sensor_monotone_windows", s.sensor_monotone_windows, s.SENSOR_MONOTONE_WINDOWS_SQL),
+    ("sensor_sessions", s.sensor_sessions, s.SENSOR_SESSIONS_SQL),
+    ("sensor_count_window_tumbling", s.sensor_count_window_tumbling, s.SENSOR_COUNT_WINDOW_TUMBLING_SQL),
+    ("sensor_count_window_sliding", s.sensor_count_window_sliding, s.SENSOR_COUNT_WINDOW_SLIDING_SQL),
+    ("sensor_late_rows", s.sensor_late_rows_batch, s.SENSOR_LATE_ROWS_SQL),
+    ("sensor_allowed_lateness", s.sensor_allowed_lateness_batch, s.SENSOR_ALLOWED_LATENESS_SQL),
+]
