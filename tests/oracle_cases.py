@@ -1,6 +1,6 @@
 """Jobs whose result is stated in SQL beside them: (name, job, sql)."""
 
-from kestrel.plans import behavior
+from kestrel.plans import behavior, catalog
 from kestrel.plans import logs, text, traffic
 from kestrel.plans import sensors as s
 from kestrel.plans import orders as o
@@ -64,3 +64,14 @@ CASES += [
     ("sensor_late_rows", s.sensor_late_rows_batch, s.SENSOR_LATE_ROWS_SQL),
     ("sensor_allowed_lateness", s.sensor_allowed_lateness_batch, s.SENSOR_ALLOWED_LATENESS_SQL),
 ]
+
+CASES += [
+    ("product_index_sync", catalog.product_index_sync_batch, catalog.PRODUCT_INDEX_SYNC_SQL),
+    ("product_upsert", catalog.product_upsert, catalog.PRODUCT_UPSERT_SQL),
+    ("product_patch", catalog.product_patch, catalog.PRODUCT_PATCH_SQL),
+    ("product_delete", catalog.product_delete, catalog.PRODUCT_DELETE_SQL),
+    ("product_get", catalog.product_get, catalog.PRODUCT_GET_SQL),
+    ("search_all", catalog.search_all, catalog.SEARCH_ALL_SQL),
+    ("search_range", catalog.search_range, catalog.SEARCH_RANGE_SQL),
+    ("search_facets", catalog.search_facets, catalog.SEARCH_FACETS_SQL),
+]
