@@ -1,6 +1,6 @@
 """Jobs whose result is stated in SQL beside them: (name, job, sql)."""
 
-from kestrel.plans import behavior, catalog
+from kestrel.plans import ads, behavior, catalog, visits
 from kestrel.plans import logs, text, traffic
 from kestrel.plans import sensors as s
 from kestrel.plans import orders as o
@@ -75,3 +75,16 @@ CASES += [
     ("search_range", catalog.search_range, catalog.SEARCH_RANGE_SQL),
     ("search_facets", catalog.search_facets, catalog.SEARCH_FACETS_SQL),
 ]
+
+CASES += [
+    ("visit_actions_clean", visits.visit_actions_clean, visits.VISIT_ACTIONS_CLEAN_SQL),
+    ("hot_categories", visits.hot_categories, visits.HOT_CATEGORIES_SQL),
+    ("hot_categories_weighted", visits.hot_categories_weighted, visits.HOT_CATEGORIES_WEIGHTED_SQL),
+    ("hot_category_sessions", visits.hot_category_sessions, visits.HOT_CATEGORY_SESSIONS_SQL),
+    ("page_conversion", visits.page_conversion, visits.PAGE_CONVERSION_SQL),
+    ("ad_clicks_clean", ads.ad_clicks_clean, ads.AD_CLICKS_CLEAN_SQL),
+    ("top_ads_per_area", ads.top_ads_per_area, ads.TOP_ADS_PER_AREA_SQL),
+    ("ad_blacklist", ads.ad_blacklist_batch, ads.AD_BLACKLIST_SQL),
+    ("ad_daily_counts", ads.ad_daily_counts_batch, ads.AD_DAILY_COUNTS_SQL),
+    ("ad_recent_trend", ads.ad_recent_trend, ads.AD_RECENT_TREND_SQL),
+]
