@@ -1,6 +1,6 @@
 """Jobs whose result is stated in SQL beside them: (name, job, sql)."""
 
-from kestrel.plans import ads, behavior, catalog, visits
+from kestrel.plans import ads, behavior, catalog, cells, feed, visits
 from kestrel.plans import logs, text, traffic
 from kestrel.plans import sensors as s
 from kestrel.plans import orders as o
@@ -88,3 +88,15 @@ CASES += [
     ("ad_daily_counts", ads.ad_daily_counts_batch, ads.AD_DAILY_COUNTS_SQL),
     ("ad_recent_trend", ads.ad_recent_trend, ads.AD_RECENT_TREND_SQL),
 ]
+
+CASES += [
+    ("behavior_cells_put", cells.behavior_cells_put, cells.BEHAVIOR_CELLS_PUT_SQL),
+    ("behavior_cells_get", cells.behavior_cells_get, cells.BEHAVIOR_CELLS_GET_SQL),
+    ("follow_state", feed.follow_state, feed.FOLLOW_STATE_SQL),
+    ("feed_unfollow_cleanup", feed.feed_unfollow_cleanup, feed.FEED_UNFOLLOW_CLEANUP_SQL),
+    ("common_friends", feed.common_friends, feed.COMMON_FRIENDS_SQL),
+    ("feed_publish", feed.feed_publish, feed.FEED_PUBLISH_SQL),
+    ("feed_follow_backfill", feed.feed_follow_backfill, feed.FEED_FOLLOW_BACKFILL_SQL),
+    ("feed_inbox", feed.feed_inbox, feed.FEED_INBOX_SQL),
+    ("feed_timeline", feed.feed_timeline, feed.FEED_TIMELINE_SQL),
+]
