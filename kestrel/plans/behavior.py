@@ -10,7 +10,6 @@ from kestrel.functions.text import norm_code
 from kestrel.functions.timefmt import floor_to, from_seconds
 from kestrel.operators.joins import interval_join
 from kestrel.operators.ranking import top_k_per_group
-from kestrel.operators.windows import sliding_slots
 from kestrel.sources.tables import read_table
 
 BEHAVIOR_CODES = ("pv", "cart", "fav", "buy")
@@ -30,12 +29,32 @@ def hot_items_frame(
     behavior: DataFrame, size_s: int = 3600, slide_s: int = 300, top: int = 5
 ) -> DataFrame:
     """Top ``top`` items by views in every sliding event-time window (epoch seconds)."""
-    views = behavior.where(norm_code("behavior") == "pv").select("item_id", "ts")
-    per_window = (
-        sliding_slots(views, "ts", ["item_id"], size_s, slide_s, [F.count("*").alias("n")])
-        .groupBy("window_start", "item_id")
-        .agg(F.sum("n").alias("views"))
+    return hot_items_from_slots(hot_items_slots(behavior, slide_s), None, size_s, slide_s, top)
+
+
+def hot_items_slots(behavior: DataFrame, slide_s: int = 300) -> DataFrame:
+    """Views per (item_id, slide-wide slot): the additive partial of the hot-items count."""
+    views = behavior.where(norm_code("behavior") == "pv")
+    return views.groupBy("item_id", floor_to("ts", slide_s).alias("slot")).agg(F.count("*").alias("n"))
+
+
+def windows_of_slots(slots: DataFrame, size_s: int = 3600, slide_s: int = 300) -> DataFrame:
+    """Each (slot, ...) row copied to the starts (epoch seconds) of the windows covering it."""
+    fan = size_s // slide_s
+    return slots.withColumn(
+        "window_start", F.explode(F.sequence(F.col("slot") - F.lit((fan - 1) * slide_s), F.col("slot"), F.lit(slide_s)))
     )
+
+
+def hot_items_from_slots(
+    slots: DataFrame, windows: DataFrame | None, size_s: int = 3600, slide_s: int = 300, top: int = 5
+) -> DataFrame:
+    """Rank items per window from slot counts, for all windows or only ``windows``
+    (a frame of window_start in epoch seconds)."""
+    w = windows_of_slots(slots, size_s, slide_s)
+    if windows is not None:
+        w = w.join(windows, "window_start", "left_semi")
+    per_window = w.groupBy("window_start", "item_id").agg(F.sum("n").alias("views"))
     return hot_items_rank(per_window, size_s, top)
 
 

@@ -79,3 +79,28 @@ w AS (SELECT doc, unnest(regexp_split_to_array(content, '[ \\t\\n\\r\\f\\v]+'))
 c AS (SELECT word, doc, count(*) AS n FROM w WHERE word <> '' GROUP BY ALL)
 SELECT word, list({'doc': doc, 'n': n} ORDER BY doc) AS postings FROM c GROUP BY word
 """
+
+
+def post_tags(posts: DataFrame) -> DataFrame:
+    """One row per tag occurrence: comma-split, trimmed, empty tags dropped, case kept."""
+    tags = posts.where(F.col("tags").isNotNull()).select(F.explode(F.split("tags", ",")).alias("tag"))
+    return tags.select(F.trim("tag", F.lit(" \t\n\r\f\u000b")).alias("tag")).where(F.col("tag") != "")
+
+
+def tag_counts_frame(posts: DataFrame) -> DataFrame:
+    """Occurrences of every tag, with a JSON payload {tag, n}."""
+    return with_payload(post_tags(posts).groupBy("tag").agg(F.count("*").alias("n")))
+
+
+def with_payload(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("payload", F.to_json(F.struct("tag", "n")))
+
+
+def tag_counts_batch(spark: SparkSession, base: str) -> DataFrame:
+    return tag_counts_frame(read_table(spark, base, "posts"))
+
+
+TAG_COUNTS_SQL = """
+SELECT tag, count(*) AS n, json_object('tag', tag, 'n', count(*)) AS payload FROM (
+  SELECT trim(unnest(string_split(tags, ','))) AS tag FROM posts WHERE tags IS NOT NULL) WHERE tag <> '' GROUP BY tag
+"""

@@ -70,8 +70,29 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream read of one raw table: each new Parquet file in its folder is new input."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Stream read of one raw table: each new Parquet file of the table is new input.
+
+    A table stored as a folder streams the folder; a table stored as a single file streams
+    its parent folder filtered to that file name.
+    """
+    return stream_parquet(spark, table_path(base, name), SCHEMAS[name], max_files_per_trigger)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream a Parquet folder (or one Parquet file) with a declared schema."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base, name))
+    if is_file(spark, path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
