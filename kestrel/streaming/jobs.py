@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import norm_code, strip_ws
 from kestrel.functions.timefmt import floor_to, from_millis, from_seconds
 from kestrel.plans import ads, behavior, catalog, logs, orders, sensors, text
+from kestrel.session import work_path
 from kestrel.sources.tables import read_table, stream_table
 from kestrel.streaming.incremental import BatchStore, incremental_job, read_results, run_stream
 
@@ -427,3 +428,71 @@ def behavior_archive_table(spark: SparkSession, out_dir: str) -> DataFrame:
         "user_id long, item_id long, category_id int, behavior string, ts long, dt string, hour string, batch_id int"
     ).option("basePath", os.path.join(out_dir, "archive")).parquet(os.path.join(out_dir, "archive"))
     return a.select("user_id", "item_id", "category_id", "behavior", "ts", "dt", "hour")
+
+
+# --- one-shot runs: consume all available input, return the output table ------------------------
+
+
+def _run(spark: SparkSession, base: str, name: str, run, table):
+    out = work_path(spark, name)
+    run(spark, base, out)
+    return table(spark, out)
+
+
+def hot_items(spark: SparkSession, base: str) -> DataFrame:
+    """Hot items, read as a stream and maintained in an output table."""
+    return _run(spark, base, "hot_items", hot_items_stream, hot_items_table)
+
+
+def hot_pages(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "hot_pages", hot_pages_stream, hot_pages_table)
+
+
+def word_count(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "word_count", word_count_stream, word_count_table)
+
+
+def tag_counts_exactly_once(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "tag_counts", tag_counts_stream, tag_counts_table)
+
+
+def sensor_window_stats(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "sensor_window_stats", sensor_window_stats_stream, sensor_window_stats_table)
+
+
+def sensor_latest_hash(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "sensor_latest_hash", sensor_latest_hash_stream, sensor_latest_hash_table)
+
+
+def ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "ad_blacklist", ad_blacklist_stream, ad_blacklist_table)
+
+
+def ad_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "ad_daily_counts", ad_daily_counts_stream, ad_daily_counts_table)
+
+
+def latest_orders(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "latest_orders", latest_orders_stream, latest_orders_table)
+
+
+def sales_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "sales_dashboard", sales_dashboard_stream, sales_dashboard_table)
+
+
+def order_changelog(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "order_changelog", order_changelog_stream, order_changelog_table)
+
+
+def order_relay_success(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "order_relay", order_relay_stream, order_relay_table)
+
+
+def product_index_sync(spark: SparkSession, base: str) -> DataFrame:
+    out = work_path(spark, "product_index")
+    product_index_stream(spark, base, out)
+    return product_index_table(spark, base, out)
+
+
+def behavior_archive_partitioned(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "behavior_archive", behavior_archive_stream, behavior_archive_table)

@@ -100,3 +100,7 @@ CASES += [
     ("feed_inbox", feed.feed_inbox, feed.FEED_INBOX_SQL),
     ("feed_timeline", feed.feed_timeline, feed.FEED_TIMELINE_SQL),
 ]
+
+CASES += [
+    ("tag_counts_exactly_once", text.tag_counts_batch, text.TAG_COUNTS_SQL),
+]
