@@ -49,10 +49,20 @@ class BatchStore:
         return any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(p))
 
 
+MARKER = "_group_marker"
+
+
 def newest_versions(results: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """The rows of each group from the newest batch that wrote that group."""
+    """The rows of each group from the newest batch that wrote that group.
+
+    Every written version carries one marker row per recomputed group, so a group whose
+    newest result is empty still replaces its older rows; markers are dropped here.
+    """
     newest = results.groupBy(*group_cols).agg(F.max("batch_id").alias("batch_id"))
-    return results.join(newest, [*group_cols, "batch_id"], "left_semi").drop("batch_id")
+    rows = results.join(newest, [*group_cols, "batch_id"], "left_semi").drop("batch_id")
+    if MARKER in rows.columns:
+        rows = rows.where(~F.col(MARKER)).drop(MARKER)
+    return rows
 
 
 def run_stream(
@@ -82,8 +92,8 @@ def incremental_job(
     """Wire a stream to the partial / recompute-touched-groups cycle.
 
     ``partial(batch)`` reduces a batch; ``touched(partial_rows)`` lists the output groups
-    it affects (columns ``group_cols``); ``finalize(all_partials, touched_groups)``
-    recomputes those groups from every partial so far.
+    it affects (it must return the ``group_cols`` columns); ``finalize(all_partials,
+    touched_groups)`` recomputes those groups from every partial so far.
     """
     spark = stream.sparkSession
     parts = BatchStore(spark, os.path.join(out_dir, "partials"))
@@ -95,7 +105,9 @@ def incremental_job(
         mine = spark.read.parquet(os.path.join(parts.path, f"batch_id={batch_id}"))
         groups = touched(mine).distinct()
         everything = parts.read(mine.schema, upto=batch_id).drop("batch_id")
-        results.write(finalize(everything, groups), batch_id)
+        out = finalize(everything, groups).withColumn(MARKER, F.lit(False))
+        marks = groups.select(*group_cols).distinct().withColumn(MARKER, F.lit(True))
+        results.write(out.unionByName(marks, allowMissingColumns=True), batch_id)
 
     return run_stream(stream, process, os.path.join(out_dir, "checkpoint"), processing_time)
 

@@ -19,7 +19,8 @@ from kestrel.functions.timefmt import floor_to, from_millis, from_seconds
 from kestrel.plans import ads, behavior, catalog, logs, orders, sensors, text
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table, stream_table
-from kestrel.streaming.incremental import BatchStore, incremental_job, read_results, run_stream
+from kestrel.operators.folds import ordered_scan_with_flush, rising_timer_flush, rising_timer_step
+from kestrel.streaming.incremental import BatchStore, incremental_job, newest_versions, read_results, run_stream
 
 _GLOBAL = "_all"
 
@@ -42,7 +43,7 @@ def hot_items_stream(spark: SparkSession, base: str, out_dir: str, max_files: in
     q = incremental_job(
         stream, out_dir,
         partial=lambda b: behavior.hot_items_slots(b),
-        touched=lambda p: behavior.windows_of_slots(p).select("window_start"),
+        touched=lambda p: behavior.windows_of_slots(p).select("window_start", F.col("window_start").alias("_ws")),
         finalize=lambda parts, groups: behavior.hot_items_from_slots(parts, groups)
         .withColumn("_ws", F.unix_seconds("window_start")),
         group_cols=["_ws"],
@@ -271,7 +272,7 @@ def sales_dashboard_stream(spark: SparkSession, base: str, out_dir: str, max_fil
         p = parts.withColumn("_day", day).join(days, "_day", "left_semi").drop("_day").dropDuplicates(["order_id"])
         return orders.sales_dashboard_frame(p)
 
-    q = incremental_job(stream, out_dir, _order_rows, finalize, lambda p: p.select(day.alias("_day")), ["day"],
+    q = incremental_job(stream, out_dir, _order_rows, finalize, lambda p: p.select(day.alias("_day"), day.alias("day")), ["day"],
                         processing_time)
     return _finish(q, wait)
 
@@ -292,7 +293,7 @@ def order_changelog_stream(spark: SparkSession, base: str, out_dir: str, max_fil
         p = parts.withColumn("_cat", cat).join(cats, "_cat", "left_semi").drop("_cat").dropDuplicates(["order_id"])
         return orders.order_changelog_frame(p)
 
-    q = incremental_job(stream, out_dir, _order_rows, finalize, lambda p: p.select(cat.alias("_cat")), ["category"],
+    q = incremental_job(stream, out_dir, _order_rows, finalize, lambda p: p.select(cat.alias("_cat"), cat.alias("category")), ["category"],
                         processing_time)
     return _finish(q, wait)
 
@@ -496,3 +497,205 @@ def product_index_sync(spark: SparkSession, base: str) -> DataFrame:
 
 def behavior_archive_partitioned(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base, "behavior_archive", behavior_archive_stream, behavior_archive_table)
+
+
+# --- sensor timers and late readings -------------------------------------------------------------
+
+_FAR_FUTURE_MS = 1 << 62
+
+
+def sensor_rising_timer_stream(spark: SparkSession, base: str, out_dir: str, max_files: int | None = None,
+                               processing_time: str | None = None, wait: bool = True):
+    """Rising-temperature timers kept per sensor across batches.
+
+    The state is every sensor's readings (resends collapse); each batch re-runs the ordered
+    fold for the sensors it touched, so a reading arriving late still arms or cancels the
+    right timer.  The fold keeps each sensor's pending timer; the table shows a timer once
+    the latest event time seen reaches its due time.
+    """
+    stream = stream_table(spark, base, "sensor_readings", max_files)
+
+    def partial(batch):
+        return sensors.readings_of(batch)
+
+    def finalize(parts, touched):
+        r = parts.join(touched, "sensor_id", "left_semi").groupBy("sensor_id", "event_ms").agg(F.max("temp").alias("temp"))
+        fired = ordered_scan_with_flush(
+            r.withColumn("as_of", F.lit(_FAR_FUTURE_MS)), "sensor_id", "event_ms",
+            rising_timer_step(10_000), rising_timer_flush, "sensor_id string, alert_ms long",
+        )
+        return fired
+
+    q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select("sensor_id"), ["sensor_id"],
+                        processing_time)
+    return _finish(q, wait)
+
+
+def sensor_rising_timer_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Fired timers: those due by the latest event time seen in any batch."""
+    raw_max = BatchStore(spark, os.path.join(out_dir, "partials")).read("sensor_id string, event_ms long, temp double")
+    as_of = raw_max.agg(F.max("event_ms")).scalar()
+    timers = read_results(spark, out_dir, "sensor_id string, alert_ms long", ["sensor_id"])
+    return timers.where(F.col("alert_ms") <= as_of).select("sensor_id", from_millis("alert_ms").alias("alert_ts"))
+
+
+def sensor_rising_timer(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "sensor_rising_timer", sensor_rising_timer_stream, sensor_rising_timer_table)
+
+
+def sensor_lateness_stream(spark: SparkSession, base: str, out_dir: str, max_files: int | None = None,
+                           processing_time: str | None = None, wait: bool = True):
+    """Sensor readings in arrival order: late rows go to a side output, accepted readings
+    update 5 s window maxima, re-emitted for every accepted late reading.
+
+    Lateness follows the arrival-time high-water mark: the largest event time among rows
+    that arrived strictly earlier, from earlier batches and earlier in the same batch.
+    """
+    stream = stream_table(spark, base, "sensor_readings", max_files)
+    seen = BatchStore(spark, os.path.join(out_dir, "arrivals"))
+    late_out = BatchStore(spark, os.path.join(out_dir, "late"))
+    accepted = BatchStore(spark, os.path.join(out_dir, "accepted"))
+    windows = BatchStore(spark, os.path.join(out_dir, "windows"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        arrivals = batch.groupBy("ingest_ms").agg(F.max("event_ms").alias("event_ms"))
+        seen.write(arrivals, batch_id)
+        history = seen.read("ingest_ms long, event_ms long", upto=batch_id).drop("batch_id")
+        stamped = sensors.with_prior_max_event(
+            history.select("ingest_ms", "event_ms"), 60_000
+        ).select("ingest_ms", "prior_max").distinct()
+        rows = batch.join(stamped, "ingest_ms", "left")
+        late = rows.where(sensors.late_flag())
+        late_out.write(late.select("sensor_id", "event_ms", "ingest_ms", "temperature",
+                                   from_millis(floor_to("event_ms", 5000)).alias("window_start")), batch_id)
+        ok = sensors.readings_of(rows.where(~sensors.late_flag()).drop("prior_max"))
+        accepted.write(ok.withColumn("_w", floor_to("event_ms", 5000)), batch_id)
+        mine = spark.read.parquet(os.path.join(accepted.path, f"batch_id={batch_id}"))
+        groups = mine.select("sensor_id", "_w").distinct()
+        allr = accepted.read(mine.schema, upto=batch_id).drop("batch_id").join(groups, ["sensor_id", "_w"], "left_semi")
+        allr = allr.groupBy("sensor_id", "event_ms", "_w").agg(F.max("temp").alias("temp"))
+        g = allr.groupBy("sensor_id", "_w").agg(F.count("*").alias("readings"), F.max("temp").alias("max_temp"))
+        windows.write(g, batch_id)
+
+    return _finish(run_stream(stream, process, os.path.join(out_dir, "checkpoint"), processing_time), wait)
+
+
+def sensor_late_rows_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = "sensor_id string, event_ms long, ingest_ms long, temperature double, window_start timestamp"
+    return BatchStore(spark, os.path.join(out_dir, "late")).read(schema).drop("batch_id")
+
+
+def sensor_allowed_lateness_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    w = BatchStore(spark, os.path.join(out_dir, "windows")).read(
+        "sensor_id string, _w long, readings long, max_temp double"
+    )
+    final = newest_versions(w, ["sensor_id", "_w"])
+    return final.select("sensor_id", from_millis("_w").alias("window_start"),
+                        from_millis(F.col("_w") + 5000).alias("window_end"), "readings", "max_temp")
+
+
+def sensor_late_rows(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "sensor_lateness", sensor_lateness_stream, sensor_late_rows_table)
+
+
+def sensor_allowed_lateness(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "sensor_lateness", sensor_lateness_stream, sensor_allowed_lateness_table)
+
+
+# --- two order streams ---------------------------------------------------------------------------
+
+
+def _orders_and_reviews(spark: SparkSession, base: str, max_files: int | None):
+    """The order and review streams as one tagged stream of (kind, order_id, user_id, ms,
+    money, rating)."""
+    o = stream_table(spark, base, "shop_orders", max_files).select(
+        F.lit("order").alias("kind"), "order_id", "user_id", F.col("create_ms").alias("ms"), "money",
+        F.lit(None).cast("int").alias("rating"),
+    )
+    r = stream_table(spark, base, "order_reviews", max_files).select(
+        F.lit("review").alias("kind"), "order_id", "user_id", F.col("review_ms").alias("ms"),
+        F.lit(None).cast("double").alias("money"), "rating",
+    )
+    return o.unionByName(r)
+
+
+def _split(parts):
+    o = parts.where(F.col("kind") == "order").select(
+        "order_id", "user_id", F.lit(None).cast("string").alias("category"), "money",
+        F.col("ms").alias("create_ms"), F.lit("").alias("status"),
+    )
+    r = parts.where(F.col("kind") == "review").select(
+        "order_id", "user_id", F.col("ms").alias("review_ms"), "rating", F.lit(None).cast("string").alias("comment")
+    )
+    return o, r
+
+
+def order_auto_review_stream(spark: SparkSession, base: str, out_dir: str, max_files: int | None = None,
+                             processing_time: str | None = None, wait: bool = True):
+    """Orders joined with reviews by order_id within the deadline, from two streams; each
+    order's status (deadline, reviewed in time or not) is kept current in an output table."""
+    stream = _orders_and_reviews(spark, base, max_files)
+
+    def partial(batch):
+        return batch.dropDuplicates()
+
+    def finalize(parts, ids):
+        o, r = _split(parts.join(ids, "order_id", "left_semi"))
+        o = o.dropDuplicates(["order_id"]).withColumn("deadline_ms", F.col("create_ms") + 5000)
+        rv = r.select(F.col("order_id").alias("_rid"), "review_ms")
+        hit = o.join(rv, (o.order_id == rv._rid) & (rv.review_ms <= o.deadline_ms), "left_semi").select("order_id")
+        return o.join(hit.withColumn("reviewed", F.lit(True)), "order_id", "left").select(
+            "order_id", "user_id", "deadline_ms", F.coalesce("reviewed", F.lit(False)).alias("reviewed")
+        )
+
+    q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select("order_id"), ["order_id"],
+                        processing_time)
+    return _finish(q, wait)
+
+
+def order_auto_review_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Automatic five-star ratings: unreviewed orders whose deadline has passed the latest
+    order creation time seen."""
+    parts = BatchStore(spark, os.path.join(out_dir, "partials")).read(
+        "kind string, order_id string, user_id string, ms long, money double, rating int"
+    )
+    as_of = parts.where(F.col("kind") == "order").agg(F.max("ms")).scalar()
+    st = read_results(spark, out_dir, "order_id string, user_id string, deadline_ms long, reviewed boolean",
+                      ["order_id"])
+    due = st.where(~F.col("reviewed") & (F.col("deadline_ms") <= as_of))
+    return due.select("order_id", "user_id", from_millis("deadline_ms").alias("deadline"),
+                      F.lit(5).cast("int").alias("rating"))
+
+
+def order_auto_review(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "order_auto_review", order_auto_review_stream, order_auto_review_table)
+
+
+def order_review_same_window_stream(spark: SparkSession, base: str, out_dir: str, max_files: int | None = None,
+                                    processing_time: str | None = None, wait: bool = True):
+    """Orders and reviews from two streams joined when both fall in one 5 s window; the
+    watermark of each stream marks when a window can no longer gain rows."""
+    stream = _orders_and_reviews(spark, base, max_files).withColumn("event_time", from_millis("ms")).withWatermark(
+        "event_time", "10 seconds"
+    ).drop("event_time")
+
+    def partial(batch):
+        return batch.withColumn("_w", floor_to("ms", 5000))
+
+    def finalize(parts, keys):
+        o, r = _split(parts.join(keys, ["order_id", "_w"], "left_semi").drop("_w"))
+        return orders.order_review_same_window_frame(o, r).withColumn("_w", F.unix_millis("window_start"))
+
+    q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select("order_id", "_w"), ["order_id", "_w"],
+                        processing_time)
+    return _finish(q, wait)
+
+
+def order_review_same_window_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = "order_id string, window_start timestamp, money double, rating int, _w long"
+    return read_results(spark, out_dir, schema, ["order_id", "_w"]).drop("_w")
+
+
+def order_review_same_window(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base, "order_review_same_window", order_review_same_window_stream,
+                order_review_same_window_table)

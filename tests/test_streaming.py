@@ -25,7 +25,8 @@ def split_copy(spark, src, dst, table, parts=PARTS, order=None):
 def cut(spark, sf001):
     dst = work_path(spark, "stream_input")
     for t, o in [("user_behavior", "ts"), ("access_log", "line_no"), ("posts", "ts_ms"), ("sensor_readings", "ingest_ms"),
-                 ("ad_clicks", "click_ms"), ("shop_orders", "create_ms"), ("product_changes", "change_seq")]:
+                 ("ad_clicks", "click_ms"), ("shop_orders", "create_ms"), ("product_changes", "change_seq"),
+                 ("order_reviews", "review_ms")]:
         split_copy(spark, sf001, dst, t, order=o)
     split_copy(spark, sf001, dst, "products", parts=1)
     return dst
@@ -92,3 +93,24 @@ def test_restart_resumes_without_loss_or_double_count(spark, sf001):
         if i in (1, len(files) - 1):
             jobs.hot_items_stream(spark, live, out, max_files=1)
     assert_same_rows(rows_of_spark(jobs.hot_items_table(spark, out)), rows_of_spark(behavior.hot_items_batch(spark, sf001)))
+
+
+MORE = [
+    ("sensor_rising_timer", jobs.sensor_rising_timer_stream, jobs.sensor_rising_timer_table, sensors.sensor_rising_timer),
+    ("sensor_late_rows", jobs.sensor_lateness_stream, jobs.sensor_late_rows_table, sensors.sensor_late_rows_batch),
+    ("sensor_allowed_lateness", jobs.sensor_lateness_stream, jobs.sensor_allowed_lateness_table,
+     sensors.sensor_allowed_lateness_batch),
+    ("order_auto_review", jobs.order_auto_review_stream, jobs.order_auto_review_table, orders.order_auto_review),
+    ("order_review_same_window", jobs.order_review_same_window_stream, jobs.order_review_same_window_table,
+     orders.order_review_same_window),
+]
+
+
+@pytest.mark.parametrize("name,run,table,batch", MORE, ids=[c[0] for c in MORE])
+def test_more_streams_equal_batch(spark, cut, name, run, table, batch):
+    out = work_path(spark, f"stream_{name}")
+    run(spark, cut, out, max_files=1)
+    got = rows_of_spark(table(spark, out))
+    want = rows_of_spark(batch(spark, cut))
+    assert want
+    assert_same_rows(got, want)
