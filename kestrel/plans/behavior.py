@@ -280,3 +280,27 @@ def behavior_sample_frame(behavior: DataFrame, fraction: float = 0.5, seed: int
 
 def behavior_sample(spark: SparkSession, base: str) -> DataFrame:
     return behavior_sample_frame(read_table(spark, base, "user_behavior"))
+
+
+# --- carts and buys joined within one micro-batch ---------------------------------------------------
+
+
+def behavior_same_batch_join(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Carts and buys of the same user and item that arrive in the same micro-batch.
+
+    The behaviour log is read as two streams (cart events, buy events), joined per
+    micro-batch on (user_id, item_id); the result lists each pair with its batch id.
+    """
+    from kestrel.session import work_path
+    from kestrel.sources.tables import stream_table
+    from kestrel.streaming.connectors import join_same_batch
+    from kestrel.streaming.incremental import BatchStore
+
+    events = stream_table(spark, base, "user_behavior", max_files)
+    code = norm_code("behavior")
+    carts = events.where(code == "cart").select("user_id", "item_id", from_seconds("ts").alias("cart_ts"))
+    buys = events.where(code == "buy").select("user_id", "item_id", from_seconds("ts").alias("buy_ts"))
+    out = work_path(spark, "same_batch_join")
+    join_same_batch(carts, buys, ["user_id", "item_id"], out).awaitTermination()
+    schema = "user_id long, item_id long, cart_ts timestamp, buy_ts timestamp"
+    return BatchStore(spark, out + "/joined").read(schema)

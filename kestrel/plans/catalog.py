@@ -305,3 +305,19 @@ SELECT category, docs, rk::INTEGER AS rank FROM (
   SELECT category, count(*) AS docs, row_number() OVER (ORDER BY count(*) DESC, category) AS rk FROM products GROUP BY category)
 WHERE rk <= 10
 """
+
+
+# --- polling ---------------------------------------------------------------------------------------
+
+
+def product_table_poll(spark: SparkSession, base: str, polls: int = 2, every: str = "5 seconds") -> DataFrame:
+    """Poll the product table on a 5 s clock and emit its whole content on each poll; this run
+    stops after ``polls`` polls and returns every poll's rows with poll_id and poll_time."""
+    from kestrel.session import work_path
+    from kestrel.sources.tables import SCHEMAS
+    from kestrel.streaming.connectors import poll_table_stream, read_polls
+
+    out = work_path(spark, "product_poll")
+    poll_table_stream(spark, lambda: _products(spark, base), out, every=every, polls=polls)
+    schema = SCHEMAS["products"].add("poll_time", "timestamp")
+    return read_polls(spark, out, schema)
