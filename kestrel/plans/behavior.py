@@ -51,7 +51,11 @@ def hot_items_from_slots(
 ) -> DataFrame:
     """Rank items per window from slot counts, for all windows or only ``windows``
     (a frame of window_start in epoch seconds)."""
-    w = windows_of_slots(slots, size_s, slide_s)
+    # Slot counts are small, so adaptive execution would pack them into a few partitions;
+    # the fan-out to windows multiplies them, so spread them by item first.  The explicit
+    # partition count is kept, and the per-window sum below needs no further shuffle.
+    n = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    w = windows_of_slots(slots.repartition(n, "item_id"), size_s, slide_s)
     if windows is not None:
         w = w.join(windows, "window_start", "left_semi")
     per_window = w.groupBy("window_start", "item_id").agg(F.sum("n").alias("views"))

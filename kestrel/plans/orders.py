@@ -14,6 +14,7 @@ from kestrel.functions.text import norm_code
 from kestrel.functions.timefmt import floor_to, from_millis
 from kestrel.operators.prefix import running_sum
 from kestrel.operators.ranking import top_k, top_k_per_group
+from kestrel.session import checkpoint_root
 from kestrel.sources.tables import read_table
 
 MONEY = "decimal(18,2)"
@@ -484,6 +485,7 @@ def sales_dashboard_frame(orders: DataFrame, offset_hours: int = 8, top: int = 3
 
     Steps are whole seconds, so a day has at most 86,400 of them whatever the order volume;
     carrying category totals across steps costs at most steps x categories rows per day.
+    Everything after the first aggregation runs inside one shuffle by day.
     """
     offset_ms = offset_hours * 3_600_000
     o = (
@@ -492,7 +494,12 @@ def sales_dashboard_frame(orders: DataFrame, offset_hours: int = 8, top: int = 3
         .withColumn("day", F.to_date(from_millis(F.col("create_ms") + F.lit(offset_ms))))
         .withColumn("sec", F.floor(F.col("create_ms") / 1000).cast("bigint"))
     )
-    per_cat = o.groupBy("day", "sec", "category").agg(F.sum("money_dec").alias("m"))
+    # After this aggregation a day holds at most 86,400 x categories rows, whatever the order
+    # volume; one shuffle by day then serves every window, join and ranking below.
+    # It feeds three branches that prune different columns, so it is checkpointed (to the
+    # shared checkpoint folder) rather than recomputed three times.
+    checkpoint_root(orders.sparkSession)
+    per_cat = o.groupBy("day", "sec", "category").agg(F.sum("money_dec").alias("m")).repartition("day").checkpoint()
     steps = per_cat.groupBy("day", "sec").agg(F.sum("m").alias("m")).withColumn(
         "day_total",
         F.sum("m").over(
