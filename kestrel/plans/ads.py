@@ -24,18 +24,34 @@ def with_city(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("_city", F.from_json("city", CITY_SCHEMA))
 
 
+def _json_type(v: F.Column, path: str) -> F.Column:
+    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+
+
 def ad_clicks_classified(clicks: DataFrame) -> DataFrame:
-    """Every click parsed, with ``reason`` set for rows whose city is missing or malformed."""
-    c = with_city(clicks)
-    reason = (
-        F.when(F.col("city").isNull(), F.lit("missing city"))
-        .when(F.col("_city").isNull() | F.col("_city.cityId").isNull() | F.col("_city.cityName").isNull()
-              | F.col("_city.area").isNull(), F.lit("malformed city"))
+    """Every click parsed, with ``reason`` set for rows whose city is missing or is not a
+    JSON object with an integer cityId and text cityName and area (other fields ignored).
+
+    The city is parsed once as a variant, so the JSON type of each field can be checked:
+    a quoted number or a decimal is not an integer id, and a number is not a name.
+    """
+    c = clicks.withColumn("_v", F.try_parse_json("city"))
+    v = F.col("_v")
+    well_formed = (
+        F.schema_of_variant(v).startswith("OBJECT")
+        & (_json_type(v, "$.cityId") == "BIGINT")
+        & (_json_type(v, "$.cityName") == "STRING")
+        & (_json_type(v, "$.area") == "STRING")
+    )
+    reason = F.when(F.col("city").isNull(), F.lit("missing city")).when(
+        v.isNull() | ~F.coalesce(well_formed, F.lit(False)), F.lit("malformed city")
     )
     return c.select(
         from_millis("click_ms").alias("click_ts"), F.to_date(from_millis("click_ms")).alias("day"),
-        F.col("_city.area").alias("area"), F.col("_city.cityId").alias("city_id"),
-        F.col("_city.cityName").alias("city_name"), strip_ws("user_id").alias("user_id"), "ad_id",
+        F.try_variant_get(v, "$.area", "string").alias("area"),
+        F.try_variant_get(v, "$.cityId", "bigint").alias("city_id"),
+        F.try_variant_get(v, "$.cityName", "string").alias("city_name"),
+        strip_ws("user_id").alias("user_id"), "ad_id",
         reason.alias("reason"), "city", F.col("user_id").alias("raw_user_id"), "click_ms",
     )
 

@@ -126,3 +126,17 @@ def test_sinks(spark):
 def test_sql_over_views(spark, sf001):
     got = sqlviews.run_sql(spark, sf001, sqlviews.AVERAGE_USER_SPEND).collect()
     assert got[0].avg_total is not None
+
+
+def test_click_city_validation(spark):
+    from kestrel.plans import ads
+
+    # made-up click rows with well-formed and malformed city JSON
+    cities = ['{"cityId":2,"cityName":"T","area":"E","x":1}', '{"cityId":"2","cityName":"T","area":"E"}',
+              '{"cityId":2.0,"cityName":"T","area":"E"}', '{"cityId":2,"cityName":5,"area":"E"}', '{"city', None,
+              '[1]', '{"cityId":2,"cityName":null,"area":"E"}']
+    rows = [(i, "a", c, f" u{i} ", "1") for i, c in enumerate(cities)]
+    df = spark.createDataFrame(rows, "click_ms long, area string, city string, user_id string, ad_id string")
+    clean = ads.ad_clicks_clean_frame(df).collect()
+    assert [(r.city_id, r.city_name, r.area, r.user_id) for r in clean] == [(2, "T", "E", "u0")]
+    assert ads.ad_clicks_quarantine(df).count() == len(cities) - 1
