@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import norm_code
 from kestrel.functions.timefmt import floor_to, from_seconds
+from kestrel.operators.frames import running_extreme
 from kestrel.operators.joins import interval_join
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.sources.tables import read_table
@@ -123,20 +124,17 @@ GROUP BY ALL
 def behavior_new_flags_frame(behavior: DataFrame) -> DataFrame:
     """Flags whether each row is the user's first in its category ever, that hour, day, month.
 
-    One shuffle on (user_id, category_id) and one sort by ts: the latest earlier distinct ts
-    (a range frame ending one second before the row) decides all four flags, because hour, day
-    and month only grow with ts.
+    The latest earlier distinct ts (a frame ending one second before the row) decides all
+    four flags, because hour, day and month only grow with ts.  It is computed per (user,
+    category, day) with a prefix over earlier days, so a very active user is spread over
+    many tasks.
     """
     kept = normalized_behavior(behavior).where(F.col("category_id").isNotNull())
-    w = (
-        Window.partitionBy("user_id", "category_id")
-        .orderBy("ts")
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
     prev = F.col("_prev")
     prev_t, cur_t = from_seconds(prev), from_seconds("ts")
     return (
-        kept.withColumn("_prev", F.max("ts").over(w))
+        running_extreme(kept, ["user_id", "category_id"], "ts", "ts", floor_to("ts", 86_400), "_prev", "max",
+                        strict=True)
         .select(
             "user_id",
             "item_id",

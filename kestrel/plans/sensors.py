@@ -18,6 +18,7 @@ from kestrel.operators.folds import (
     rising_timer_flush,
     rising_timer_step,
 )
+from kestrel.operators.frames import lag_across_buckets, running_extreme, trailing_range, trailing_rows
 from kestrel.operators.prefix import running_sum
 from kestrel.operators.windows import sliding_slots
 from kestrel.sources.tables import read_table
@@ -40,6 +41,8 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
     return readings_of(_raw(spark, base))
 
 
+_HOUR_MS = 3_600_000
+
 _R = """(SELECT sensor_id, event_ms, max(temperature) AS temp FROM sensor_readings
          WHERE temperature IS NOT NULL GROUP BY ALL)"""
 
@@ -54,7 +57,7 @@ def _by_sensor(frame=None):
 
 def sensor_alert_jump_frame(raw: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Readings differing from the sensor's previous reading by more than ``threshold``."""
-    r = readings_of(raw).withColumn("prev_temp", F.lag("temp").over(_by_sensor()))
+    r = lag_across_buckets(readings_of(raw), ["sensor_id"], "event_ms", ["temp"], floor_to("event_ms", _HOUR_MS))
     return r.where(F.abs(F.col("temp") - F.col("prev_temp")) > threshold).select(
         "sensor_id", from_millis("event_ms").alias("event_ts"), "prev_temp", "temp",
         (F.col("temp") - F.col("prev_temp")).alias("diff"),
@@ -110,11 +113,9 @@ def sensor_rising_timer(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_rolling_min_frame(raw: DataFrame) -> DataFrame:
     """Every reading with the lowest temperature of its sensor so far."""
-    w = _by_sensor((Window.unboundedPreceding, Window.currentRow))
-    return readings_of(raw).select(
-        "sensor_id", from_millis("event_ms").alias("event_ts"), "temp",
-        F.min("temp").over(w).alias("min_so_far"),
-    )
+    r = running_extreme(readings_of(raw), ["sensor_id"], "event_ms", "temp", floor_to("event_ms", _HOUR_MS),
+                        "min_so_far", "min")
+    return r.select("sensor_id", from_millis("event_ms").alias("event_ts"), "temp", "min_so_far")
 
 
 def sensor_rolling_min(spark: SparkSession, base: str) -> DataFrame:
@@ -146,12 +147,10 @@ SELECT sensor_id, 'temperature' AS field, arg_max(temp, event_ms) AS value FROM
 
 def sensor_trailing_minute_frame(raw: DataFrame, span_ms: int = 60_000) -> DataFrame:
     """Every reading with count, mean, min and max over its sensor's trailing ``span_ms``."""
-    w = Window.partitionBy("sensor_id").orderBy("event_ms").rangeBetween(-span_ms, 0)
-    return readings_of(raw).select(
-        "sensor_id", from_millis("event_ms").alias("event_ts"), "temp",
-        F.count("*").over(w).alias("frame_readings"), F.avg("temp").over(w).alias("avg_temp"),
-        F.min("temp").over(w).alias("min_temp"), F.max("temp").over(w).alias("max_temp"),
-    )
+    aggs = {"frame_readings": F.count("*"), "avg_temp": F.avg("temp"), "min_temp": F.min("temp"),
+            "max_temp": F.max("temp")}
+    r = trailing_range(readings_of(raw), ["sensor_id"], "event_ms", span_ms, aggs, max(10 * span_ms, _HOUR_MS))
+    return r.select("sensor_id", from_millis("event_ms").alias("event_ts"), "temp", *aggs)
 
 
 def sensor_trailing_minute(spark: SparkSession, base: str) -> DataFrame:
@@ -167,11 +166,9 @@ FROM {_R} WINDOW w AS (PARTITION BY sensor_id ORDER BY event_ms RANGE BETWEEN 60
 
 def sensor_trailing_rows_frame(raw: DataFrame, preceding: int = 10) -> DataFrame:
     """Every reading with the mean of it and its sensor's ``preceding`` earlier readings."""
-    w = _by_sensor((-preceding, Window.currentRow))
-    return readings_of(raw).select(
-        "sensor_id", from_millis("event_ms").alias("event_ts"), "temp",
-        F.count("*").over(w).alias("frame_readings"), F.avg("temp").over(w).alias("avg_temp"),
-    )
+    aggs = {"frame_readings": F.count("*"), "avg_temp": F.avg("temp")}
+    r = trailing_rows(readings_of(raw), ["sensor_id"], "event_ms", preceding, aggs, floor_to("event_ms", _HOUR_MS))
+    return r.select("sensor_id", from_millis("event_ms").alias("event_ts"), "temp", *aggs)
 
 
 def sensor_trailing_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -290,10 +287,11 @@ FROM f GROUP BY sensor_id, w HAVING max(fall) = 0
 
 def sensor_sessions_frame(raw: DataFrame, gap_ms: int = 5000, bucket_ms: int = 3_600_000) -> DataFrame:
     """Sessions per sensor: consecutive readings at most ``gap_ms`` apart share one."""
-    r = readings_of(raw).withColumn("_prev", F.lag("event_ms").over(_by_sensor()))
+    r = readings_of(raw).withColumn("_t", F.col("event_ms"))
+    r = lag_across_buckets(r, ["sensor_id"], "event_ms", ["_t"], floor_to("event_ms", bucket_ms), "_prev")
     starts = r.withColumn(
-        "_new", (F.col("_prev").isNull() | (F.col("event_ms") - F.col("_prev") > gap_ms)).cast("long")
-    )
+        "_new", (F.col("_prev_t").isNull() | (F.col("event_ms") - F.col("_prev_t") > gap_ms)).cast("long")
+    ).drop("_t", "_prev_t")
     numbered = running_sum(
         starts, ["sensor_id"], ["event_ms"], "_new", floor_to("event_ms", bucket_ms), "_sid"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators.frames import lead_across_buckets
 from kestrel.operators.ranking import top_k, top_k_per_group
 from kestrel.sources.tables import SCHEMAS, read_table
 
@@ -215,9 +216,16 @@ PAGE_PATH = (1, 2, 3, 4, 5, 6, 7)
 
 
 def page_conversion_frame(actions: DataFrame, path=PAGE_PATH) -> DataFrame:
-    """Per hop (a, b) of the path: hops from a to b inside sessions, views of a and the rate."""
-    w = Window.partitionBy("session_id").orderBy("action_time", "page_id")
-    a = actions.select("session_id", "action_time", "page_id").withColumn("_next", F.lead("page_id").over(w))
+    """Per hop (a, b) of the path: hops from a to b inside sessions, views of a and the rate.
+
+    The next row of a session is found per (session, hour of action_time), with the first
+    row of the following hour for an hour's last row, so a very long session is spread over
+    many tasks.
+    """
+    a = lead_across_buckets(
+        actions.select("session_id", "action_time", "page_id"), ["session_id"], ["action_time", "page_id"],
+        ["page_id"], F.substring("action_time", 1, 13), "_next_",
+    ).withColumnRenamed("_next_page_id", "_next")
     pairs = list(zip(path[:-1], path[1:]))
     spark = actions.sparkSession
     steps = spark.createDataFrame(pairs, "from_page long, to_page long")
