@@ -115,3 +115,29 @@ def incremental_job(
 def read_results(spark: SparkSession, out_dir: str, schema, group_cols: Sequence[str]) -> DataFrame:
     """The output table of an ``incremental_job``: the newest version of every group."""
     return newest_versions(BatchStore(spark, os.path.join(out_dir, "results")).read(schema), group_cols)
+
+
+def keyed_state_job(
+    stream: DataFrame,
+    keys: Sequence[str],
+    aggs: Sequence,
+    out_dir: str,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """A running keyed aggregate kept in Spark's state store (update mode, no watermark, so
+    every row counts however late).  Each micro-batch's changed keys are written under its
+    batch id; the table is the newest version of every key, so a replayed batch rewrites the
+    same rows.  State holds one row per key."""
+    spark = stream.sparkSession
+    store = BatchStore(spark, os.path.join(out_dir, "results"))
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        store.write(finish(changed) if finish else changed, batch_id)
+
+    agg = stream.groupBy(*keys).agg(*aggs)
+    w = agg.writeStream.outputMode("update").foreachBatch(process).option(
+        "checkpointLocation", os.path.join(out_dir, "checkpoint")
+    )
+    w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
+    return w.start()

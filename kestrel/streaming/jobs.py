@@ -20,7 +20,14 @@ from kestrel.plans import ads, behavior, catalog, logs, orders, sensors, text
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table, stream_table
 from kestrel.operators.folds import ordered_scan_with_flush, rising_timer_flush, rising_timer_step
-from kestrel.streaming.incremental import BatchStore, incremental_job, newest_versions, read_results, run_stream
+from kestrel.streaming.incremental import (
+    BatchStore,
+    incremental_job,
+    keyed_state_job,
+    newest_versions,
+    read_results,
+    run_stream,
+)
 
 _GLOBAL = "_all"
 
@@ -84,23 +91,11 @@ def hot_pages_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- word and tag counts -----------------------------------------------------------------------
 
 
-def _count_stream(stream, out_dir, explode_fn, key, processing_time, finish=None):
-    def partial(batch):
-        return explode_fn(batch).groupBy(key).agg(F.count("*").alias("n"))
-
-    def finalize(parts, keys):
-        out = parts.join(keys, key, "left_semi").groupBy(key).agg(F.sum("n").cast("long").alias("n"))
-        return finish(out) if finish else out
-
-    return incremental_job(stream, out_dir, partial, finalize, lambda p: p.select(key), [key], processing_time)
-
-
 def word_count_stream(spark: SparkSession, base: str, out_dir: str, max_files: int | None = None,
                       processing_time: str | None = None, wait: bool = True):
-    """Word counts kept current as posts stream in."""
-    stream = stream_table(spark, base, "posts", max_files)
-    q = _count_stream(stream, out_dir, lambda b: b.select(F.explode(text.ws_tokens("content")).alias("word")),
-                      "word", processing_time)
+    """Word counts kept current as posts stream in, in Spark's state store."""
+    words = stream_table(spark, base, "posts", max_files).select(F.explode(text.ws_tokens("content")).alias("word"))
+    q = keyed_state_job(words, ["word"], [F.count("*").alias("n")], out_dir, processing_time=processing_time)
     return _finish(q, wait)
 
 
@@ -110,9 +105,11 @@ def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def tag_counts_stream(spark: SparkSession, base: str, out_dir: str, max_files: int | None = None,
                       processing_time: str | None = None, wait: bool = True):
-    """Tag counts published as JSON; per-batch partials make restarts exactly-once."""
-    stream = stream_table(spark, base, "posts", max_files)
-    q = _count_stream(stream, out_dir, text.post_tags, "tag", processing_time, text.with_payload)
+    """Tag counts published as JSON; the state store and the batch-keyed sink make restarts
+    exactly-once."""
+    tags = text.post_tags(stream_table(spark, base, "posts", max_files))
+    q = keyed_state_job(tags, ["tag"], [F.count("*").alias("n")], out_dir, finish=text.with_payload,
+                        processing_time=processing_time)
     return _finish(q, wait)
 
 
@@ -151,22 +148,16 @@ def sensor_window_stats_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def sensor_latest_hash_stream(spark: SparkSession, base: str, out_dir: str, max_files: int | None = None,
                               processing_time: str | None = None, wait: bool = True):
-    """A key-field-value store of each sensor's latest temperature by event time; replays
-    rewrite the same batch folder, so the store never changes on a replay."""
-    stream = stream_table(spark, base, "sensor_readings", max_files)
+    """A key-field-value store of each sensor's latest temperature by event time, kept in
+    Spark's state store; replays rewrite the same batch folder, so the store never changes
+    on a replay."""
+    r = stream_table(spark, base, "sensor_readings", max_files).where(F.col("temperature").isNotNull())
+    latest = F.max(F.struct("event_ms", "temperature")).alias("m")
 
-    def partial(batch):
-        r = batch.where(F.col("temperature").isNotNull())
-        return r.groupBy("sensor_id").agg(F.max(F.struct("event_ms", "temperature")).alias("m")).select(
-            "sensor_id", F.col("m.event_ms").alias("event_ms"), F.col("m.temperature").alias("temp")
-        )
-
-    def finalize(parts, keys):
-        p = parts.join(keys, "sensor_id", "left_semi")
-        return sensors.sensor_latest_hash_frame(p.withColumnRenamed("temp", "temperature"))
+    def finish(changed):
+        return changed.select("sensor_id", F.lit("temperature").alias("field"), F.col("m.temperature").alias("value"))
 
-    q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select("sensor_id"), ["sensor_id"],
-                        processing_time)
+    q = keyed_state_job(r, ["sensor_id"], [latest], out_dir, finish=finish, processing_time=processing_time)
     return _finish(q, wait)
 
 

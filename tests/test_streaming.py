@@ -80,19 +80,26 @@ def test_archive_keeps_every_row_and_marks_hours(spark, cut):
     assert markers
 
 
-def test_restart_resumes_without_loss_or_double_count(spark, sf001):
+RESTARTS = [
+    ("user_behavior", "ts", jobs.hot_items_stream, jobs.hot_items_table, behavior.hot_items_batch),
+    ("posts", "ts_ms", jobs.tag_counts_stream, jobs.tag_counts_table, text.tag_counts_batch),
+]
+
+
+@pytest.mark.parametrize("table_name,order,run,table,batch", RESTARTS[:2], ids=["hot_items", "tag_counts"])
+def test_restart_resumes_without_loss_or_double_count(spark, sf001, table_name, order, run, table, batch):
     src = work_path(spark, "restart_input")
-    df = read_table(spark, sf001, "user_behavior").repartitionByRange(4, "ts")
+    df = read_table(spark, sf001, table_name).repartitionByRange(4, order)
     df.write.parquet(os.path.join(src, "all.parquet"))
     files = sorted(f for f in os.listdir(os.path.join(src, "all.parquet")) if f.endswith(".parquet"))
     live = os.path.join(src, "live")
-    os.makedirs(os.path.join(live, "user_behavior.parquet"))
+    os.makedirs(os.path.join(live, f"{table_name}.parquet"))
     out = work_path(spark, "restart_out")
     for i, f in enumerate(files):
-        os.link(os.path.join(src, "all.parquet", f), os.path.join(live, "user_behavior.parquet", f))
+        os.link(os.path.join(src, "all.parquet", f), os.path.join(live, f"{table_name}.parquet", f))
         if i in (1, len(files) - 1):
-            jobs.hot_items_stream(spark, live, out, max_files=1)
-    assert_same_rows(rows_of_spark(jobs.hot_items_table(spark, out)), rows_of_spark(behavior.hot_items_batch(spark, sf001)))
+            run(spark, live, out, max_files=1)
+    assert_same_rows(rows_of_spark(table(spark, out)), rows_of_spark(batch(spark, sf001)))
 
 
 MORE = [
