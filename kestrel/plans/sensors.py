@@ -2,7 +2,7 @@
 time and count windows, sessions, and the handling of late readings.
 
 A reading is one (sensor_id, event_ms); resent rows count once and rows without a
-temperature are ignored, except in the jobs that judge every arriving row on its own.
+temperature are ignored, except in the jobs that classify every arriving row on its own.
 """
 
 from __future__ import annotations
