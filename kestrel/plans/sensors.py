@@ -478,3 +478,21 @@ SENSOR_ALLOWED_LATENESS_SQL = _LATE + """
 SELECT sensor_id, epoch_ms((event_ms // 5000) * 5000) AS window_start, epoch_ms((event_ms // 5000) * 5000 + 5000) AS window_end,
        count(*) AS readings, max(temp) AS max_temp FROM k GROUP BY sensor_id, event_ms // 5000
 """
+
+
+def sensor_sessions_native(raw: DataFrame, gap_ms: int = 5000) -> DataFrame:
+    """Sessions through Spark's session windows, usable on streams with a watermark.
+
+    Spark merges session windows [t, t + gap) that overlap or touch, so readings at most
+    ``gap_ms`` apart share a session, as in the batch form; the test pins the case of
+    readings exactly one gap apart.
+    """
+    r = readings_of(raw).withColumn("_t", from_millis("event_ms"))
+    g = r.groupBy("sensor_id", F.session_window("_t", f"{gap_ms} milliseconds").alias("_s")).agg(
+        F.min("event_ms").alias("_first"), F.max("event_ms").alias("_last"), F.count("*").alias("readings"),
+        F.max("temp").alias("max_temp"),
+    )
+    return g.select(
+        "sensor_id", from_millis("_first").alias("session_start"),
+        from_millis(F.col("_last") + F.lit(gap_ms)).alias("session_end"), "readings", "max_temp",
+    )

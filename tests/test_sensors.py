@@ -126,3 +126,14 @@ def test_rising_timer_matches_python_scan(spark, sf001, sf_readings):
     )
     want = _scan_timer(df, as_of)
     assert want and got == want
+
+
+def test_native_session_windows_agree(spark, sf001):
+    from conftest import rows_of_spark
+
+    # readings exactly one gap apart share a session
+    rows = [("s", t, t, 1.0) for t in [0, 5000, 10001, 12000]]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert rows_of_spark(sensors.sensor_sessions_native(df)) == rows_of_spark(sensors.sensor_sessions_frame(df))
+    raw = sensors._raw(spark, sf001)
+    assert rows_of_spark(sensors.sensor_sessions_native(raw)) == rows_of_spark(sensors.sensor_sessions_frame(raw))
