@@ -121,3 +121,41 @@ def test_more_streams_equal_batch(spark, cut, name, run, table, batch):
     want = rows_of_spark(batch(spark, cut))
     assert want
     assert_same_rows(got, want)
+
+
+def test_stateful_rising_timer_matches_fold_on_timely_readings(spark, sf001):
+    from kestrel.operators.folds import ordered_scan_with_flush, rising_timer_flush, rising_timer_step
+    from kestrel.sources.tables import SCHEMAS, stream_parquet
+    from kestrel.streaming.stateful import rising_timer_stateful
+    from pyspark.sql import functions as F
+
+    raw = read_table(spark, sf001, "sensor_readings")
+    src = work_path(spark, "timer_input")
+    # readings in event order, cut into files, then a far-future reading that moves the
+    # watermark past every timer
+    cuts = raw.approxQuantile("event_ms", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = raw
+        if lo is not None:
+            part = part.where(F.col("event_ms") >= lo)
+        if hi is not None:
+            part = part.where(F.col("event_ms") < hi)
+        part.coalesce(1).write.mode("append").parquet(os.path.join(src, "t.parquet"))
+    far_ms = 4_102_444_800_000
+    for i in range(2):
+        # the second sentinel batch runs under the watermark the first one set
+        far = spark.createDataFrame([("~", far_ms + i, far_ms + i, 1.0)], SCHEMAS["sensor_readings"])
+        far.coalesce(1).write.mode("append").parquet(os.path.join(src, "t.parquet"))
+    stream = stream_parquet(spark, os.path.join(src, "t.parquet"), SCHEMAS["sensor_readings"], 1)
+    out = work_path(spark, "timer_out")
+    q = rising_timer_stateful(stream, watermark="0 seconds").writeStream.format("parquet").option(
+        "path", out + "/alerts").option("checkpointLocation", out + "/cp").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = sorted((r.sensor_id, r.alert_ms) for r in spark.read.parquet(out + "/alerts").collect() if r.sensor_id != "~")
+    readings = sensors.readings_of(raw).withColumn("as_of", F.lit(far_ms))
+    want = sorted(
+        tuple(r) for r in ordered_scan_with_flush(readings, "sensor_id", "event_ms", rising_timer_step(10_000),
+                                                  rising_timer_flush, "sensor_id string, alert_ms long").collect()
+    )
+    assert want and got == want
