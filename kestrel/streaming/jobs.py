@@ -540,40 +540,41 @@ def sensor_lateness_stream(spark: SparkSession, base: str, out_dir: str, max_fil
     update 5 s window maxima, re-emitted for every accepted late reading.
 
     Lateness follows the arrival-time high-water mark: the largest event time among rows
-    that arrived strictly earlier, from earlier batches and earlier in the same batch.
+    that arrived strictly earlier, from earlier batches and earlier in the same batch.  Each
+    batch is classified once and written once, split into late and accepted rows.
     """
     stream = stream_table(spark, base, "sensor_readings", max_files)
     seen = BatchStore(spark, os.path.join(out_dir, "arrivals"))
-    late_out = BatchStore(spark, os.path.join(out_dir, "late"))
-    accepted = BatchStore(spark, os.path.join(out_dir, "accepted"))
+    classified = BatchStore(spark, os.path.join(out_dir, "classified"))
     windows = BatchStore(spark, os.path.join(out_dir, "windows"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.groupBy("ingest_ms").agg(F.max("event_ms").alias("event_ms"))
-        seen.write(arrivals, batch_id)
-        history = seen.read("ingest_ms long, event_ms long", upto=batch_id).drop("batch_id")
-        stamped = sensors.with_prior_max_event(
-            history.select("ingest_ms", "event_ms"), 60_000
-        ).select("ingest_ms", "prior_max").distinct()
-        rows = batch.join(stamped, "ingest_ms", "left")
-        late = rows.where(sensors.late_flag())
-        late_out.write(late.select("sensor_id", "event_ms", "ingest_ms", "temperature",
-                                   from_millis(floor_to("event_ms", 5000)).alias("window_start")), batch_id)
-        ok = sensors.readings_of(rows.where(~sensors.late_flag()).drop("prior_max"))
-        accepted.write(ok.withColumn("_w", floor_to("event_ms", 5000)), batch_id)
-        mine = spark.read.parquet(os.path.join(accepted.path, f"batch_id={batch_id}"))
-        groups = mine.select("sensor_id", "_w").distinct()
-        allr = accepted.read(mine.schema, upto=batch_id).drop("batch_id").join(groups, ["sensor_id", "_w"], "left_semi")
-        allr = allr.groupBy("sensor_id", "event_ms", "_w").agg(F.max("temp").alias("temp"))
-        g = allr.groupBy("sensor_id", "_w").agg(F.count("*").alias("readings"), F.max("temp").alias("max_temp"))
+        batch = batch.persist()
+        try:
+            seen.write(batch.groupBy("ingest_ms").agg(F.max("event_ms").alias("event_ms")), batch_id)
+            history = seen.read("ingest_ms long, event_ms long", upto=batch_id).drop("batch_id")
+            stamped = sensors.with_prior_max_event(history, 60_000).select("ingest_ms", "prior_max").distinct()
+            rows = batch.join(stamped, "ingest_ms", "left").withColumn("late", sensors.late_flag())
+            classified.write(rows.withColumn("_w", floor_to("event_ms", 5000)).drop("prior_max"), batch_id)
+        finally:
+            batch.unpersist()
+        mine = spark.read.parquet(os.path.join(classified.path, f"batch_id={batch_id}"))
+        groups = mine.where(~F.col("late") & F.col("temperature").isNotNull()).select("sensor_id", "_w").distinct()
+        accepted = classified.read(mine.schema, upto=batch_id).where(~F.col("late")).drop("batch_id")
+        r = sensors.readings_of(accepted.join(groups, ["sensor_id", "_w"], "left_semi")).withColumn(
+            "_w", floor_to("event_ms", 5000))
+        g = r.groupBy("sensor_id", "_w").agg(F.count("*").alias("readings"), F.max("temp").alias("max_temp"))
         windows.write(g, batch_id)
 
     return _finish(run_stream(stream, process, os.path.join(out_dir, "checkpoint"), processing_time), wait)
 
 
 def sensor_late_rows_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = "sensor_id string, event_ms long, ingest_ms long, temperature double, window_start timestamp"
-    return BatchStore(spark, os.path.join(out_dir, "late")).read(schema).drop("batch_id")
+    c = BatchStore(spark, os.path.join(out_dir, "classified")).read(
+        "sensor_id string, event_ms long, ingest_ms long, temperature double, late boolean, _w long"
+    )
+    return c.where("late").select("sensor_id", "event_ms", "ingest_ms", "temperature",
+                                  from_millis("_w").alias("window_start"))
 
 
 def sensor_allowed_lateness_table(spark: SparkSession, out_dir: str) -> DataFrame:
