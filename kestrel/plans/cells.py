@@ -7,10 +7,13 @@ lookup by row key reads only the row groups whose key range covers it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.ranking import top_k_per_group
+from kestrel.sources.fs import new_attempt, newest_complete
 from kestrel.plans.behavior import normalized_behavior
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table
@@ -40,23 +43,31 @@ def behavior_cells_put_frame(behavior: DataFrame) -> DataFrame:
     return keep_versions(behavior_puts(behavior))
 
 
-def write_cells(cells: DataFrame, path: str, files: int | None = None) -> None:
-    """Write the cell table, range-partitioned and sorted by cell key; an overwrite, so a
-    rerun over the same input leaves the same content."""
+def write_cells(cells: DataFrame, root: str, files: int | None = None) -> str:
+    """Write a new version of the cell table under ``root``, range-partitioned and sorted by
+    cell key, and return its folder.  Readers use the newest complete version, so a rerun over
+    the same input leaves the table's content unchanged and no earlier version is removed."""
     n = files or max(1, cells.sparkSession.sparkContext.defaultParallelism)
+    path = os.path.join(root, f"version={new_attempt()}")
     (
         cells.repartitionByRange(n, "row_key")
         .sortWithinPartitions(*CELL_KEY, F.col("version").desc())
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )
+    return path
+
+
+def read_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of the cell table."""
+    return spark.read.parquet(newest_complete(spark, root))
 
 
 def behavior_cells_put(spark: SparkSession, base: str) -> DataFrame:
     """Load the behaviour log into the cell table and read the table back."""
-    path = work_path(spark, "behavior_cells")
-    write_cells(behavior_cells_put_frame(read_table(spark, base, "user_behavior")), path)
-    return spark.read.parquet(path)
+    root = work_path(spark, "behavior_cells")
+    write_cells(behavior_cells_put_frame(read_table(spark, base, "user_behavior")), root)
+    return read_cells(spark, root)
 
 
 _PUTS_SQL = """

@@ -69,11 +69,11 @@ def log_etl_run(logs: DataFrame, out_dir: str) -> dict[str, int]:
         "part", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
     )
     staged = os.path.join(out_dir, "classified")
-    classified.write.mode("overwrite").partitionBy("part").parquet(staged)
+    classified.write.mode("errorifexists").partitionBy("part").parquet(staged)
     clean = spark.read.parquet(staged).where(F.col("part") == "clean").select(*CLEAN_COLUMNS)
-    clean.write.mode("overwrite").parquet(os.path.join(out_dir, "clean"))
+    clean.write.mode("errorifexists").parquet(os.path.join(out_dir, "clean"))
     rejected = spark.read.parquet(staged).where(F.col("part") == "rejected")
-    rejected.select("file", "line_no", "line", "reason").write.mode("overwrite").parquet(
+    rejected.select("file", "line_no", "line", "reason").write.mode("errorifexists").parquet(
         os.path.join(out_dir, "rejected")
     )
     counts = dict(
@@ -173,7 +173,7 @@ def log_route_by_keyword_frame(logs: DataFrame, keyword: str = "crawler") -> Dat
 
 def write_routes(routed: DataFrame, out_dir: str) -> None:
     """One output folder per route (route=match, route=other)."""
-    routed.write.mode("overwrite").partitionBy("route").parquet(out_dir)
+    routed.write.mode("errorifexists").partitionBy("route").parquet(out_dir)
 
 
 def log_route_by_keyword(spark: SparkSession, base: str) -> DataFrame:
@@ -207,7 +207,7 @@ def compact_lines(
     (
         lines.repartitionByRange(n_files, "file", "line_no")
         .sortWithinPartitions("file", "line_no")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("compression", codec)
         .json(out_dir)
     )

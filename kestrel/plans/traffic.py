@@ -56,7 +56,7 @@ def traffic_totals_run(lines: DataFrame, out_dir: str) -> None:
     """Write per-phone totals and the rejected lines with their reason."""
     parsed = parse_traffic(lines).persist()
     try:
-        totals_of(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "totals"))
+        totals_of(parsed).write.mode("errorifexists").parquet(os.path.join(out_dir, "totals"))
         parsed.where(F.col("reason").isNotNull()).select("line", "reason").write.mode(
             "overwrite"
         ).parquet(os.path.join(out_dir, "rejected"))

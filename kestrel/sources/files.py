@@ -51,7 +51,7 @@ def delimited_fields(lines: DataFrame, sep_regex: str, col: str = "value") -> Da
 def recompress_text(spark: SparkSession, src: str, dst: str, codec: str = "bzip2") -> None:
     """Rewrite text files with another compression codec; the input codec follows the file
     extension.  Lines are unchanged."""
-    spark.read.text(src).write.mode("overwrite").option("compression", codec).text(dst)
+    spark.read.text(src).write.mode("errorifexists").option("compression", codec).text(dst)
 
 
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:

@@ -33,7 +33,7 @@ def upper_camel(name: str) -> str:
 
 def write_copy(df: DataFrame, fmt: str, path: str, row_tag: str = "Row") -> None:
     """Write ``df`` to ``path`` in format ``fmt`` (json, csv, orc, avro, xml or parquet)."""
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if fmt == "json":
         w.json(path)
     elif fmt == "csv":
@@ -46,7 +46,7 @@ def write_copy(df: DataFrame, fmt: str, path: str, row_tag: str = "Row") -> None
         w.parquet(path)
     elif fmt == "xml":
         renamed = df.select(*[F.col(c).alias(upper_camel(c)) for c in df.columns])
-        renamed.write.mode("overwrite").format("xml").option("rowTag", row_tag).option(
+        renamed.write.mode("errorifexists").format("xml").option("rowTag", row_tag).option(
             "rootTag", row_tag + "s"
         ).save(path)
     else:

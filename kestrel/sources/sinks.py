@@ -3,7 +3,6 @@ stores, per-partition writers, and message encodings for a topic."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 def write_routed(df: DataFrame, route: Column, path: str, fmt: str = "parquet") -> None:
     """One output folder per route value (``route=<value>``)."""
-    df.withColumn("route", route).write.mode("overwrite").partitionBy("route").format(fmt).save(path)
+    df.withColumn("route", route).write.mode("errorifexists").partitionBy("route").format(fmt).save(path)
 
 
 def route_by_prefix(col: Column, prefixes: Sequence[str]) -> Column:
@@ -45,7 +44,7 @@ def additive_upsert(previous: DataFrame | None, delta: DataFrame, keys: Sequence
     a new snapshot at ``path``, never overwriting the snapshot being read."""
     rows = delta if previous is None else previous.select(*keys, *counts).unionByName(delta.select(*keys, *counts))
     merged = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return merged.sparkSession.read.parquet(path)
 
 
@@ -87,11 +86,3 @@ def stamp_messages(df: DataFrame, value: str, ts: str, name: str = "stamped") ->
     observed metrics (``observation.get`` after an action)."""
     out = df.withColumn("value", F.concat_ws(",", F.unix_millis(F.col(ts)).cast("string"), F.col(value)))
     return out.observe(name, F.count(F.lit(1)).alias("messages"), F.count_if(F.col(value).isNull()).alias("empty"))
-
-
-def write_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write ``df`` as snapshot ``batch_id`` under ``root`` and return its path; rewriting
-    the same batch id replaces exactly that snapshot."""
-    path = os.path.join(root, f"snapshot={batch_id}")
-    df.write.mode("overwrite").parquet(path)
-    return path

@@ -17,36 +17,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kestrel.sources.fs import exists, list_dirs, new_attempt
+
 
 class BatchStore:
-    """A folder of per-batch Parquet outputs, one sub-folder per batch id."""
+    """A folder of per-batch Parquet outputs that never deletes or replaces anything.
+
+    Every write goes to a new ``batch_id=<n>/attempt=<a>`` folder; Spark marks it complete
+    (``_SUCCESS``) when its job commits.  Readers take, per batch id, the newest complete
+    attempt, so a retried or replayed batch neither doubles rows nor needs to remove the
+    earlier attempt.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        target = os.path.join(self.path, f"batch_id={batch_id}", f"attempt={new_attempt()}")
+        df.write.mode("errorifexists").parquet(target)
+        return target
+
+    def committed(self, upto: int | None = None) -> list[str]:
+        """Paths of the newest complete attempt of every batch (up to ``upto``)."""
+        chosen = {}
+        for batch_dir in list_dirs(self.spark, self.path, "batch_id="):
+            n = int(batch_dir.rsplit("batch_id=", 1)[1])
+            if upto is not None and n > upto:
+                continue
+            done = [a for a in list_dirs(self.spark, batch_dir, "attempt=") if exists(self.spark, a + "/_SUCCESS")]
+            if done:
+                chosen[n] = max(done)
+        return [chosen[n] for n in sorted(chosen)]
 
     def read(self, schema, upto: int | None = None) -> DataFrame:
         """All batches (up to and including ``upto``), with their ``batch_id``."""
-        if self._exists():
-            df = self.spark.read.option("basePath", self.path).parquet(self.path)
-            if "batch_id" not in df.columns:
-                df = df.withColumn("batch_id", F.lit(0))
-            if upto is not None:
-                df = df.where(F.col("batch_id") <= upto)
-            return df
+        paths = self.committed(upto)
+        if paths:
+            df = self.spark.read.option("basePath", self.path).parquet(*paths).drop("attempt")
+            return df.withColumn("batch_id", F.col("batch_id").cast("long"))
         empty = self.spark.createDataFrame([], schema)
-        return empty.withColumn("batch_id", F.lit(0).cast("int"))
-
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return False
-        return any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(p))
+        return empty.withColumn("batch_id", F.lit(0).cast("long"))
 
 
 MARKER = "_group_marker"
@@ -101,8 +112,7 @@ def incremental_job(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         p = partial(batch)
-        parts.write(p, batch_id)
-        mine = spark.read.parquet(os.path.join(parts.path, f"batch_id={batch_id}"))
+        mine = spark.read.parquet(parts.write(p, batch_id))
         groups = touched(mine).distinct()
         everything = parts.read(mine.schema, upto=batch_id).drop("batch_id")
         out = finalize(everything, groups).withColumn(MARKER, F.lit(False))

@@ -20,6 +20,7 @@ from kestrel.plans import ads, behavior, catalog, logs, orders, sensors, text
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table, stream_table
 from kestrel.operators.folds import ordered_scan_with_flush, rising_timer_flush, rising_timer_step
+from kestrel.sources.fs import exists, list_dirs, new_attempt, write_marker
 from kestrel.streaming.incremental import (
     BatchStore,
     incremental_job,
@@ -364,24 +365,24 @@ def behavior_archive_stream(spark: SparkSession, base: str, out_dir: str, max_fi
                             processing_time: str | None = None, wait: bool = True, close_after_s: int = 3600):
     """Archive raw behaviour rows into dt=/hour= folders, append-only and exactly-once.
 
-    Each batch writes its rows under its own batch_id leaf inside the hour folders with
-    dynamic partition overwrite, so a replayed batch replaces only its own files.  After each
-    batch, every hour whose end lies ``close_after_s`` before the latest event time seen gets
-    a completion marker.
+    Each batch appends its rows under batch_id=/attempt= leaves inside the hour folders and
+    then records the attempt as that batch's commit; readers use one committed attempt per
+    batch, so a replayed batch adds a new attempt instead of duplicating rows, and nothing is
+    ever deleted.  After each batch, every hour whose end lies ``close_after_s`` before the
+    latest event time seen gets a completion marker.
     """
     stream = stream_table(spark, base, "user_behavior", max_files)
     archive = os.path.join(out_dir, "archive")
-    marks = BatchStore(spark, os.path.join(out_dir, "event_time"))
+    commits = BatchStore(spark, os.path.join(out_dir, "commits"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
         rows = batch.withColumn("dt", F.date_format(from_seconds("ts"), "yyyy-MM-dd")).withColumn(
             "hour", F.date_format(from_seconds("ts"), "HH")
-        ).withColumn("batch_id", F.lit(batch_id))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "dt", "hour", "batch_id"
-        ).parquet(archive)
-        marks.write(batch.agg(F.max("ts").alias("max_ts")), batch_id)
-        seen = marks.read("max_ts long").agg(F.max("max_ts")).first()[0]
+        ).withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
+        rows.write.mode("append").partitionBy("dt", "hour", "batch_id", "attempt").parquet(archive)
+        commits.write(batch.agg(F.max("ts").alias("max_ts")).withColumn("archive_attempt", F.lit(attempt)), batch_id)
+        seen = commits.read("max_ts long, archive_attempt string").agg(F.max("max_ts")).first()[0]
         if seen is not None:
             mark_complete_hours(spark, archive, seen - close_after_s)
 
@@ -389,37 +390,29 @@ def behavior_archive_stream(spark: SparkSession, base: str, out_dir: str, max_fi
 
 
 def mark_complete_hours(spark: SparkSession, archive: str, closed_before_s: int) -> int:
-    """Write a _HOUR_COMPLETE marker in every hour folder ending at or before the given time."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(archive)
-    fs = root.getFileSystem(conf)
+    """Create a _HOUR_COMPLETE marker in every hour folder ending at or before the given time."""
     made = 0
-    if not fs.exists(root):
-        return 0
-    for d in fs.listStatus(root):
-        name = d.getPath().getName()
-        if not name.startswith("dt="):
-            continue
-        for h in fs.listStatus(d.getPath()):
-            hname = h.getPath().getName()
-            if not hname.startswith("hour="):
-                continue
-            start = int(
-                datetime.strptime(f"{name[3:]} {hname[5:]}", "%Y-%m-%d %H").replace(tzinfo=timezone.utc).timestamp()
-            )
-            marker = jvm.org.apache.hadoop.fs.Path(h.getPath(), "_HOUR_COMPLETE")
-            if start + 3600 <= closed_before_s and not fs.exists(marker):
-                fs.create(marker, True).close()
+    for d in list_dirs(spark, archive, "dt="):
+        for h in list_dirs(spark, d, "hour="):
+            day, hour = d.rsplit("dt=", 1)[1], h.rsplit("hour=", 1)[1]
+            start = int(datetime.strptime(f"{day} {hour}", "%Y-%m-%d %H").replace(tzinfo=timezone.utc).timestamp())
+            marker = os.path.join(h, "_HOUR_COMPLETE")
+            if start + 3600 <= closed_before_s and not exists(spark, marker):
+                write_marker(spark, marker)
                 made += 1
     return made
 
 
 def behavior_archive_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The archive's rows from each batch's committed attempt."""
     a = spark.read.schema(
-        "user_id long, item_id long, category_id int, behavior string, ts long, dt string, hour string, batch_id int"
+        "user_id long, item_id long, category_id int, behavior string, ts long, dt string, hour string, "
+        "batch_id long, attempt string"
     ).option("basePath", os.path.join(out_dir, "archive")).parquet(os.path.join(out_dir, "archive"))
-    return a.select("user_id", "item_id", "category_id", "behavior", "ts", "dt", "hour")
+    committed = BatchStore(spark, os.path.join(out_dir, "commits")).read(
+        "max_ts long, archive_attempt string").select("batch_id", F.col("archive_attempt").alias("attempt"))
+    return a.join(committed, ["batch_id", "attempt"], "left_semi").select(
+        "user_id", "item_id", "category_id", "behavior", "ts", "dt", "hour")
 
 
 # --- one-shot runs: consume all available input, return the output table ------------------------
@@ -555,10 +548,10 @@ def sensor_lateness_stream(spark: SparkSession, base: str, out_dir: str, max_fil
             history = seen.read("ingest_ms long, event_ms long", upto=batch_id).drop("batch_id")
             stamped = sensors.with_prior_max_event(history, 60_000).select("ingest_ms", "prior_max").distinct()
             rows = batch.join(stamped, "ingest_ms", "left").withColumn("late", sensors.late_flag())
-            classified.write(rows.withColumn("_w", floor_to("event_ms", 5000)).drop("prior_max"), batch_id)
+            written = classified.write(rows.withColumn("_w", floor_to("event_ms", 5000)).drop("prior_max"), batch_id)
         finally:
             batch.unpersist()
-        mine = spark.read.parquet(os.path.join(classified.path, f"batch_id={batch_id}"))
+        mine = spark.read.parquet(written)
         groups = mine.where(~F.col("late") & F.col("temperature").isNotNull()).select("sensor_id", "_w").distinct()
         accepted = classified.read(mine.schema, upto=batch_id).where(~F.col("late")).drop("batch_id")
         r = sensors.readings_of(accepted.join(groups, ["sensor_id", "_w"], "left_semi")).withColumn(

@@ -80,3 +80,26 @@ def test_inventory_key_value_and_chunks(spark):
     assert [(r.key, r.value) for r in key_value_lines(lines).collect()] == [("k1", "v 1"), ("k2", None)]
     chunked = line_chunks(spark.createDataFrame([("f", i) for i in range(1, 8)], "file string, line_no long"))
     assert [r.chunk for r in chunked.orderBy("line_no").collect()] == [0, 0, 0, 1, 1, 1, 2]
+
+
+def test_replayed_batch_counts_once_and_keeps_files(spark):
+    store = BatchStore(spark, work_path(spark, "replay"))
+    first = store.write(spark.createDataFrame([(1,)], "n long"), 0)
+    store.write(spark.createDataFrame([(2,)], "n long"), 1)
+    second = store.write(spark.createDataFrame([(1,)], "n long"), 0)
+    got = sorted((r.batch_id, r.n) for r in store.read("n long").collect())
+    assert got == [(0, 1), (1, 2)]
+    assert os.path.isdir(first) and os.path.isdir(second)
+
+
+def test_cell_table_rerun_keeps_content(spark):
+    from kestrel.plans import cells
+
+    rows = [(1, 10, 1, "pv", 5), (2, 11, 1, "buy", 6)]
+    b = spark.createDataFrame(rows, "user_id long, item_id long, category_id int, behavior string, ts long")
+    root = work_path(spark, "cells_rerun")
+    cells.write_cells(cells.behavior_cells_put_frame(b), root)
+    before = sorted(tuple(r) for r in cells.read_cells(spark, root).collect())
+    cells.write_cells(cells.behavior_cells_put_frame(b), root)
+    assert sorted(tuple(r) for r in cells.read_cells(spark, root).collect()) == before
+    assert len([d for d in os.listdir(root) if d.startswith("version=")]) == 2
