@@ -207,3 +207,16 @@ WITH r AS (SELECT * FROM ad_clicks WHERE click_ms > (SELECT max(click_ms) FROM a
 m AS (SELECT ad_id, date_trunc('minute', epoch_ms(click_ms)) AS minute, count(*) AS clicks FROM r GROUP BY ALL)
 SELECT ad_id, list({'minute': minute, 'clicks': clicks} ORDER BY minute) AS trend FROM m GROUP BY ad_id
 """
+
+
+def ad_clicks_quarantine_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Raw click rows whose city is missing or malformed, with the reason."""
+    return ad_clicks_quarantine(_clicks(spark, base))
+
+
+AD_CLICKS_QUARANTINE_SQL = """
+WITH c AS (SELECT *, CASE WHEN json_valid(city) AND json_type(city) = 'OBJECT' THEN city END AS j FROM ad_clicks)
+SELECT click_ms, city, user_id, ad_id, CASE WHEN city IS NULL THEN 'missing city' ELSE 'malformed city' END AS reason
+FROM c WHERE NOT coalesce(j IS NOT NULL AND json_type(j->'cityId') IN ('UBIGINT', 'BIGINT')
+  AND json_type(j->'cityName') = 'VARCHAR' AND json_type(j->'area') = 'VARCHAR', false)
+"""

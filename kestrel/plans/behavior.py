@@ -306,3 +306,19 @@ def behavior_same_batch_join(spark: SparkSession, base: str, max_files: int | No
     join_same_batch(carts, buys, ["user_id", "item_id"], out).awaitTermination()
     schema = "user_id long, item_id long, cart_ts timestamp, buy_ts timestamp"
     return BatchStore(spark, out + "/joined").read(schema)
+
+
+
+def hot_items_ten_seconds(spark: SparkSession, base: str) -> DataFrame:
+    """Top 10 items by views in 10-second windows sliding every 5 seconds: the short-window
+    form of hot items for a live screen."""
+    return hot_items_frame(read_table(spark, base, "user_behavior"), size_s=10, slide_s=5, top=10)
+
+
+HOT_ITEMS_TEN_SECONDS_SQL = """
+WITH v AS (SELECT item_id, ts // 5 AS slot, count(*) AS n FROM user_behavior WHERE lower(trim(behavior)) = 'pv' GROUP BY ALL),
+w AS (SELECT item_id, (slot - k) * 5 AS ws, sum(n) AS views FROM v, range(0, 2) t(k) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY views DESC, item_id) AS rk FROM w)
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       item_id, views::BIGINT AS views, rk::INTEGER AS rank FROM r WHERE rk <= 10
+"""

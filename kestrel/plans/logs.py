@@ -252,3 +252,12 @@ def compact_text_files(
         return compact_lines(lines, out_dir, target_bytes, codec)
     finally:
         spark.conf.set(key, old)
+
+
+def log_etl_rejects_frame(logs: DataFrame) -> DataFrame:
+    """Access lines that fail cleaning, with the first reason found."""
+    return classify_access_lines(logs).where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+
+
+def log_etl_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return log_etl_rejects_frame(_logs(spark, base))

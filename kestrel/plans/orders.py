@@ -556,3 +556,22 @@ SELECT day, epoch_ms((sec + 1) * 1000) AS step_end, rk::INTEGER AS rank, categor
        ct::DECIMAL(18,2) AS category_total, dt::DECIMAL(18,2) AS day_total
 FROM r WHERE rk <= 3
 """
+
+
+
+def current_category_totals_frame(orders: DataFrame) -> DataFrame:
+    """Each category's current order total: the changelog folded back to one row per key
+    (the last '+I' or '+U')."""
+    log = order_changelog_frame(orders)
+    adds = log.where(F.col("op").isin("+I", "+U"))
+    return adds.groupBy("category").agg(F.max("total").alias("total"))
+
+
+def current_category_totals(spark: SparkSession, base: str) -> DataFrame:
+    return current_category_totals_frame(_orders(spark, base))
+
+
+CURRENT_CATEGORY_TOTALS_SQL = """
+SELECT lower(trim(category)) AS category, sum(money::DECIMAL(18,2))::DECIMAL(18,2) AS total
+FROM (SELECT DISTINCT * FROM shop_orders) WHERE money IS NOT NULL AND category IS NOT NULL GROUP BY 1
+"""

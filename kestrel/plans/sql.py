@@ -31,3 +31,9 @@ WITH per_user AS (
   FROM (SELECT DISTINCT * FROM shop_orders) WHERE money IS NOT NULL GROUP BY user_id)
 SELECT avg(total) AS avg_total FROM per_user
 """
+
+
+
+def average_user_spend(spark: SparkSession, base: str) -> DataFrame:
+    """The average of per-user order money totals, as SQL with a common table expression."""
+    return run_sql(spark, base, AVERAGE_USER_SPEND)

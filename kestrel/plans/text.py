@@ -104,3 +104,15 @@ TAG_COUNTS_SQL = """
 SELECT tag, count(*) AS n, json_object('tag', tag, 'n', count(*)) AS payload FROM (
   SELECT trim(unnest(string_split(tags, ','))) AS tag FROM posts WHERE tags IS NOT NULL) WHERE tag <> '' GROUP BY tag
 """
+
+
+def inverted_index_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The inverted index in long form: one (word, doc, n) row per word and document."""
+    return inverted_index_long(read_table(spark, base, "posts"))
+
+
+INVERTED_INDEX_LONG_SQL = """
+WITH d AS (SELECT author || '_' || ts_ms AS doc, content FROM (SELECT DISTINCT * FROM posts)),
+w AS (SELECT doc, unnest(regexp_split_to_array(content, '[ \\t\\n\\r\\f\\v]+')) AS word FROM d)
+SELECT word, doc, count(*) AS n FROM w WHERE word <> '' GROUP BY ALL
+"""

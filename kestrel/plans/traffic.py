@@ -129,3 +129,12 @@ SELECT phone, CASE WHEN starts_with(phone, '136') THEN 0 WHEN starts_with(phone,
   WHEN starts_with(phone, '138') THEN 2 WHEN starts_with(phone, '139') THEN 3 ELSE 4 END AS bucket,
   up, down, total FROM t
 """
+
+
+def traffic_rejects_frame(lines: DataFrame) -> DataFrame:
+    """Usage lines that do not parse, with the reason."""
+    return parse_traffic(lines).where(F.col("reason").isNotNull()).select("line", "reason")
+
+
+def traffic_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return traffic_rejects_frame(read_table(spark, base, "phone_traffic"))

@@ -256,3 +256,8 @@ SELECT p.f AS from_page, p.t AS to_page,
     (SELECT count(*) FROM a WHERE a.page_id = p.f AND a.nxt = p.t)::DOUBLE / (SELECT count(*) FROM a WHERE a.page_id = p.f) END AS rate
 FROM p
 """
+
+
+def visit_actions_quarantine_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Raw action rows whose time or an id list does not parse, with the reason."""
+    return visit_actions_quarantine(_actions(spark, base))

@@ -104,3 +104,10 @@ CASES += [
 CASES += [
     ("tag_counts_exactly_once", text.tag_counts_batch, text.TAG_COUNTS_SQL),
 ]
+
+CASES += [
+    ("ad_clicks_quarantine", ads.ad_clicks_quarantine_rows, ads.AD_CLICKS_QUARANTINE_SQL),
+    ("inverted_index_long", text.inverted_index_rows, text.INVERTED_INDEX_LONG_SQL),
+    ("current_category_totals", o.current_category_totals, o.CURRENT_CATEGORY_TOTALS_SQL),
+    ("hot_items_ten_seconds", behavior.hot_items_ten_seconds, behavior.HOT_ITEMS_TEN_SECONDS_SQL),
+]

@@ -140,3 +140,14 @@ def test_click_city_validation(spark):
     clean = ads.ad_clicks_clean_frame(df).collect()
     assert [(r.city_id, r.city_name, r.area, r.user_id) for r in clean] == [(2, "T", "E", "u0")]
     assert ads.ad_clicks_quarantine(df).count() == len(cities) - 1
+
+
+def test_reject_outputs_complete_the_clean_ones(spark, sf001):
+    from kestrel.plans import logs, traffic
+    from kestrel.sources.tables import read_table
+
+    n_logs = read_table(spark, sf001, "access_log").count()
+    assert logs.log_etl(spark, sf001).count() + logs.log_etl_rejects(spark, sf001).count() == n_logs
+    parsed = traffic.parse_traffic(read_table(spark, sf001, "phone_traffic"))
+    n_ok = parsed.where("reason IS NULL").count()
+    assert n_ok + traffic.traffic_rejects(spark, sf001).count() == read_table(spark, sf001, "phone_traffic").count()
