@@ -62,8 +62,15 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Every job states days, hours and minutes in UTC, so the session clock must be UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Batch read of one raw table with its declared schema."""
+    use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
@@ -82,6 +89,7 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream a Parquet folder (or one Parquet file) with a declared schema."""
+    use_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
