@@ -115,19 +115,24 @@ FROM visit_actions
 
 
 def category_counts(clean: DataFrame) -> DataFrame:
-    """Per category id: clicks, orders and payments, every id occurrence counted."""
-    clicks = clean.where(F.col("click_category_id").isNotNull()).select(
-        F.col("click_category_id").alias("category_id"), F.lit(1).alias("c"), F.lit(0).alias("o"), F.lit(0).alias("p")
-    )
-    orders = clean.select(F.explode("order_category_ids").alias("category_id"), F.lit(0).alias("c"),
-                          F.lit(1).alias("o"), F.lit(0).alias("p"))
-    pays = clean.select(F.explode("pay_category_ids").alias("category_id"), F.lit(0).alias("c"),
-                        F.lit(0).alias("o"), F.lit(1).alias("p"))
-    return (
-        clicks.unionByName(orders).unionByName(pays).where(F.col("category_id").isNotNull())
-        .groupBy("category_id")
-        .agg(F.sum("c").cast("bigint").alias("clicks"), F.sum("o").cast("bigint").alias("orders"),
-             F.sum("p").cast("bigint").alias("pays"))
+    """Per category id: clicks, orders and payments, every id occurrence counted.
+
+    Each row becomes one array of (category, click, order, pay) flags, exploded once, so the
+    actions are read in a single pass and counted with map-side partial aggregation.
+    """
+    def tagged(ids: F.Column, c: int, o: int, p: int) -> F.Column:
+        return F.transform(F.coalesce(ids, F.array().cast("array<bigint>")),
+                           lambda x: F.struct(x.alias("category_id"), F.lit(c).alias("c"), F.lit(o).alias("o"),
+                                              F.lit(p).alias("p")))
+
+    click = F.when(F.col("click_category_id").isNotNull(), F.array(F.col("click_category_id"))).otherwise(
+        F.array().cast("array<bigint>"))
+    events = F.concat(tagged(click, 1, 0, 0), tagged(F.col("order_category_ids"), 0, 1, 0),
+                      tagged(F.col("pay_category_ids"), 0, 0, 1))
+    flat = clean.select(F.explode(events).alias("e")).select("e.*").where(F.col("category_id").isNotNull())
+    return flat.groupBy("category_id").agg(
+        F.sum("c").cast("bigint").alias("clicks"), F.sum("o").cast("bigint").alias("orders"),
+        F.sum("p").cast("bigint").alias("pays"),
     )
 
 
