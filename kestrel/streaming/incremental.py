@@ -38,21 +38,21 @@ class BatchStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
-    def committed(self, upto: int | None = None) -> list[str]:
-        """Paths of the newest complete attempt of every batch (up to ``upto``)."""
+    def committed(self, upto: int | None = None, since: int | None = None) -> list[str]:
+        """Paths of the newest complete attempt of every batch in (``since``, ``upto``]."""
         chosen = {}
         for batch_dir in list_dirs(self.spark, self.path, "batch_id="):
             n = int(batch_dir.rsplit("batch_id=", 1)[1])
-            if upto is not None and n > upto:
+            if (upto is not None and n > upto) or (since is not None and n <= since):
                 continue
             done = [a for a in list_dirs(self.spark, batch_dir, "attempt=") if exists(self.spark, a + "/_SUCCESS")]
             if done:
                 chosen[n] = max(done)
         return [chosen[n] for n in sorted(chosen)]
 
-    def read(self, schema, upto: int | None = None) -> DataFrame:
-        """All batches (up to and including ``upto``), with their ``batch_id``."""
-        paths = self.committed(upto)
+    def read(self, schema, upto: int | None = None, since: int | None = None) -> DataFrame:
+        """All batches in (``since``, ``upto``], with their ``batch_id``."""
+        paths = self.committed(upto, since)
         if paths:
             df = self.spark.read.option("basePath", self.path).parquet(*paths).drop("attempt")
             return df.withColumn("batch_id", F.col("batch_id").cast("long"))
@@ -99,25 +99,43 @@ def incremental_job(
     touched: Callable[[DataFrame], DataFrame],
     group_cols: Sequence[str],
     processing_time: str | None = None,
+    compact: Callable[[DataFrame], DataFrame] | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Wire a stream to the partial / recompute-touched-groups cycle.
 
     ``partial(batch)`` reduces a batch; ``touched(partial_rows)`` lists the output groups
     it affects (it must return the ``group_cols`` columns); ``finalize(all_partials,
-    touched_groups)`` recomputes those groups from every partial so far.
+    touched_groups)`` recomputes those groups from every partial so far.  With ``compact``
+    (a reduction that keeps ``finalize``'s result, such as re-summing counts per key), every
+    ``compact_every`` batches the partials so far are reduced into one snapshot, and later
+    batches read that snapshot plus the partials after it, so a batch's cost follows the
+    state's size rather than the stream's age.
     """
     spark = stream.sparkSession
     parts = BatchStore(spark, os.path.join(out_dir, "partials"))
+    snaps = BatchStore(spark, os.path.join(out_dir, "compacted"))
     results = BatchStore(spark, os.path.join(out_dir, "results"))
 
+    def all_partials(schema, upto: int) -> DataFrame:
+        done = snaps.committed(upto=upto - 1) if compact else []
+        if not done:
+            return parts.read(schema, upto=upto).drop("batch_id")
+        base_upto = int(done[-1].split("batch_id=")[1].split("/")[0])
+        base = spark.read.parquet(done[-1])
+        later = parts.read(schema, upto=upto, since=base_upto).drop("batch_id")
+        return base.unionByName(later.select(*base.columns))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         p = partial(batch)
         mine = spark.read.parquet(parts.write(p, batch_id))
         groups = touched(mine).distinct()
-        everything = parts.read(mine.schema, upto=batch_id).drop("batch_id")
+        everything = all_partials(mine.schema, batch_id)
         out = finalize(everything, groups).withColumn(MARKER, F.lit(False))
         marks = groups.select(*group_cols).distinct().withColumn(MARKER, F.lit(True))
         results.write(out.unionByName(marks, allowMissingColumns=True), batch_id)
+        if compact and (batch_id + 1) % compact_every == 0:
+            snaps.write(compact(everything), batch_id)
 
     return run_stream(stream, process, os.path.join(out_dir, "checkpoint"), processing_time)
 

@@ -43,8 +43,9 @@ def _finish(query, wait: bool):
 
 
 def hot_items_stream(spark: SparkSession, base: str, out_dir: str, max_files: int | None = None,
-                     processing_time: str | None = None, wait: bool = True):
-    """Top 5 items per sliding hour window, maintained from the behaviour stream."""
+                     processing_time: str | None = None, wait: bool = True, compact_every: int = 20):
+    """Top 5 items per sliding hour window, maintained from the behaviour stream; slot
+    counts are re-summed into one snapshot every ``compact_every`` batches."""
     stream = stream_table(spark, base, "user_behavior", max_files).withColumn(
         "event_time", from_seconds("ts")
     ).withWatermark("event_time", "1 hour")
@@ -56,6 +57,8 @@ def hot_items_stream(spark: SparkSession, base: str, out_dir: str, max_files: in
         .withColumn("_ws", F.unix_seconds("window_start")),
         group_cols=["_ws"],
         processing_time=processing_time,
+        compact=lambda p: p.groupBy("item_id", "slot").agg(F.sum("n").alias("n")),
+        compact_every=compact_every,
     )
     return _finish(q, wait)
 
@@ -81,7 +84,8 @@ def hot_pages_stream(spark: SparkSession, base: str, out_dir: str, max_files: in
         hits = parts.join(days, "day", "left_semi").groupBy("day", "url").agg(F.sum("hits").alias("hits"))
         return logs.rank_pages(hits)
 
-    q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select("day"), ["day"], processing_time)
+    q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select("day"), ["day"], processing_time,
+                        compact=lambda p: p.groupBy("day", "url").agg(F.sum("hits").alias("hits")))
     return _finish(q, wait)
 
 
@@ -181,7 +185,8 @@ def ad_blacklist_stream(spark: SparkSession, base: str, out_dir: str, max_files:
         return ads.blacklist_from_counts(counts)
 
     q = incremental_job(stream, out_dir, ads.daily_user_ad_counts, finalize, lambda p: p.select("user_id"),
-                        ["user_id"], processing_time)
+                        ["user_id"], processing_time,
+                        compact=lambda p: p.groupBy("day", "user_id", "ad_id").agg(F.sum("clicks").alias("clicks")))
     return _finish(q, wait)
 
 
@@ -216,7 +221,9 @@ def ad_daily_counts_stream(spark: SparkSession, base: str, out_dir: str, max_fil
         return out.withColumn(_GLOBAL, F.lit(1))
 
     q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select(F.lit(1).alias(_GLOBAL)),
-                        [_GLOBAL], processing_time)
+                        [_GLOBAL], processing_time,
+                        compact=lambda p: p.groupBy("day", "user_id", "ad_id", "area", "city_name").agg(
+                            F.sum("clicks").alias("clicks")))
     return _finish(q, wait)
 
 

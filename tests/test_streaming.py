@@ -159,3 +159,10 @@ def test_stateful_rising_timer_matches_fold_on_timely_readings(spark, sf001):
                                                   rising_timer_flush, "sensor_id string, alert_ms long").collect()
     )
     assert want and got == want
+
+
+def test_compacted_partials_give_the_same_table(spark, cut, sf001):
+    out = work_path(spark, "stream_hot_items_compacted")
+    jobs.hot_items_stream(spark, cut, out, max_files=1, compact_every=1)
+    assert os.path.isdir(os.path.join(out, "compacted"))
+    assert_same_rows(rows_of_spark(jobs.hot_items_table(spark, out)), rows_of_spark(behavior.hot_items_batch(spark, cut)))
