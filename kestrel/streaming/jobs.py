@@ -141,7 +141,8 @@ def sensor_window_stats_stream(spark: SparkSession, base: str, out_dir: str, max
         return sensors.window_stats_of(r).withColumn("_w", F.unix_millis("window_start"))
 
     q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select("sensor_id", "_w"),
-                        ["sensor_id", "_w"], processing_time)
+                        ["sensor_id", "_w"], processing_time,
+                        compact=lambda p: p.groupBy("sensor_id", "event_ms", "_w").agg(F.max("temp").alias("temp")))
     return _finish(q, wait)
 
 
@@ -248,7 +249,8 @@ def latest_orders_stream(spark: SparkSession, base: str, out_dir: str, max_files
     def finalize(parts, _):
         return orders.latest_orders_frame(parts.drop(_GLOBAL)).withColumn(_GLOBAL, F.lit(1))
 
-    q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select(_GLOBAL), [_GLOBAL], processing_time)
+    q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select(_GLOBAL), [_GLOBAL], processing_time,
+                        compact=lambda p: partial(p.drop(_GLOBAL)))
     return _finish(q, wait)
 
 
@@ -272,7 +274,7 @@ def sales_dashboard_stream(spark: SparkSession, base: str, out_dir: str, max_fil
         return orders.sales_dashboard_frame(p)
 
     q = incremental_job(stream, out_dir, _order_rows, finalize, lambda p: p.select(day.alias("_day"), day.alias("day")), ["day"],
-                        processing_time)
+                        processing_time, compact=_order_rows)
     return _finish(q, wait)
 
 
@@ -293,7 +295,7 @@ def order_changelog_stream(spark: SparkSession, base: str, out_dir: str, max_fil
         return orders.order_changelog_frame(p)
 
     q = incremental_job(stream, out_dir, _order_rows, finalize, lambda p: p.select(cat.alias("_cat"), cat.alias("category")), ["category"],
-                        processing_time)
+                        processing_time, compact=_order_rows)
     return _finish(q, wait)
 
 
@@ -518,7 +520,8 @@ def sensor_rising_timer_stream(spark: SparkSession, base: str, out_dir: str, max
         return fired
 
     q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select("sensor_id"), ["sensor_id"],
-                        processing_time)
+                        processing_time,
+                        compact=lambda p: p.groupBy("sensor_id", "event_ms").agg(F.max("temp").alias("temp")))
     return _finish(q, wait)
 
 
@@ -641,7 +644,7 @@ def order_auto_review_stream(spark: SparkSession, base: str, out_dir: str, max_f
         )
 
     q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select("order_id"), ["order_id"],
-                        processing_time)
+                        processing_time, compact=lambda p: p.dropDuplicates())
     return _finish(q, wait)
 
 

@@ -166,3 +166,22 @@ def test_compacted_partials_give_the_same_table(spark, cut, sf001):
     jobs.hot_items_stream(spark, cut, out, max_files=1, compact_every=1)
     assert os.path.isdir(os.path.join(out, "compacted"))
     assert_same_rows(rows_of_spark(jobs.hot_items_table(spark, out)), rows_of_spark(behavior.hot_items_batch(spark, cut)))
+
+
+COMPACTED = [c for c in CASES + MORE if c[0] in {
+    "hot_pages", "ad_blacklist", "ad_daily_counts", "latest_orders", "sales_dashboard", "order_changelog",
+    "sensor_window_stats", "sensor_rising_timer", "order_auto_review"}]
+
+
+@pytest.mark.parametrize("name,run,table,batch", COMPACTED, ids=[c[0] for c in COMPACTED])
+def test_streams_with_compaction_after_every_batch(spark, cut, monkeypatch, name, run, table, batch):
+    real = jobs.incremental_job
+
+    def every_batch(*args, **kwargs):
+        kwargs["compact_every"] = 1
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, "incremental_job", every_batch)
+    out = work_path(spark, f"compacted_{name}")
+    run(spark, cut, out, max_files=1)
+    assert_same_rows(rows_of_spark(table(spark, out)), rows_of_spark(batch(spark, cut)))
