@@ -91,6 +91,26 @@ FROM b LEFT JOIN p ON b.id = p.id
 """
 
 
+def compact_changes(changes: DataFrame) -> DataFrame:
+    """An equivalent, smaller change log: per id, its last 'index' or 'delete' change and one
+    'update' merging every later update (each field's latest supplied value, at the latest
+    update's change_seq).  Applying it gives the same documents as the full log."""
+    ch = normalized_changes(changes).where(F.col("op").isin("index", "update", "delete"))
+    cols = changes.columns
+    resets = ch.where(F.col("op") != "update").groupBy("id").agg(
+        F.max(F.struct("change_seq", *[c for c in cols if c not in ("change_seq", "id")])).alias("r")
+    )
+    last_resets = resets.select("id", *[F.col(f"r.{c}").alias(c) for c in cols if c != "id"])
+    upd = ch.where(F.col("op") == "update").join(
+        last_resets.select("id", F.col("change_seq").alias("_reset_seq")), "id", "left"
+    ).where(F.col("_reset_seq").isNull() | (F.col("change_seq") > F.col("_reset_seq")))
+    merged = upd.groupBy("id").agg(
+        F.max("change_seq").alias("change_seq"), F.max("changed_at").alias("changed_at"),
+        *[F.max(F.when(F.col(f).isNotNull(), F.struct("change_seq", f))).getField(f).alias(f) for f in DOC_FIELDS],
+    ).withColumn("op", F.lit("update"))
+    return last_resets.select(*cols).unionByName(merged.select(*cols))
+
+
 def product_upsert_frame(products: DataFrame, changes: DataFrame) -> DataFrame:
     """Products replaced or added by their latest 'index' change (images become NULL)."""
     idx = normalized_changes(changes).where(F.col("op") == "index").groupBy("id").agg(

@@ -353,7 +353,8 @@ def product_index_stream(spark: SparkSession, base: str, out_dir: str, max_files
                         F.lit(True).alias("_deleted"))
         )
 
-    q = incremental_job(stream, out_dir, lambda b: b, finalize, lambda p: p.select("id"), ["id"], processing_time)
+    q = incremental_job(stream, out_dir, lambda b: b, finalize, lambda p: p.select("id"), ["id"], processing_time,
+                        compact=catalog.compact_changes)
     return _finish(q, wait)
 
 

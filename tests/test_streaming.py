@@ -185,3 +185,21 @@ def test_streams_with_compaction_after_every_batch(spark, cut, monkeypatch, name
     out = work_path(spark, f"compacted_{name}")
     run(spark, cut, out, max_files=1)
     assert_same_rows(rows_of_spark(table(spark, out)), rows_of_spark(batch(spark, cut)))
+
+
+def test_product_index_with_compaction_after_every_batch(spark, cut, monkeypatch):
+    real = jobs.incremental_job
+    monkeypatch.setattr(jobs, "incremental_job", lambda *a, **k: real(*a, **{**k, "compact_every": 1}))
+    out = work_path(spark, "compacted_product_index")
+    jobs.product_index_stream(spark, cut, out, max_files=1)
+    assert_same_rows(rows_of_spark(jobs.product_index_table(spark, cut, out)),
+                     rows_of_spark(catalog.product_index_sync_batch(spark, cut)))
+
+
+def test_compacted_change_log_applies_the_same(spark, sf001):
+    products = read_table(spark, sf001, "products")
+    changes = read_table(spark, sf001, "product_changes")
+    full = catalog.product_index_sync_frame(products, changes)
+    short = catalog.product_index_sync_frame(products, catalog.compact_changes(changes))
+    assert rows_of_spark(short) == rows_of_spark(full)
+    assert catalog.compact_changes(changes).count() < changes.count()
