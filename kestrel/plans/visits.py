@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from kestrel.operators.frames import lead_across_buckets
 from kestrel.operators.ranking import top_k, top_k_per_group
+from kestrel.session import checkpoint_root
 from kestrel.sources.tables import SCHEMAS, read_table
 
 MISSING_TEXT = "null"
@@ -185,12 +186,15 @@ SELECT category_id, clicks, orders, pays, score, rk::INTEGER AS rank FROM (
 def hot_category_sessions_frame(actions: DataFrame, k: int = 10, per_category: int = 10) -> DataFrame:
     """For each top category, its ``per_category`` sessions with most clicks on it.
 
-    The parsed actions are cached once and feed both the category ranking and the session
-    counts; the top-category list has at most ``k`` rows, so joining it by broadcast is safe.
+    The parsed actions are materialised once (checkpointed to the shared checkpoint folder,
+    so they survive a lost executor and hold no memory afterwards) and feed both the category
+    ranking and the session counts; the top-category list has at most ``k`` rows, so joining
+    it by broadcast is safe.
     """
+    checkpoint_root(actions.sparkSession)
     clean = visit_actions_clean_frame(actions).select(
         "session_id", "click_category_id", "order_category_ids", "pay_category_ids"
-    ).persist()
+    ).checkpoint()
     top = top_categories(category_counts(clean), k).select("category_id")
     clicks = clean.where(F.col("click_category_id").isNotNull()).select(
         F.col("click_category_id").alias("category_id"), "session_id"
