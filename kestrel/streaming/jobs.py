@@ -544,20 +544,37 @@ def sensor_lateness_stream(spark: SparkSession, base: str, out_dir: str, max_fil
     update 5 s window maxima, re-emitted for every accepted late reading.
 
     Lateness follows the arrival-time high-water mark: the largest event time among rows
-    that arrived strictly earlier, from earlier batches and earlier in the same batch.  Each
-    batch is classified once and written once, split into late and accepted rows.
+    that arrived strictly earlier, from earlier batches and earlier in the same batch.  Rows
+    that arrived before the batch's first arrival minute count only through their maximum
+    (kept per minute), so each batch reads in detail only the arrivals from that minute on.
+    Each batch is classified once and written once, split into late and accepted rows.
     """
     stream = stream_table(spark, base, "sensor_readings", max_files)
     seen = BatchStore(spark, os.path.join(out_dir, "arrivals"))
+    minutes = BatchStore(spark, os.path.join(out_dir, "arrival_minutes"))
     classified = BatchStore(spark, os.path.join(out_dir, "classified"))
     windows = BatchStore(spark, os.path.join(out_dir, "windows"))
+    minute = 60_000
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            seen.write(batch.groupBy("ingest_ms").agg(F.max("event_ms").alias("event_ms")), batch_id)
-            history = seen.read("ingest_ms long, event_ms long", upto=batch_id).drop("batch_id")
-            stamped = sensors.with_prior_max_event(history, 60_000).select("ingest_ms", "prior_max").distinct()
+            arrivals = batch.groupBy("ingest_ms").agg(F.max("event_ms").alias("event_ms"))
+            seen.write(arrivals, batch_id)
+            minutes.write(arrivals.groupBy(floor_to("ingest_ms", minute).alias("m")).agg(
+                F.max("event_ms").alias("event_ms")), batch_id)
+            first = batch.agg(F.min("ingest_ms")).first()[0]
+            if first is None:
+                return
+            start = (first // minute) * minute
+            # arrivals before this batch's first minute matter only through their maximum
+            before = minutes.read("m long, event_ms long", upto=batch_id).where(F.col("m") < start).agg(
+                F.max("event_ms")).first()[0]
+            recent = seen.read("ingest_ms long, event_ms long", upto=batch_id).where(
+                F.col("ingest_ms") >= start).drop("batch_id")
+            stamped = sensors.with_prior_max_event(recent, minute).select("ingest_ms", "prior_max").distinct()
+            if before is not None:
+                stamped = stamped.withColumn("prior_max", F.greatest("prior_max", F.lit(before)))
             rows = batch.join(stamped, "ingest_ms", "left").withColumn("late", sensors.late_flag())
             written = classified.write(rows.withColumn("_w", floor_to("event_ms", 5000)).drop("prior_max"), batch_id)
         finally:
