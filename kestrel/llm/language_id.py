@@ -80,7 +80,7 @@ def _predicted(batches: Iterator[pa.RecordBatch], model, at: int, names: list[st
             letters = [bool(t) and any(map(str.isalpha, t)) for t in texts]
             yield pa.RecordBatch.from_arrays([
                 *batch.columns, pa.array([languages[b] if ok else "und" for b, ok in zip(best, letters, strict=True)], pa.string()),
-                pa.array(np.where(letters, p.max(axis=1), 0.0))], names=names)
+                pa.array(np.where(letters, p.max(axis=1), 0.0).astype(np.float64))], names=names)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
