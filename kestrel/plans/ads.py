@@ -35,8 +35,10 @@ def ad_clicks_classified(clicks: DataFrame) -> DataFrame:
     The city is parsed once as a variant, so the JSON type of each field can be checked:
     a quoted number or a decimal is not an integer id, and a number is not a name.
     """
-    c = clicks.withColumn("_v", F.try_parse_json("city"))
-    v = F.col("_v")
+    # inside brackets, text behind the object no longer parses or becomes a second element
+    c = clicks.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), "city", F.lit("]"))))
+    alone = F.try_variant_get("_v", "$[1]", "variant").isNull()
+    v = F.when(alone, F.try_variant_get("_v", "$[0]", "variant"))
     well_formed = (
         F.schema_of_variant(v).startswith("OBJECT")
         & (_json_type(v, "$.cityId") == "BIGINT")

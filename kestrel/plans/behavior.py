@@ -276,8 +276,13 @@ WHERE lower(trim(b.behavior)) = 'buy'
 
 
 def behavior_sample_frame(behavior: DataFrame, fraction: float = 0.5, seed: int = 42) -> DataFrame:
-    """Bernoulli sample without replacement; the same seed and input give the same rows."""
-    return behavior.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample without replacement of a table read from Parquet files.
+
+    A hash of the row's file, its place there and the seed decides, so the same seed and files
+    give the same rows on any cluster, however Spark packs the files into tasks.
+    """
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return behavior.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))
 
 
 def behavior_sample(spark: SparkSession, base: str) -> DataFrame:
@@ -287,8 +292,9 @@ def behavior_sample(spark: SparkSession, base: str) -> DataFrame:
 # --- carts and buys joined within one micro-batch ---------------------------------------------------
 
 
-def behavior_same_batch_join(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    """Carts and buys of the same user and item that arrive in the same micro-batch.
+def behavior_same_batch_join(spark: SparkSession, base: str, max_files: int = 1) -> DataFrame:
+    """Carts and buys of the same user and item that arrive in the same micro-batch of
+    ``max_files`` files; without a limit a backlog would meet itself as one batch.
 
     The behaviour log is read as two streams (cart events, buy events), joined per
     micro-batch on (user_id, item_id); the result lists each pair with its batch id.

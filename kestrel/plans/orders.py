@@ -561,10 +561,10 @@ FROM r WHERE rk <= 3
 
 def current_category_totals_frame(orders: DataFrame) -> DataFrame:
     """Each category's current order total: the changelog folded back to one row per key
-    (the last '+I' or '+U')."""
+    (what was added less what was taken back)."""
     log = order_changelog_frame(orders)
-    adds = log.where(F.col("op").isin("+I", "+U"))
-    return adds.groupBy("category").agg(F.max("total").alias("total"))
+    signed = F.when(F.col("op") == "-U", -F.col("total")).otherwise(F.col("total"))
+    return log.groupBy("category").agg(F.sum(signed).cast(log.schema["total"].dataType).alias("total"))
 
 
 def current_category_totals(spark: SparkSession, base: str) -> DataFrame:

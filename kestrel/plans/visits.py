@@ -143,8 +143,9 @@ def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def hot_categories_frame(actions: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` categories by clicks, then orders, then payments."""
-    return top_categories(category_counts(visit_actions_clean_frame(actions)), k)
+    """Top ``k`` categories by clicks, then orders, then payments.  Every row counts, also one
+    whose time or another field does not parse."""
+    return top_categories(category_counts(classify_visit_actions(actions)), k)
 
 
 def hot_categories(spark: SparkSession, base: str) -> DataFrame:
@@ -165,7 +166,7 @@ HOT_CATEGORIES_SQL = _COUNTS_SQL + "SELECT category_id, clicks, orders, pays, rk
 
 def hot_categories_weighted_frame(actions: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` categories by 0.2 clicks + 0.3 orders + 0.5 payments, exact in decimal."""
-    counts = category_counts(visit_actions_clean_frame(actions))
+    counts = category_counts(classify_visit_actions(actions))
     tenths = (F.col("clicks") * 2 + F.col("orders") * 3 + F.col("pays") * 5).cast("decimal(21,0)")
     scored = counts.withColumn("score", (tenths / F.lit(10)).cast("decimal(22,1)"))
     ranked = top_k(scored, [F.col("score").desc(), F.col("category_id").asc()], k)
@@ -192,7 +193,7 @@ def hot_category_sessions_frame(actions: DataFrame, k: int = 10, per_category: i
     it by broadcast is safe.
     """
     checkpoint_root(actions.sparkSession)
-    clean = visit_actions_clean_frame(actions).select(
+    clean = classify_visit_actions(actions).select(
         "session_id", "click_category_id", "order_category_ids", "pay_category_ids"
     ).checkpoint()
     top = top_categories(category_counts(clean), k).select("category_id")

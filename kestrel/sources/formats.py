@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # CSV that keeps text exactly: no trimming, quotes doubled, values with line breaks quoted,
-# NULL as an empty unquoted field and the empty string as "".
+# the empty string as "" and NULL as a mark that no text holds.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -20,6 +20,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "nullValue": "\x01NULL\x01",
     "encoding": "UTF-8",
 }
 

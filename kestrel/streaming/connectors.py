@@ -24,7 +24,8 @@ def poll_table_stream(
 
     A rate source serves only as the clock: each micro-batch (one per ``every``) re-reads the
     table and writes its full content as that poll's snapshot, stamped with the poll id and
-    time.  With ``polls`` the stream stops after that many polls.
+    time.  With ``polls`` the stream stops after that many polls, and
+    raises TimeoutError if they take longer than ``timeout_s``.
     """
     clock = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
     snaps = BatchStore(spark, os.path.join(out_dir, "polls"))
@@ -34,13 +35,13 @@ def poll_table_stream(
 
     q = run_stream(clock, process, os.path.join(out_dir, "checkpoint"), processing_time=every)
     if polls is not None:
-        deadline = time.time() + timeout_s
-        while q.isActive and time.time() < deadline:
-            done = [p for p in q.recentProgress if p.get("batchId") is not None]
-            if len({p["batchId"] for p in done}) >= polls:
-                break
+        deadline, finished = time.time() + timeout_s, 0
+        while q.isActive and finished < polls and time.time() < deadline:
+            finished = len({p["batchId"] for p in q.recentProgress if p.get("batchId") is not None})
             time.sleep(0.5)
         q.stop()
+        if finished < polls:
+            raise TimeoutError(f"{finished} of {polls} polls ended within {timeout_s} s")
     return q
 
 

@@ -509,8 +509,10 @@ def sensor_rising_timer_stream(spark: SparkSession, base: str, out_dir: str, max
     """
     stream = stream_table(spark, base, "sensor_readings", max_files)
 
-    def partial(batch):
-        return sensors.readings_of(batch)
+    def partial(batch):  # a row without a sensor keeps the latest event time, also of rows without a temperature
+        latest = batch.agg(F.max("event_ms").alias("event_ms")).select(
+            F.lit(None).cast("string").alias("sensor_id"), "event_ms", F.lit(None).cast("double").alias("temp"))
+        return sensors.readings_of(batch).select("sensor_id", "event_ms", "temp").unionByName(latest)
 
     def finalize(parts, touched):
         r = parts.join(touched, "sensor_id", "left_semi").groupBy("sensor_id", "event_ms").agg(F.max("temp").alias("temp"))
@@ -520,7 +522,8 @@ def sensor_rising_timer_stream(spark: SparkSession, base: str, out_dir: str, max
         )
         return fired
 
-    q = incremental_job(stream, out_dir, partial, finalize, lambda p: p.select("sensor_id"), ["sensor_id"],
+    q = incremental_job(stream, out_dir, partial, finalize,
+                        lambda p: p.where(F.col("sensor_id").isNotNull()).select("sensor_id"), ["sensor_id"],
                         processing_time,
                         compact=lambda p: p.groupBy("sensor_id", "event_ms").agg(F.max("temp").alias("temp")))
     return _finish(q, wait)
