@@ -200,10 +200,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             _between("ranks", a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)
         ])).alias("fragment", "items")), "segments")
 
-        # compare every class with the first class that shares its smallest shingle under each of a few hash orders
+        # compare every class with the most typical one (fewest shingles of its own) among those that share
+        # its smallest shingle, under each of a few hash orders
         sketch = F.array(*[_least_hash("ranks", k) for k in range(SKETCHES)])
-        sketches = stored(ranked.select("class", F.posexplode(sketch).alias("k", "least")), "sketches")
-        heads = sketches.groupBy("k", "least").agg(F.min("class").alias("a"))
+        sketches = stored(ranked.select(
+            "class", (F.size("ranks") / F.col("n")).alias("typical"), F.posexplode(sketch).alias("k", "least")), "sketches")
+        heads = sketches.groupBy("k", "least").agg(F.max_by("class", F.struct("typical", "class")).alias("a"))
         pairs = sketches.join(stored(heads, "heads"), ["k", "least"]).select("a", F.col("class").alias("b")).where("a <> b").distinct()
         edges = stored(_overlapping(pairs, segments, share), "sketch-links")
         labels = stored(smallest_reachable(edges), "sketch-components")
@@ -211,15 +213,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         # classes of different components that share a prefix shingle
         prefix = F.slice("ranks", 1, (F.size("ranks") - _needed(F.col("n"), share) + 1).cast("int"))
         posts = stored(
-            ranked.select("class", "n", F.explode(prefix).alias("rank"))
+            ranked.select("class", "n", F.size("ranks").alias("size"), F.explode(prefix).alias("rank"))
             .join(labels.withColumnRenamed("node", "class"), "class", "left")
-            .select("class", "n", "rank", F.coalesce("label", "class").alias("label")), "prefixes")
+            .select("class", "n", "size", "rank", F.coalesce("label", "class").alias("label")), "prefixes")
         common = posts.groupBy("rank", "label").agg(F.count("*").alias("c")).groupBy("rank").agg(
             F.max_by("label", F.struct("c", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1").select("rank", "main")
         posts = posts.join(stored(common, "mixed-shingles"), "rank")
-        outside = posts.where("label <> main").select("rank", F.col("class").alias("a"), F.col("n").alias("na"), F.col("label").alias("la"))
-        inside = posts.select("rank", F.col("class").alias("b"), F.col("n").alias("nb"), F.col("label").alias("lb"))
-        meet = (F.col("la") != F.col("lb")) & (100 * F.least("na", "nb") >= share * F.greatest("na", "nb"))
+        outside = posts.where("label <> main").select("rank", F.col("class").alias("a"), F.col("n").alias("na"), F.col("size").alias("sa"), F.col("label").alias("la"))
+        inside = posts.select("rank", F.col("class").alias("b"), F.col("n").alias("nb"), F.col("size").alias("sb"), F.col("label").alias("lb"))
+        # the shingles that either shares with anyone bound what the two can have in common
+        meet = (F.col("la") != F.col("lb")) & ((100 + share) * F.least("sa", "sb") >= share * (F.col("na") + F.col("nb")))
         pairs = outside.join(inside, "rank").where(meet).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         edges = edges.union(stored(_overlapping(stored(pairs, "prefix-pairs"), segments, share), "prefix-links"))
 
