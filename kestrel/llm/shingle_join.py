@@ -11,7 +11,8 @@ many of them two texts share.  Partial counts are then summed, per text or per p
 3. The rest is ordered by frequency, rarest shingle first.  Two similar sets must then share
    one of their first shingles (the prefix), so only these lead to pairs.
 4. Pairs that would only repeat a known connection are not made.  First each class is compared
-   with a few representatives, then only classes of different components meet.
+   with a few representatives, then only classes of different components meet.  Those whose
+   partial counts against a third class rule out enough overlap are left out, too.
 5. For each pair the overlaps within the fragments are counted separately and summed.
 """
 
@@ -37,6 +38,8 @@ CHUNK_BYTES, CHUNK_ROWS = 8 << 20, 2048
 PAIR_FRAGMENTS = 4
 #: Representatives that every class is compared with before classes meet by prefix.
 SKETCHES = 6
+#: Fragments of a class's profile; more of them bound the overlap of two classes more closely.
+PROFILE_FRAGMENTS = 16
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +158,47 @@ def _overlapping(pairs: DataFrame, segments: DataFrame, share: int) -> DataFrame
     return summed.where(100 * F.col("common") >= share * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
 
 
+def _profile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        profiles = []
+        for own, typical in zip(batch.column("ranks"), batch.column("typical"), strict=True):
+            own, typical = own.values.to_numpy(), typical.values.to_numpy()
+            found = typical[np.minimum(np.searchsorted(typical, own), len(typical) - 1)] == own
+            profiles.append(np.bincount((own % PROFILE_FRAGMENTS) * 2 + found, minlength=2 * PROFILE_FRAGMENTS).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("class"), batch.column("main"), pa.array(profiles, pa.list_(pa.int32()))], names=["class", "main", "profile"])
+
+
+def _profiles(wanted: DataFrame, placed: DataFrame) -> DataFrame:
+    """For each ``class`` and component (``main``) how many of the class's shingles the
+    component's most typical class has, and has not, in each fragment."""
+    typical = placed.join(wanted.select(F.col("main").alias("label")).distinct(), "label").groupBy(F.col("label").alias("main")).agg(
+        F.max_by("class", F.struct(F.col("size") / F.col("n"), F.col("class"))).alias("class"))
+    typical = stored(typical.join(placed, "class").select("main", F.col("ranks").alias("typical")), "typical-classes")
+    both = wanted.join(placed.select("class", "ranks"), "class").join(typical, "main").select("class", "main", "ranks", "typical")
+    return stored(both.mapInArrow(_profile_rows, "class long, main long, profile array<int>"), "profiles")
+
+
+def _possible_pairs(posts: DataFrame, share: int) -> DataFrame:
+    """Pairs of classes (``a`` < ``b``) of different components that meet in a prefix shingle
+    and may be similar enough.
+
+    Two bounds on what a pair has in common keep the others out, and no similar pair with them.
+    A pair's first common shingle has all the others behind it in both sets.  And the two share
+    at most the smaller of their counts in every part of their profiles, added up; so members of
+    a large group are not compared with all the texts that only resemble it.
+    """
+    sides = [posts.select("rank", "main", *[F.col(c).alias(c + s) for c in ("class", "n", "size", "at", "label", "profile")]) for s in "ab"]
+    needed = share * (F.col("na") + F.col("nb"))
+    behind = F.least(F.col("sizea") - F.col("ata"), F.col("sizeb") - F.col("atb"))
+    shared = F.aggregate(F.zip_with("profilea", "profileb", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    once = (F.col("labelb") == F.col("main")) | (F.col("classa") < F.col("classb"))
+    meet = (F.col("labela") != F.col("labelb")) & once & ((100 + share) * behind >= needed) & ((100 + share) * shared >= needed)
+    outside = sides[0].where(F.col("labela") != F.col("main")).drop("main")
+    return outside.join(sides[1], "rank").where(meet).select(
+        F.least("classa", "classb").alias("a"), F.greatest("classa", "classb").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           words: int = 5, share: int = 75) -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
@@ -211,19 +255,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         labels = stored(smallest_reachable(edges), "sketch-components")
 
         # classes of different components that share a prefix shingle
-        prefix = F.slice("ranks", 1, (F.size("ranks") - _needed(F.col("n"), share) + 1).cast("int"))
-        posts = stored(
-            ranked.select("class", "n", F.size("ranks").alias("size"), F.explode(prefix).alias("rank"))
-            .join(labels.withColumnRenamed("node", "class"), "class", "left")
-            .select("class", "n", "size", "rank", F.coalesce("label", "class").alias("label")), "prefixes")
+        placed = stored(
+            ranked.join(labels.withColumnRenamed("node", "class"), "class", "left")
+            .select("class", "n", "ranks", F.size("ranks").alias("size"), F.coalesce("label", "class").alias("label")), "placed")
+        prefix = F.slice("ranks", 1, (F.col("size") - _needed(F.col("n"), share) + 1).cast("int"))
+        posts = stored(placed.select("class", "n", "size", "label", F.posexplode(prefix).alias("at", "rank")), "prefixes")
         common = posts.groupBy("rank", "label").agg(F.count("*").alias("c")).groupBy("rank").agg(
             F.max_by("label", F.struct("c", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1").select("rank", "main")
-        posts = posts.join(stored(common, "mixed-shingles"), "rank")
-        outside = posts.where("label <> main").select("rank", F.col("class").alias("a"), F.col("n").alias("na"), F.col("size").alias("sa"), F.col("label").alias("la"))
-        inside = posts.select("rank", F.col("class").alias("b"), F.col("n").alias("nb"), F.col("size").alias("sb"), F.col("label").alias("lb"))
-        # the shingles that either shares with anyone bound what the two can have in common
-        meet = (F.col("la") != F.col("lb")) & ((100 + share) * F.least("sa", "sb") >= share * (F.col("na") + F.col("nb")))
-        pairs = outside.join(inside, "rank").where(meet).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        posts = stored(posts.join(stored(common, "mixed-shingles"), "rank"), "mixed-prefixes")
+        posts = posts.join(_profiles(posts.select("class", "main").distinct(), placed), ["class", "main"])
+        pairs = _possible_pairs(posts, share)
         edges = edges.union(stored(_overlapping(stored(pairs, "prefix-pairs"), segments, share), "prefix-links"))
 
     # classes take part with their smallest id; an empty set is no class
