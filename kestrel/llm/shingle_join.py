@@ -172,8 +172,9 @@ def _profile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _profiles(wanted: DataFrame, placed: DataFrame) -> DataFrame:
     """For each ``class`` and component (``main``) how many of the class's shingles the
     component's most typical class has, and has not, in each fragment."""
-    typical = placed.join(wanted.select(F.col("main").alias("label")).distinct(), "label").groupBy(F.col("label").alias("main")).agg(
+    typical = placed.groupBy(F.col("label").alias("main")).agg(
         F.max_by("class", F.struct(F.col("size") / F.col("n"), F.col("class"))).alias("class"))
+    typical = typical.join(wanted.select("main").distinct(), "main")
     typical = stored(typical.join(placed, "class").select("main", F.col("ranks").alias("typical")), "typical-classes")
     both = wanted.join(placed.select("class", "ranks"), "class").join(typical, "main").select("class", "main", "ranks", "typical")
     return stored(both.mapInArrow(_profile_rows, "class long, main long, profile array<int>"), "profiles")
