@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import norm_code
+from kestrel.functions.text import norm_code, upper_code
 from kestrel.functions.timefmt import floor_to, from_millis
 from kestrel.operators.prefix import running_sum
 from kestrel.operators.ranking import top_k, top_k_per_group
@@ -199,7 +199,7 @@ def _set_aggs():
 
 def order_grouping_sets_frame(orders: DataFrame) -> DataFrame:
     """Orders and money per (category, status), per category and overall; gid 0, 1, 3."""
-    o = distinct_orders(orders).withColumn("status", F.upper(F.trim("status")))
+    o = distinct_orders(orders).withColumn("status", upper_code("status"))
     g = o.groupingSets([["category", "status"], ["category"], []], "category", "status").agg(
         F.grouping_id().alias("gid"), *_set_aggs()
     )
@@ -223,7 +223,7 @@ def order_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 def order_cube_frame(orders: DataFrame) -> DataFrame:
     """Orders and money for every subset of (category, status); gid 0 to 3."""
-    o = distinct_orders(orders).withColumn("status", F.upper(F.trim("status")))
+    o = distinct_orders(orders).withColumn("status", upper_code("status"))
     g = o.cube("category", "status").agg(F.grouping_id().alias("gid"), *_set_aggs())
     return g.select("category", "status", F.col("gid").cast("int"), "orders", "money")
 

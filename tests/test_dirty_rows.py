@@ -32,3 +32,10 @@ def test_csv_tells_null_from_empty_text(spark, tmp_path):
     df = spark.createDataFrame([(1, ""), (2, None), (3, " a,\"b\"\n"), (4, "null")], "id long, t string")
     write_copy(df, "csv", str(tmp_path / "copy"))
     assert sorted(map(tuple, read_copy(spark, "csv", str(tmp_path / "copy"), df.schema).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_padding_of_a_status_is_no_status_of_its_own(spark):
+    rows = [(f"o{i}", "u", "books", 1.0, 1_709_290_000_000, s) for i, s in enumerate(("SUCCESS", "\tsuccess\n", " Success "))]
+    shop_orders = spark.createDataFrame(rows, SCHEMAS["shop_orders"])
+    for frame in (orders.order_grouping_sets_frame, orders.order_cube_frame):
+        assert [r.orders for r in frame(shop_orders).where("gid = 0").collect()] == [3]
