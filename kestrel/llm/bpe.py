@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import chain
 
@@ -30,6 +30,8 @@ from kestrel.llm.columns import read_corpus
 REMEMBERED_WORDS = 300_000
 #: Longer words are encoded anew each time.
 REMEMBERED_CHARS = 64
+#: Pairs of tokens whose compatibility a task remembers; the least used ones make room.
+REMEMBERED_PAIRS = 1 << 18
 _END = "\x00"  # closes a word; byte characters never use it
 
 
@@ -44,6 +46,21 @@ def _byte_characters() -> list[str]:
     return seen
 
 
+class _WordMemory(dict):
+    """The ids of words met so far; a word that is not there is encoded when asked for."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.encode(word)
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Encodes and decodes with a vocabulary of merges whose words end in a marked token.
 
@@ -73,7 +90,8 @@ class WordTokenizer:
             self.endings.add_word(token, i)
         self.endings.make_automaton()
         self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _WordMemory(self.encode_word)
+        self.apart = lru_cache(REMEMBERED_PAIRS)(self.compatible)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The pieces at one edge of a token while it is being merged, smallest first, each
@@ -104,31 +122,23 @@ class WordTokenizer:
                 j += 1
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        found = self.known.get(word)
-        if found is not None:
-            return found
         symbols = "".join(self.bytes[b] for b in word.encode("utf-8")) + _END
         last = [-1] * (len(symbols) + 1)  # the last token of each prefix
         for end, token in self.endings.iter(symbols):
             if last[end + 1] < 0:
                 begin = end + 1 - self.length[token]
-                if not begin or last[begin] >= 0 and self.compatible(last[begin], token):
+                if not begin or last[begin] >= 0 and self.apart(last[begin], token):
                     last[end + 1] = token
         ids, at = [], len(symbols)
         while at:
             ids.append(last[at])
             at -= self.length[last[at]]
-        out = tuple(reversed(ids))
-        if len(word) <= REMEMBERED_CHARS:
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known.clear()
-            self.known[word] = out
-        return out
+        return tuple(reversed(ids))
 
     def _encode_plain(self, text: str) -> Iterator[int]:
         if not text.isascii():  # each capital alone, so sigma has one lower-case form
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return chain.from_iterable(map(self.encode_word, self.words.findall(text.lower())))
+        return chain.from_iterable(map(self.known.__getitem__, self.words.findall(text.lower())))
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; none for null."""
