@@ -65,9 +65,7 @@ def read_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def behavior_cells_put(spark: SparkSession, base: str) -> DataFrame:
     """Load the behaviour log into the cell table and read the table back."""
-    root = work_path(spark, "behavior_cells")
-    write_cells(behavior_cells_put_frame(read_table(spark, base, "user_behavior")), root)
-    return read_cells(spark, root)
+    return read_cells(spark, _behavior_table(spark, base))
 
 
 _PUTS_SQL = """
@@ -126,3 +124,78 @@ BEHAVIOR_CELLS_GET_SQL = _PUTS_SQL + """
 SELECT row_key, qualifier, max(version) AS version, arg_max(value, version) AS value FROM p
 WHERE row_key IN ('9000000007', '1', '2', '3') AND family = 'behavior' AND qualifier IN ('buy', 'cart') GROUP BY ALL
 """
+
+
+# --- copying, deleting and key scans over stored tables -------------------------------------
+
+
+def copy_columns(spark: SparkSession, source: str, target: str, qualifiers=GET_QUALIFIERS) -> None:
+    """Copy the chosen columns of the cell table under ``source``, all versions, to ``target``."""
+    write_cells(read_cells(spark, source).where(F.col("qualifier").isin(*qualifiers)), target)
+
+
+def delete_cells(spark: SparkSession, root: str, row_keys=(), columns=()) -> None:
+    """Delete whole rows, and single columns given as (row key, family, qualifier), with all their
+    versions.  The remaining cells become the table's newest version; what is absent stays so."""
+    gone = F.col("row_key").isin(*row_keys)
+    for cell in columns:
+        gone |= F.struct(*CELL_KEY) == F.struct(*map(F.lit, cell))
+    write_cells(read_cells(spark, root).where(~gone), root)
+
+
+def _behavior_table(spark: SparkSession, base: str) -> str:
+    root = work_path(spark, "behavior_cells")
+    write_cells(behavior_cells_put_frame(read_table(spark, base, "user_behavior")), root)
+    return root
+
+
+def behavior_cells_copy(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases and carts of the behaviour cells as a table of their own."""
+    target = work_path(spark, "behavior_cells_copy")
+    copy_columns(spark, _behavior_table(spark, base), target)
+    return read_cells(spark, target)
+
+
+BEHAVIOR_CELLS_COPY_SQL = BEHAVIOR_CELLS_PUT_SQL.replace("FROM p\n", "FROM p WHERE qualifier IN ('buy', 'cart')\n")
+
+# Rows and columns that the deletion job removes.
+DELETED_ROWS = ("9000000007", "1")
+DELETED_COLUMNS = (("8", FAMILY, "cart"), ("15", FAMILY, "cart"))
+
+
+def behavior_cells_delete(spark: SparkSession, base: str) -> DataFrame:
+    """The behaviour cells after deleting the listed rows and columns from the stored table."""
+    root = _behavior_table(spark, base)
+    delete_cells(spark, root, DELETED_ROWS, DELETED_COLUMNS)
+    return read_cells(spark, root)
+
+
+BEHAVIOR_CELLS_DELETE_SQL = BEHAVIOR_CELLS_PUT_SQL.replace(
+    "FROM p\n", "FROM p WHERE row_key NOT IN ('9000000007', '1') AND NOT (row_key IN ('8', '15') AND qualifier = 'cart')\n")
+
+
+def post_cells(posts: DataFrame) -> DataFrame:
+    """One cell per author and time, keyed ``<author>_<ts_ms>``; of different posts under one key
+    the smallest text stays."""
+    key = F.concat_ws("_", "author", F.col("ts_ms").cast("string"))
+    return posts.groupBy(key.alias("row_key"), F.lit("post").alias("family"), F.lit("content").alias("qualifier"),
+                         F.col("ts_ms").alias("version")).agg(F.min("content").alias("value"))
+
+
+def scan_key_prefix(cells: DataFrame, prefix: str) -> DataFrame:
+    """Cells whose row key starts with ``prefix``; the filter reaches the sorted files."""
+    return cells.where(F.col("row_key").startswith(prefix))
+
+
+def post_cells_key_scan(spark: SparkSession, base: str, prefix: str = "1000042_") -> DataFrame:
+    """Store the posts as cells and read those of one author by their key."""
+    root = work_path(spark, "post_cells")
+    write_cells(post_cells(read_table(spark, base, "posts")), root)
+    return scan_key_prefix(read_cells(spark, root), prefix).select(
+        "row_key", F.timestamp_millis("version").alias("post_ts"), F.col("value").alias("content"))
+
+
+POST_CELLS_KEY_SCAN_SQL = """
+SELECT author || '_' || ts_ms AS row_key, epoch_ms(ts_ms) AS post_ts, min(content) AS content
+FROM posts WHERE starts_with(author || '_' || ts_ms, '1000042_') GROUP BY ALL
+"""

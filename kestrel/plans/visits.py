@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.text import norm_code
 from kestrel.operators.frames import lead_across_buckets
 from kestrel.operators.ranking import top_k, top_k_per_group
 from kestrel.session import checkpoint_root
@@ -271,3 +272,24 @@ FROM p
 def visit_actions_quarantine_rows(spark: SparkSession, base: str) -> DataFrame:
     """Raw action rows whose time or an id list does not parse, with the reason."""
     return visit_actions_quarantine(_actions(spark, base))
+
+
+def hot_search_keywords_frame(actions: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most searched keywords of each day; case and padding don't matter, and the text
+    'null' as written marks a row without a search."""
+    searches = actions.where("search_keyword <> 'null'").select(
+        F.col("action_date").alias("day"), norm_code("search_keyword").alias("keyword"), "user_id").where("keyword <> ''")
+    per_user = searches.groupBy("day", "keyword", "user_id").agg(F.count("*").alias("n"))
+    counts = per_user.groupBy("day", "keyword").agg(F.sum("n").alias("searches"), F.count("user_id").alias("users"))
+    return top_k_per_group(counts, ["day"], [F.col("searches").desc(), F.col("keyword")], k)
+
+
+def hot_search_keywords(spark: SparkSession, base: str) -> DataFrame:
+    return hot_search_keywords_frame(_actions(spark, base))
+
+
+HOT_SEARCH_KEYWORDS_SQL = """
+SELECT action_date AS day, lower(trim(search_keyword, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS keyword, count(*) AS searches, count(DISTINCT user_id) AS users,
+       (row_number() OVER (PARTITION BY day ORDER BY searches DESC, keyword))::INTEGER AS rank
+FROM visit_actions WHERE search_keyword <> 'null' AND keyword <> '' GROUP BY 1, 2 QUALIFY rank <= 3
+"""

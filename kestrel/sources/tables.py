@@ -53,6 +53,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("category", _S), ("brand", _S), ("price", _D), ("stock", _I),
     ),
     "posts": _schema(("author", _S), ("ts_ms", _L), ("content", _S), ("tags", _S)),
+    "user_profiles": _schema(("user_id", _L), ("valid_from", _L), ("name", _S), ("age", _I), ("city", _S)),
     "follows": _schema(("follower", _S), ("followee", _S), ("ts_ms", _L), ("op", _S)),
 }
 

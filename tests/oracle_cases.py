@@ -1,6 +1,6 @@
 """Jobs whose result is stated in SQL beside them: (name, job, sql)."""
 
-from kestrel.plans import ads, behavior, catalog, cells, feed, visits
+from kestrel.plans import ads, behavior, catalog, cells, feed, shoppers, visits
 from kestrel.plans import logs, text, traffic
 from kestrel.plans import sensors as s
 from kestrel.plans import orders as o
@@ -111,3 +111,15 @@ CASES += [
     ("current_category_totals", o.current_category_totals, o.CURRENT_CATEGORY_TOTALS_SQL),
     ("hot_items_ten_seconds", behavior.hot_items_ten_seconds, behavior.HOT_ITEMS_TEN_SECONDS_SQL),
 ]
+
+CASES += [
+    ("brand_daily_funnel", shoppers.brand_daily_funnel, shoppers.BRAND_DAILY_FUNNEL_SQL),
+    ("buy_prices_at_purchase", shoppers.buy_prices_at_purchase, shoppers.BUY_PRICES_AT_PURCHASE_SQL),
+    ("cart_outcomes", shoppers.cart_outcomes, shoppers.CART_OUTCOMES_SQL),
+    ("city_daily_sales", shoppers.city_daily_sales, shoppers.CITY_DAILY_SALES_SQL),
+    ("visitor_retention", shoppers.visitor_retention, shoppers.VISITOR_RETENTION_SQL),
+    ("hot_search_keywords", visits.hot_search_keywords, visits.HOT_SEARCH_KEYWORDS_SQL),
+    ("behavior_cells_copy", cells.behavior_cells_copy, cells.BEHAVIOR_CELLS_COPY_SQL),
+    ("behavior_cells_delete", cells.behavior_cells_delete, cells.BEHAVIOR_CELLS_DELETE_SQL),
+    ("post_cells_key_scan", cells.post_cells_key_scan, cells.POST_CELLS_KEY_SCAN_SQL),
+]

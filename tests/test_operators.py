@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import udfs
 from kestrel.operators import prefix, ranking, relational
-from kestrel.operators.joins import interval_join
+from kestrel.operators.joins import interval_join, newest_before
 from kestrel.plans import sql as sqlviews
 from kestrel.session import work_path
 from kestrel.sources import sinks
@@ -151,3 +151,18 @@ def test_reject_outputs_complete_the_clean_ones(spark, sf001):
     parsed = traffic.parse_traffic(read_table(spark, sf001, "phone_traffic"))
     n_ok = parsed.where("reason IS NULL").count()
     assert n_ok + traffic.traffic_rejects(spark, sf001).count() == read_table(spark, sf001, "phone_traffic").count()
+
+
+def test_newest_before_carries_each_value_on(spark):
+    rng = random.Random(5)
+    history = [(rng.choice("ab"), rng.randrange(60), i, rng.choice([None, i]), rng.choice([None, -i])) for i in range(40)]
+    events = [(i, rng.choice("abc"), rng.randrange(-5, 70)) for i in range(60)]
+    got = newest_before(
+        spark.createDataFrame(events, "id int, k string, t int"),
+        spark.createDataFrame(history, "k string, t int, seq int, x int, y int"), ["k"], "t", ["x", "y"], 10, ["seq"])
+
+    def newest(k, t, at):
+        found = [(h[1], h[2], h[at]) for h in history if h[0] == k and h[1] <= t and h[at] is not None]
+        return max(found)[2] if found else None
+
+    assert sorted(map(tuple, got.collect())) == [(i, k, t, newest(k, t, 3), newest(k, t, 4)) for i, k, t in events]
