@@ -11,7 +11,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 _BASE, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _BYTE_VALUES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -73,7 +73,7 @@ def word_hashes(texts: pa.Array, classes: np.ndarray = BY_BLANKS) -> tuple[np.nd
         before[first] = False
         after[first[first > 0] - 1] = False
         begin, stop = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
-        n = 1 << max(12, int(len(chars)).bit_length())
+        n = 1 << max(12, (len(chars) - 1).bit_length())
         up, down = _powers(n)
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[chars] * up[: len(chars)], out=sums[1:])

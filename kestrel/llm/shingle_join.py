@@ -31,7 +31,7 @@ from kestrel.llm.components import smallest_reachable
 from kestrel.llm.hashing import mixed, shingle_sets
 
 #: Shingles in one fragment of the first pass (8 bytes each).
-FRAGMENT_SHINGLES = 4_000_000
+FRAGMENT_SHINGLES = 2_000_000
 #: Texts that one task hashes together.
 CHUNK_BYTES, CHUNK_ROWS = 8 << 20, 2048
 #: Fragments of the frequency order in which pairs are counted.
