@@ -94,7 +94,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, categories: Sequence[st
     ``labelled`` has ``text_col`` and one column of 0 or 1 for each category; rows with a null
     in any of these are not learnt from.  At most about ``max_training_rows`` of them are used,
     picked by a hash of their text, so reruns pick the same.  Without usable rows every
-    probability is 0.5.  A null or empty text gets what a text without known words gets.
+    probability is null: nothing is known about any text.  A null or empty text gets what a text without known words gets.
     """
     names = [f"p_{c}" for c in categories]
     docs = docs.drop(*names)
@@ -103,6 +103,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, categories: Sequence[st
     if share < 1:
         rows = rows.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) < int(share * (1 << 20)))
     sample = rows.toArrow().combine_chunks()
+    if not len(sample):
+        return docs.withColumns({n: F.lit(None).cast("double") for n in names})
     y = np.stack([sample.column(c).to_numpy() for c in categories], axis=1).astype(np.int64)
     chain = fit_chain(sample.column(text_col).combine_chunks(), y)
     places = [np.flatnonzero(w.any(axis=1)) for w in chain]
@@ -121,13 +123,17 @@ def labelled_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labelled: DataFrame, categories: Sequence[str] = ("poor", "toxic"),
                threshold: float = 0.5) -> DataFrame:
-    """The documents whose last category stays below ``threshold``, with their own columns."""
+    """The documents whose last category stays below ``threshold``, with their own columns.
+
+    If ``labelled`` has no usable rows there is nothing to judge by, and every document stays.
+    """
     scored = score_toxicity(docs, labelled, categories)
-    return scored.where(F.col(f"p_{categories[-1]}") < threshold).select(*docs.columns)
+    p = F.col(f"p_{categories[-1]}")
+    return scored.where(p.isNull() | (p < threshold)).select(*docs.columns)
 
 
 def toxicity_report(spark: SparkSession, base: str) -> DataFrame:
-    """The chain's probabilities and the verdict for every document."""
+    """The chain's probabilities and the verdict for every document, null without usable labels."""
     docs = read_corpus(spark, base, "documents", "doc_id", "text")
     scored = score_toxicity(docs, labelled_documents(spark, base), ("poor", "toxic"))
     return scored.select("doc_id", "p_poor", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
