@@ -2,8 +2,9 @@
 
 Long unbroken strings are candidates.  The forest judges each by its length, how usual its
 character transitions are in the corpus, how much of it dictionary words cover, whether it is
-part of a path, and the words before it.  Transitions and dictionary are counted over the whole
-corpus; the forest learns from labelled findings.
+part of a path, whether it has the form of a known kind of key, and the words before it.
+Transitions and dictionary are counted over the whole corpus; the forest learns from labelled
+findings.
 """
 
 from __future__ import annotations
@@ -24,16 +25,25 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.columns import read_corpus, stored
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-WORD = re.compile(r"[a-z]{3,12}")
+# A name and the value behind its "=" are two candidates; "=" at the end of a value is padding.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]|[\"'][A-Za-z0-9+/_-]))?")
+# Keys of cloud, repository, payment and chat services, and signed web tokens.
+KNOWN_KEY = re.compile(
+    r"(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{36}|github_pat_\w{22}|glpat-[\w-]{20}|AIza[\w-]{35}$|xox[abeoprs]-[\w-]{10}"
+    r"|(?:sk|rk)_(?:live|test)_\w{16}|sk-[\w-]{20}|npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{30}|eyJ[\w-]{13}")
+# A private key from its first line to its last, or as far as its lines go if the last is missing.
+KEY_BLOCK = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:(?:(?!-----BEGIN ).)*?-----END |(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{16,})*)", re.DOTALL)
+LETTERS = re.compile(r"[a-z]{3,}")
+ASSIGNED = re.compile(r"(?:[=:]|=>)[\"']?\s*(?:(?:bearer|basic)\s+)?[\"']?$", re.IGNORECASE)
 # Names that credentials are assigned to.
 CREDENTIAL_WORDS = ("token", "secret", "password", "passwd", "apikey", "api_key", "access_key", "private_key", "auth", "credential")
 #: Most frequent words of the corpus that serve as its dictionary.
 DICTIONARY_WORDS = 20_000
 #: Labelled findings that the forest is fitted on, at most.
 MAX_TRAINING_ROWS = 50_000
-FEATURES = ["length", "transitions", "dictionary", "digits", "in_path", "credential_word", "assigned", "quoted"]
-FINDING = "doc_id long, begin long, candidate string, before string, after string"
+FEATURES = ["length", "transitions", "dictionary", "digits", "in_path", "credential_word", "assigned", "quoted", "known_key"]
+FINDING = "doc_id long, begin long, candidate string, before string, after string, in_key_block boolean"
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,31 +67,54 @@ def _counted(rows) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(counts, pa.int64())], names=["item", "n"])
 
 
+def _found(text: str) -> Iterator[tuple[int, str, str, str, bool]]:
+    """Begin, text and surroundings of each candidate, and whether it is part of a private key."""
+    blocks = [m.span() for m in KEY_BLOCK.finditer(text)] if "PRIVATE KEY" in text else []
+    at = 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(blocks) and blocks[at][1] <= m.start():
+            at += 1
+        inside = at < len(blocks) and blocks[at][0] <= m.start()
+        yield m.start(), m[0], text[max(0, m.start() - 40) : m.start()], text[m.end() : m.end() + 1], inside
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(i, m.start(), m[0], text[max(0, m.start() - 40) : m.start()], text[m.end() : m.end() + 1])
-                for i, text in zip(*[c.to_pylist() for c in batch.columns], strict=True) if text for m in CANDIDATE.finditer(text)]
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
-        kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "begin", "candidate", "before", "after"])
+        rows = [(i, *found) for i, text in zip(*[c.to_pylist() for c in batch.columns], strict=True) if text for found in _found(text)]
+        columns = list(zip(*rows, strict=True)) or [[]] * 6
+        kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.bool_())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "begin", "candidate", "before", "after", "in_key_block"])
+
+
+def covered_letters(run: str, dictionary: set[str]) -> int:
+    """How many letters of a run dictionary words cover at most, side by side.  Words of three
+    letters count only as a whole run, as they turn up in random letters, too."""
+    if run in dictionary:
+        return len(run)
+    best = [0] * (len(run) + 1)
+    for end in range(1, len(run) + 1):
+        best[end] = max(best[end - 1], *(best[end - k] + k for k in range(4, min(12, end) + 1) if run[end - k : end] in dictionary), 0)
+    return best[-1]
 
 
-def features(candidate: str, before: str, after: str, usual: np.ndarray, dictionary: set[str]) -> list[float]:
+def features(candidate: str, before: str, after: str, in_key_block: bool, usual: np.ndarray, dictionary: set[str]) -> list[float]:
     """The values of ``FEATURES`` for one finding."""
     b = np.frombuffer(candidate.encode(), np.uint8)
-    words = [w for run in WORD.findall(candidate.lower()) for w in [run] if w in dictionary]
+    words = sum(covered_letters(run, dictionary) for run in LETTERS.findall(candidate.lower()))
     near = before.lower()
     return [
-        float(len(candidate)), float(usual[b[:-1].astype(int) * 128 + b[1:]].mean()), sum(map(len, words)) / len(candidate),
+        float(len(candidate)), float(usual[b[:-1].astype(int) * 128 + b[1:]].mean()), words / len(candidate),
         sum(c.isdigit() for c in candidate) / len(candidate), float("/" in candidate or before.endswith((".", ":", "?"))),
-        float(any(w in near for w in CREDENTIAL_WORDS)), float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after in ("'", '"') and after != ""),
+        float(any(w in near for w in CREDENTIAL_WORDS)), float(not candidate.startswith("//") and bool(ASSIGNED.search(before))),
+        float(after in ("'", '"') and after != ""), float(in_key_block or bool(KNOWN_KEY.match(candidate))),
     ]
 
 
 def _described(batches: Iterator[pa.RecordBatch], knowledge) -> Iterator[pa.RecordBatch]:
     usual, dictionary = knowledge.value
     for batch in batches:
-        values = [features(*x, usual, dictionary) for x in zip(*[batch.column(c).to_pylist() for c in ("candidate", "before", "after")], strict=True)]
+        values = [features(*x, usual, dictionary) for x in zip(*[batch.column(c).to_pylist() for c in ("candidate", "before", "after", "in_key_block")], strict=True)]
         columns = np.array(values, np.float64).reshape(-1, len(FEATURES)).T
         yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], names=[*batch.schema.names, *FEATURES])
 
@@ -103,9 +136,15 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def label_by_assignment(findings: DataFrame) -> DataFrame:
-    """Labels for findings nobody has reviewed: a quoted value that is assigned to a credential's
-    name counts as a secret, everything else as a false alarm."""
-    return findings.withColumn("label", ((F.col("credential_word") + F.col("assigned") + F.col("quoted")) == 3).cast("double"))
+    """Labels for findings nobody has reviewed.
+
+    Secrets are keys of a known form, parts of private keys, and what is assigned to a
+    credential's name: any quoted value, and bare ones unless words make up half of them, as in
+    code and prose.  Everything else counts as a false alarm.
+    """
+    named = (F.col("credential_word") == 1) & (F.col("assigned") == 1)
+    value = (F.col("quoted") == 1) | (F.col("dictionary") < 0.5)
+    return findings.withColumn("label", ((F.col("known_key") == 1) | (named & value)).cast("double"))
 
 
 def judge_candidates(findings: DataFrame, labelled: DataFrame, trees: int = 20, depth: int = 5) -> DataFrame:
@@ -124,8 +163,12 @@ def judge_candidates(findings: DataFrame, labelled: DataFrame, trees: int = 20,
 
 
 def secret_report(spark: SparkSession, base: str) -> DataFrame:
-    """Every candidate in the documents, by a digest of its text, with the forest's verdict."""
-    found = find_candidates(read_corpus(spark, base, "documents", "doc_id", "text"))
-    judged = judge_candidates(found, label_by_assignment(found))
+    """Every candidate in the documents, by a digest of its text, with the verdict.
+
+    What its form or its name shows to be a secret stays one; the forest may be unsure of forms
+    that are rare in the corpus.
+    """
+    found = label_by_assignment(find_candidates(read_corpus(spark, base, "documents", "doc_id", "text")))
+    judged = judge_candidates(found, found).withColumn("p_secret", F.greatest("p_secret", "label"))
     return judged.select("doc_id", "begin", F.char_length("candidate").cast("long").alias("length"),
                          F.sha2("candidate", 256).alias("candidate_sha256"), "p_secret", (F.col("p_secret") >= 0.5).alias("secret"))
