@@ -3,7 +3,9 @@
 A surrogate depends on a secret key and on the entity alone, so the same person, number or
 address gets the same surrogate throughout the corpus.  It keeps the entity's type and format:
 digits stay digits, letters stay letters of the same case, punctuation stays, a person's name
-keeps its gender and script.  Surrogates are checked over the whole corpus: two entities never
+keeps its gender and script.  First and family names are entities of their own, so short and
+long forms of a person's name agree; a name that a title introduces is replaced wherever it
+recurs in the same text.  Surrogates are checked over the whole corpus: two entities never
 share one, and none equals a real entity; who loses such a collision gets the next candidate.
 """
 
@@ -42,13 +44,48 @@ _DIGITS = r"(?<![\w.])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})|(?P<phone>\+\d{1,3}[ .-
 _EMAIL = r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
 _NAME = rf"(?<!\w)(?P<title>{'|'.join(TITLES)})\.?[ ](?P<name>[A-ZÀ-ÞА-Я]\w+(?:[ ][A-ZÀ-ÞА-Я]\w+)?)"
 PATTERNS = [re.compile(_EMAIL), re.compile(_DIGITS), re.compile(_NAME)]
+CAPITALISED = re.compile(r"(?<!\w)[A-ZÀ-ÞА-Я]\w+")
+
+
+def _people(text: str) -> list[tuple[int, int, str, str]]:
+    """The first and family names that titles introduce, at each of their places in the text.
+
+    Behind a title one name is a family name.  Elsewhere a name that was seen as both is a first
+    name only if a family name follows.
+    """
+    firsts, lasts, titled = {}, {}, {}
+    for m in PATTERNS[2].finditer(text):
+        first, _, last = m["name"].rpartition(" ")
+        script = "cyrillic" if "А" <= last[0] <= "Я" else "latin"
+        lasts[last.capitalize()] = script
+        titled[m.end() - len(last)] = script
+        if first:
+            kind = titled[m.start("name")] = f"{TITLES[m['title']]}-{script}"
+            firsts.setdefault(first.capitalize(), kind)
+            firsts.setdefault((first.capitalize(), last.capitalize()), kind)
+    if not lasts:
+        return []
+    words = [(*m.span(), m[0].capitalize()) for m in CAPITALISED.finditer(text)]
+    found = []
+    for (begin, end, word), (after, _, follower) in zip(words, [*words[1:], (-1, -1, "")], strict=True):
+        full = follower in lasts and text[end:after] == " "
+        kind = titled.get(begin) or full and firsts.get((word, follower), firsts.get(word)) or lasts.get(word) or firsts.get(word)
+        if kind:
+            found.append((begin, end, kind, word))
+    return found
+
+
+def count_mentions(entities: list[tuple[int, int, str, str]]) -> int:
+    """Entities in a text, a first name and the family name behind it counted as one."""
+    return len(entities) - sum(a[2] in FIRST_NAMES and b[2] in LAST_NAMES and b[0] == a[1] + 1 for a, b in zip(entities, entities[1:]))
 
 
 def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """Begin, end, kind and canonical value of each entity, in order and without overlaps.
     The canonical value is the same however a number is punctuated or an address capitalised."""
-    text, found = text or "", []
-    for pattern in PATTERNS:
+    text = text or ""
+    found = _people(text)
+    for pattern in PATTERNS[:2]:
         if pattern is PATTERNS[0] and "@" not in text:
             continue
         for m in pattern.finditer(text):
@@ -56,25 +93,25 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
             value = m[kind]
             if kind == "email":
                 canon = value.lower()
-            elif kind == "name":
-                script = "cyrillic" if "А" <= value[0] <= "Я" else "latin"
-                kind, canon = f"{TITLES[m['title']]}-{script}", value
             else:
                 canon = value if kind == "ip" else re.sub(r"\D", "", value)
-            found.append((*m.span(m.lastgroup), kind, canon))
-    found.sort()
-    return [x for i, x in enumerate(found) if not i or x[0] >= max(y[1] for y in found[:i][-3:])]
+            found.append((*m.span(kind), kind, canon))
+    found.sort(key=lambda x: (x[0], -x[1]))
+    apart, end = [], 0
+    for x in found:
+        if x[0] >= end:
+            apart.append(x)
+            end = x[1]
+    return apart
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The canonical surrogate number ``attempt`` of an entity."""
     stream = hashlib.shake_256(key + f"\0{kind}\0{value}\0{attempt}".encode()).digest(2 * len(value) + 8)
-    if kind in FIRST_NAMES:
-        firsts, lasts = FIRST_NAMES[kind], LAST_NAMES[kind[2:]]
-        last = lasts[stream[0] % len(lasts)]
-        if attempt > 2:  # longer names once the short ones run out
-            last += "-" + "-".join(lasts[b % len(lasts)] for b in stream[1 : 1 + attempt // 3])
-        return f"{firsts[stream[7] % len(firsts)]} {last}" if " " in value else last
+    names = FIRST_NAMES.get(kind) or LAST_NAMES.get(kind)
+    if names:
+        more = stream[1 : 1 + attempt // 3]  # longer names once the short ones run out
+        return "-".join(names[b % len(names)] for b in (stream[0], *more))
     if kind == "ip":
         return ".".join(str(1 + b % 254) for b in stream[:4])
     keep = value.rfind(".") if kind == "email" else len(value)
@@ -142,7 +179,7 @@ def _replaced(batches: Iterator[pa.RecordBatch], at: int, names: list[str]) -> I
                 parts += [text[end:a], _rendered(text[a:b], kind, new[kind, value])]
                 end = b
             texts.append("".join([*parts, text[end:]]) if spans else text)
-            counts.append(len(spans))
+            counts.append(count_mentions(spans))
         columns = list(batch.columns[:-1])
         columns[at] = pa.array(texts, pa.string())
         yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=names)
