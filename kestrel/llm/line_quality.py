@@ -22,6 +22,11 @@ BOILERPLATE = (
     "subscribe", "sign in", "sign up", "log in", "newsletter", "javascript", "permission is hereby granted",
     "lorem ipsum",
 )
+# The phrases as whole words.  Of template texts the rest of the sentence counts as well.
+PHRASES = r"(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE) + r")s?(?![\p{L}\p{N}])|©"
+TEMPLATES = r"(?<![\p{L}\p{N}])(?:permission is hereby granted|lorem ipsum)[^.]*"
+# A long line is boilerplate if phrases make up this percentage of it; a mention in prose stays below.
+PHRASE_PERCENT = 15
 # Signs that separate the entries of a navigation bar.
 BARS = (" | ", " » ", " › ", " • ", " · ")
 MENU_BAR = r"( [|»›•·] .*){2,}"
@@ -85,16 +90,22 @@ def base_statistics(text: Column) -> Column:
 def clean_lines(text: Column, min_words: int = 3) -> Column:
     """The text without its bad lines.
 
-    A line fails when it shows boilerplate or navigation, or has fewer than ``min_words`` words
-    and does not close a sentence.  Blank lines stay, as paragraph breaks.
+    A line fails when it is short and has a boilerplate phrase, when such phrases make up much
+    of it, when it shows navigation, or when it has fewer than ``min_words`` words and does not
+    close a sentence.  Blank lines stay, as paragraph breaks.
     """
     def shows(any_of, where):  # a plain search of the whole text spares most texts the patterns
         return reduce(Column.__or__, [where.contains(x) for x in any_of])
 
+    def boilerplate(line):
+        lower, size = F.lower(line), F.char_length(line)
+        rest = F.char_length(F.regexp_replace(lower, f"{TEMPLATES}|{PHRASES}", ""))
+        return F.when(size < SHORT_LINE, lower.rlike(PHRASES)).otherwise(100 * (size - rest) >= PHRASE_PERCENT * size)
+
     def good(line, phrases, bars):
         short = (F.char_length(line) < SHORT_LINE) & (
             line.rlike(MENU_ENTRY) | ~line.rlike(rf"(\S+\s+){{{min_words - 1}}}\S") & ~line.rlike(CLOSED))
-        bad = short | (phrases & shows(BOILERPLATE, F.lower(line))) | (bars & line.rlike(MENU_BAR))
+        bad = short | (phrases & shows(BOILERPLATE, F.lower(line)) & boilerplate(line)) | (bars & line.rlike(MENU_BAR))
         return ~line.rlike(r"\S") | ~bad
 
     whole = F.coalesce(text, F.lit(""))

@@ -113,6 +113,18 @@ def test_bad_lines_go_first_and_then_poor_documents(spark):
     assert not out[2].base_failed and not out[2].kept
 
 
+def test_prose_may_mention_what_boilerplate_says(spark):
+    topics = "design in|catalog in|analog in|the cookie jar of|copyright law and".split("|")
+    article = " ".join(f"Chapter{i} explains{i} {topics[i % 5]} town{i} to readers{i} who{i} like{i} long stories{i}." for i in range(20))
+    short = "They teach design in Rome."
+    banner = "We use cookies to improve your visit; by going on you accept our privacy policy and terms of use."
+    licence = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in it without restriction"
+    rows = [(1, article), (2, "\n".join([short, banner, article, licence, "©2020 Nobody", "Log in"]))]
+    out = {r.doc_id: r for r in line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[1].clean_text == article and out[1].kept
+    assert out[2].clean_text == f"{short}\n{article}"
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("a.example.org", "/", "block"), ("com", "/de/", "block"), ("com", "/de/", "block")]
 URLS = [
     None, "", "no scheme", "http://", "https://EXAMPLE.org/es/1?x#y", "http://www.example.org/en/12", "http://example.org", "http://example.org/en/2",
