@@ -33,6 +33,8 @@ MENU_BAR = r"( [|»›•·] .*){2,}"
 MENU_ENTRY = r"(?i)^\s*(home|menu|next|previous|back|search|share)\b.{0,20}$"
 # Lines below this many characters may be too short or a menu entry.
 SHORT_LINE = 80
+# Bits for a window's position in texts short enough to have it in one long with the hash.
+POSITION_BITS = 14
 # A sentence's end, with closing quotes or brackets behind it.
 CLOSED = r"[.!?:;…。！？][\"'”’»)\]]*\s*$"
 
@@ -44,30 +46,31 @@ def _words(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words lie inside three-word windows that occur twice or more in the text.
 
-    Each window becomes one long, its hash above its position, so that after a plain sort equal
-    windows are neighbours.  The position takes 20 bits, enough for a million words (more for
-    longer texts), and 43 bits of hash remain: in a text of 1,000 words a false match has odds
-    of one in ten million.
+    Windows are sorted by their hash, so that equal ones are neighbours.  In most texts each
+    becomes one long, the upper bits of its hash above its position; in a text of 1,000 words a
+    false match then has odds of one in a billion.  Longer texts keep the whole hash.
     """
-    bits = F.greatest(F.lit(20), F.ceil(F.log2(F.size(words) + 1)).cast("int"))
+    room = (1 << POSITION_BITS) - 1
 
     def covered(starts):
         gaps = F.zip_with(F.slice(starts, 2, F.size(starts)), F.slice(starts, 1, F.size(starts) - 1), lambda b, a: F.least(b - a, F.lit(3)))
         return F.when(F.size(starts) > 0, F.aggregate(gaps, F.lit(3).cast("long"), lambda x, y: x + y)).otherwise(F.lit(0).cast("long"))
 
-    def twins(longs, room):  # neighbours with the same hash differ in their positions only
+    def twins(windows, equal, place):
         pairs = F.zip_with(
-            F.slice(longs, 1, F.greatest(F.size(longs) - 1, F.lit(0))), F.slice(longs, 2, F.size(longs)),
-            lambda a, b: F.when(a.bitwiseXOR(b).between(0, room), F.array(a.bitwiseAND(room), b.bitwiseAND(room))),
+            F.slice(windows, 1, F.greatest(F.size(windows) - 1, F.lit(0))), F.slice(windows, 2, F.size(windows)),
+            lambda a, b: F.when(equal(a, b), F.array(place(a), place(b))),
         )
         starts = F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull())))
         return bind(F.sort_array(starts), covered)
 
-    def packed(room):
-        tops = F.transform(probe_hashes(words, 3), lambda h, i: h.bitwiseOR(room).bitwiseXOR(room).bitwiseOR(i.cast("long")))
-        return bind(F.sort_array(tops), lambda longs: twins(longs, room))
-
-    return bind(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1, packed)
+    hashes, mask = probe_hashes(words, 3), F.lit(room).cast("long")
+    longs = F.transform(hashes, lambda h, i: h.bitwiseOR(mask).bitwiseXOR(mask).bitwiseOR(i.cast("long")))
+    whole = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at")))
+    return F.when(
+        F.size(words) <= room,  # neighbours with the same hash differ in their positions only
+        bind(F.sort_array(longs), lambda x: twins(x, lambda a, b: a.bitwiseXOR(b).between(0, room), lambda a: a.bitwiseAND(mask))),
+    ).otherwise(bind(F.sort_array(whole), lambda x: twins(x, lambda a, b: a["hash"] == b["hash"], lambda a: a["at"])))
 
 
 def base_statistics(text: Column) -> Column:

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.llm import decontaminate, line_dedup, line_quality, url_rules
 
@@ -104,6 +105,15 @@ def test_quality_counts(docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_long_texts_compare_whole_hashes(spark, monkeypatch):
+    words = [f"w{i}" for i in range(20_000)]
+    docs = spark.createDataFrame([(1, " ".join([*words, *words[50:54]]))], "doc_id long, text string")
+    assert line_quality.judge_documents(docs).first().n_repeat_words == 8
+    # hashes that differ in their lowest bits only
+    monkeypatch.setattr(line_quality, "probe_hashes", lambda words, n: F.transform(words, lambda w, i: i.cast("long")))
+    assert line_quality.judge_documents(docs).first().n_repeat_words == 0
+
+
 def test_bad_lines_go_first_and_then_poor_documents(spark):
     prose = "\n".join(f"Sentence number {i} tells something new about topic {i * 7}." for i in range(12))
     menu = "Home | News | Sports | Weather | Contact us now"
