@@ -9,6 +9,7 @@ bounded sample of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,8 +24,10 @@ from kestrel.llm.linear import SparseRows, calibrated_temperature, fit_ftrl, sco
 
 #: Hashed character n-grams; a text is one dense row of this many counts while it is scored.
 WIDTH = 1 << 13
-#: Documents that the weights are fitted on, at most.
+#: Documents that the weights are fitted on, besides those that rare languages add.
 MAX_TRAINING_ROWS = 4_000
+#: Documents of each language that the weights are fitted on at least, if it has as many.
+MIN_LANGUAGE_ROWS = 50
 #: Characters that are counted at once; longer texts are added up piece by piece.
 PIECE_CHARS = 1 << 19
 
@@ -59,11 +62,13 @@ def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(texts: list[str], target: np.ndarray, classes: int, idf: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights, and the temperature that fits a fifth of the texts, which is kept aside."""
+    """Weights, and the temperature that fits every fifth text of a language; these are kept aside."""
     x = [_weighted(ngram_counts(t), idf) for t in texts]
     columns = [np.flatnonzero(r) for r in x]
     rows = SparseRows(np.cumsum([0, *map(len, columns)]), np.concatenate(columns), np.concatenate([r[c] for r, c in zip(x, columns, strict=True)]))
-    aside = np.arange(len(texts)) % 5 == 4
+    order = np.argsort(target, kind="stable")
+    aside = np.zeros(len(texts), bool)
+    aside[order] = (np.arange(len(texts)) - np.searchsorted(target[order], target[order])) % 5 == 4
     w = fit_ftrl(rows.take(np.flatnonzero(~aside)), target[~aside], WIDTH, classes, l1=0.05, l2=0.01, epochs=3)
     held = np.flatnonzero(aside)
     return w, calibrated_temperature(scores(rows.take(held), w), target[held]) if len(held) else 1.0
@@ -88,7 +93,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_col: str = "te
     """Adds ``lang_pred`` and ``score`` (its calibrated probability) to every row of ``docs``.
 
     Learns from the text and language of ``labelled`` alone; rows with a null in either are
-    left out.  About ``max_training_rows`` rows, picked by a hash of their text, fit the weights.
+    left out.  Every language in ``labelled`` can be predicted.  About ``max_training_rows``
+    distinct texts, picked by their hash, fit the weights; a language with few among them adds
+    texts up to ``MIN_LANGUAGE_ROWS``.
     A null text, or one without any letter, is ``und`` with score 0, as is every text if there
     is nothing to learn from.
     """
@@ -100,9 +107,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_col: str = "te
     if not n:
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
     idf = np.log((1 + n) / (1 + np.array([df[i] for i in range(WIDTH)]))).astype(np.float32) + 1
-    share = min(max_training_rows / n, 1)
-    rows = known.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) <= int(share * (1 << 20))).toArrow()
-    languages = sorted(set(rows.column(lang_col).to_pylist()))
+    texts = known.select(F.col(lang_col).alias("_lang"), F.xxhash64(text_col).alias("h")).distinct().groupBy("_lang").count()
+    sizes = {r["_lang"]: r["count"] for r in texts.collect()}  # one row for each language
+    share = max_training_rows / sum(sizes.values())
+    limits = [(lang, math.ceil(min(max(share, MIN_LANGUAGE_ROWS / size), 1) * (1 << 30))) for lang, size in sizes.items()]
+    limits = F.broadcast(docs.sparkSession.createDataFrame(limits, "_lang string, _limit long"))
+    picked = known.join(limits, F.col(lang_col) == F.col("_lang")).where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < F.col("_limit"))
+    rows = picked.select(text_col, lang_col).distinct().toArrow()
+    languages = sorted(sizes)
     target = np.array([languages.index(x) for x in rows.column(lang_col).to_pylist()])
     w, temperature = fit_languages(rows.column(text_col).to_pylist(), target, len(languages), idf)
     model = docs.sparkSession.sparkContext.broadcast((languages, w.astype(np.float32), idf, temperature))
