@@ -74,7 +74,8 @@ def _fragments(batches: Iterator[pa.RecordBatch], n: int, parts: int) -> Iterato
 
     A shingle that several classes of the chunk hold is known to be shared: it goes to its
     fragment once, without a class, and its holders follow under a part number of their own.
-    So a very frequent shingle never brings all its holders into one fragment.
+    So a very frequent shingle never brings all its holders into one fragment.  The number
+    depends on all classes of the chunk, as many chunks may begin with copies of one text.
     """
     for chunk in _chunks(batches):
         sets = {}
@@ -91,7 +92,7 @@ def _fragments(batches: Iterator[pa.RecordBatch], n: int, parts: int) -> Iterato
         many = np.zeros(len(items), bool)
         many[order[1:][twin]] = many[order[:-1][twin]] = True
         known = np.unique(items[many])
-        spread = -1 - int(owners[0] % parts)
+        spread = -1 - int(mixed(np.fromiter(sets, np.int64).view(np.uint64)).sum(dtype=np.uint64) % np.uint64(parts))
         part = ((items >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
         part[many] = spread
         owners = np.r_[owners, np.zeros(len(known), np.int64)]
@@ -221,9 +222,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         texts.select("text").mapInArrow(partial(_fragments, n=words, parts=parts), "part int, heads binary, items binary")
         .groupBy("part").applyInArrow(_shared, "class long, n long, items array<long>")
     )
+    # a class with copies in many chunks has its shingles from each; sets drop the repeats before they are shuffled
     alive = stored(
-        shared.groupBy("class", "n").agg(F.flatten(F.collect_list("items")).alias("items"))
-        .where(F.size("items") >= _needed(F.col("n"), share)).withColumn("items", F.array_distinct("items"))
+        shared.select("class", "n", F.explode("items").alias("item")).groupBy("class", "n").agg(F.collect_set("item").alias("items"))
         .where(F.size("items") >= _needed(F.col("n"), share)), "shared-shingles")
 
     # the order by frequency among the classes that are left; each rank is (frequency, shingle)
