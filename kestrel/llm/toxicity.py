@@ -93,15 +93,17 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, categories: Sequence[st
 
     ``labelled`` has ``text_col`` and one column of 0 or 1 for each category; rows with a null
     in any of these are not learnt from.  At most about ``max_training_rows`` of them are used,
-    picked by a hash of their text, so reruns pick the same.  Without usable rows every
+    picked by a hash, so reruns pick the same; copies then count once.  Without usable rows every
     probability is null: nothing is known about any text.  A null or empty text gets what a text without known words gets.
     """
     names = [f"p_{c}" for c in categories]
     docs = docs.drop(*names)
     rows = labelled.select(text_col, *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
-    share = max_training_rows / max(rows.count(), 1)
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) < int(share * (1 << 20)))
+    key = F.xxhash64(*rows.columns)
+    n, different = rows.agg(F.count("*"), F.count_distinct(key)).first()
+    if n > max_training_rows:
+        share = min(max_training_rows / different, 1)
+        rows = rows.where(F.pmod(key, F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
     sample = rows.toArrow().combine_chunks()
     if not len(sample):
         return docs.withColumns({n: F.lit(None).cast("double") for n in names})
