@@ -19,9 +19,23 @@ def _clicks(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ad_clicks")
 
 
+def json_object(text: str) -> F.Column:
+    """The whole of ``text`` as a variant, or null unless it is one JSON object and nothing else.
+
+    Parsers stop behind the first value, whatever follows.  So the text is put between two
+    keys; only if it is one value does the second key, which its own hash makes unforeseeable,
+    still belong to the same object.
+    """
+    last = F.concat(F.lit("k"), F.xxhash64(text).cast("string"))
+    both = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit(',"'), last, F.lit('":0}')))
+    keys = F.map_keys(F.try_variant_get(both, "$", "map<string,variant>"))
+    found = F.try_variant_get(both, "$.k", "variant")
+    return F.when((F.size(keys) == 2) & F.array_contains(keys, last) & F.schema_of_variant(found).startswith("OBJECT"), found)
+
+
 def with_city(clicks: DataFrame) -> DataFrame:
-    """Clicks with the city JSON decoded into ``_city`` (NULL fields when malformed)."""
-    return clicks.withColumn("_city", F.from_json("city", CITY_SCHEMA))
+    """Clicks with the city JSON decoded into ``_city`` (null when malformed)."""
+    return clicks.withColumn("_city", F.when(json_object("city").isNotNull(), F.from_json("city", CITY_SCHEMA)))
 
 
 def _json_type(v: F.Column, path: str) -> F.Column:
@@ -35,13 +49,9 @@ def ad_clicks_classified(clicks: DataFrame) -> DataFrame:
     The city is parsed once as a variant, so the JSON type of each field can be checked:
     a quoted number or a decimal is not an integer id, and a number is not a name.
     """
-    # inside brackets, text behind the object no longer parses or becomes a second element
-    c = clicks.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), "city", F.lit("]"))))
-    alone = F.try_variant_get("_v", "$[1]", "variant").isNull()
-    v = F.when(alone, F.try_variant_get("_v", "$[0]", "variant"))
+    c, v = clicks.withColumn("_v", json_object("city")), F.col("_v")
     well_formed = (
-        F.schema_of_variant(v).startswith("OBJECT")
-        & (_json_type(v, "$.cityId") == "BIGINT")
+        (_json_type(v, "$.cityId") == "BIGINT")
         & (_json_type(v, "$.cityName") == "STRING")
         & (_json_type(v, "$.area") == "STRING")
     )

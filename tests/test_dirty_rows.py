@@ -22,10 +22,12 @@ def test_current_totals_follow_refunds(spark):
 
 def test_a_city_is_one_json_object(spark):
     good = '{"cityId": 1, "cityName": "X", "area": "A"}'
-    rows = [(1, "A", c, "u", "1") for c in (good, good + "x", f"{good},{good}", None)]
+    bad = [good + tail for tail in ("x", f",{good}", "]x", "][", "]", "}x", "}", ',"k":1', '},{"k":1')] + [None, "", "[1]", f"[{good}]"]
+    rows = [(1, "A", c, "u", "1") for c in (good, f" {good}\n", *bad)]
     clicks = spark.createDataFrame(rows, SCHEMAS["ad_clicks"])
-    assert ads.ad_clicks_clean_frame(clicks).count() == 1
-    assert ads.ad_clicks_quarantine(clicks).count() == 3
+    assert ads.ad_clicks_clean_frame(clicks).count() == 2
+    assert ads.ad_clicks_quarantine(clicks).count() == len(bad)
+    assert [r.clicks for r in ads.ad_daily_counts_frame(clicks).collect()] == [2]
 
 
 def test_csv_tells_null_from_empty_text(spark, tmp_path):

@@ -17,6 +17,8 @@ def test_odd_rows_survive_every_format(spark):
         ("o4", "u4", 'say "hi", ok', 1e-2, 4, "SUCCESS"),
         ("o4", "u4", 'say "hi", ok', 1e-2, 4, "SUCCESS"),
         ("o5", "u5", "two\nlines", 99.99, 5, "SUCCESS"),
+        ("o6", "u6", "bell \x07, zero \x00, \r\n, \ufffe\uffff end", 1.0, 6, ""),
+        ("o7", "", "_x0007_ and _x005F_x0007_ and </Order> & <b>", 1.0, 7, " "),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     back = exports.export_roundtrip(df, work_path(spark, "roundtrip_test"))
