@@ -425,9 +425,8 @@ def order_changelog_frame(orders: DataFrame, bucket_ms: int = 3_600_000) -> Data
         "total",
     )
     prev = F.col("total") - F.col("money_dec")
-    first = F.min(F.struct("create_ms", "order_id")).over(Window.partitionBy("category"))
-    is_first = first == F.struct("create_ms", "order_id")
-    rows = run.withColumn("_first", is_first).withColumn(
+    first = o.groupBy("category").agg(F.min(F.struct("create_ms", "order_id")).alias("_first_order"))
+    rows = run.join(first, "category").withColumn("_first", F.col("_first_order") == F.struct("create_ms", "order_id")).withColumn(
         "_ops",
         F.when(
             F.col("_first"), F.array(F.struct(F.lit("+I").alias("op"), F.col("total").alias("t")))
@@ -483,9 +482,8 @@ def sales_dashboard_frame(orders: DataFrame, offset_hours: int = 8, top: int = 3
     """Per local day and each second with orders: the day's running total and its top
     categories by day-to-date totals, every category's total carried forward.
 
-    Steps are whole seconds, so a day has at most 86,400 of them whatever the order volume;
-    carrying category totals across steps costs at most steps x categories rows per day.
-    Everything after the first aggregation runs inside one shuffle by day.
+    Each hour is worked on by itself: it starts from what every category had before it, so a
+    day is spread over 24 pieces, and an hour has at most 3,600 steps whatever the order volume.
     """
     offset_ms = offset_hours * 3_600_000
     o = (
@@ -493,37 +491,31 @@ def sales_dashboard_frame(orders: DataFrame, offset_hours: int = 8, top: int = 3
         .where(F.col("money").isNotNull())
         .withColumn("day", F.to_date(from_millis(F.col("create_ms") + F.lit(offset_ms))))
         .withColumn("sec", F.floor(F.col("create_ms") / 1000).cast("bigint"))
+        .withColumn("hour", F.floor(F.col("sec") / 3600).cast("bigint"))
     )
-    # After this aggregation a day holds at most 86,400 x categories rows, whatever the order
-    # volume; one shuffle by day then serves every window, join and ranking below.
-    # It feeds three branches that prune different columns, so it is checkpointed (to the
-    # shared checkpoint folder) rather than recomputed three times.
+    # It feeds several branches that prune different columns, so it is checkpointed (to the
+    # shared checkpoint folder) rather than recomputed for each.
     checkpoint_root(orders.sparkSession)
-    per_cat = o.groupBy("day", "sec", "category").agg(F.sum("money_dec").alias("m")).repartition("day").checkpoint()
-    steps = per_cat.groupBy("day", "sec").agg(F.sum("m").alias("m")).withColumn(
-        "day_total",
-        F.sum("m").over(
-            Window.partitionBy("day").orderBy("sec").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    ).drop("m")
-    changes = per_cat.where(F.col("category").isNotNull()).withColumn(
-        "cum",
-        F.sum("m").over(
-            Window.partitionBy("day", "category").orderBy("sec").rowsBetween(
-                Window.unboundedPreceding, 0
-            )
-        ),
-    ).drop("m")
-    first_seen = changes.groupBy("day", "category").agg(F.min("sec").alias("first_sec"))
-    grid = steps.join(first_seen, "day").where(F.col("sec") >= F.col("first_sec"))
-    filled = grid.join(changes, ["day", "category", "sec"], "left").withColumn(
-        "category_total",
-        F.last("cum", ignorenulls=True).over(
-            Window.partitionBy("day", "category").orderBy("sec").rowsBetween(
-                Window.unboundedPreceding, 0
-            )
-        ),
-    )
+    per_cat = o.groupBy("day", "hour", "sec", "category").agg(F.sum("money_dec").alias("m")).repartition("day", "hour").checkpoint()
+    steps = running_sum(per_cat.groupBy("day", "hour", "sec").agg(F.sum("m").alias("m")), ["day"], ["sec"], "m", F.col("hour"), "day_total")
+    named = per_cat.where(F.col("category").isNotNull())
+
+    # what a category had before an hour holds for every hour up to its next orders
+    in_order = Window.partitionBy("day", "category").orderBy("hour")  # 24 rows at most
+    last_hour = F.unix_date("day") * 24 + (23 - offset_hours)
+    so_far = named.groupBy("day", "category", "hour").agg(F.sum("m").alias("m")).select(
+        "day", "category", "hour", F.sum("m").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("carried"),
+        F.coalesce(F.lead("hour").over(in_order), last_hour).alias("until"))
+    carried = so_far.where(F.col("hour") < F.col("until")).select(
+        "day", "category", F.explode(F.sequence(F.col("hour") + 1, F.col("until"))).alias("hour"), "carried")
+    entered = named.select("day", "hour", "category", "sec", F.lit(0).cast(carried.schema["carried"].dataType).alias("carried")).unionByName(
+        carried.withColumn("sec", F.col("hour") * 3600))
+    entered = entered.groupBy("day", "hour", "category").agg(F.min("sec").alias("first_sec"), F.sum("carried").alias("carried"))
+
+    within = Window.partitionBy("day", "hour", "category").orderBy("sec").rowsBetween(Window.unboundedPreceding, 0)
+    grid = steps.drop("m").join(entered, ["day", "hour"]).where(F.col("sec") >= F.col("first_sec"))
+    filled = grid.join(named, ["day", "hour", "category", "sec"], "left").withColumn(
+        "category_total", F.col("carried") + F.coalesce(F.sum("m").over(within), F.lit(0)))
     ranked = top_k_per_group(
         filled, ["day", "sec"], [F.col("category_total").desc(), F.col("category").asc()], top
     )
@@ -560,11 +552,9 @@ FROM r WHERE rk <= 3
 
 
 def current_category_totals_frame(orders: DataFrame) -> DataFrame:
-    """Each category's current order total: the changelog folded back to one row per key
-    (what was added less what was taken back)."""
-    log = order_changelog_frame(orders)
-    signed = F.when(F.col("op") == "-U", -F.col("total")).otherwise(F.col("total"))
-    return log.groupBy("category").agg(F.sum(signed).cast(log.schema["total"].dataType).alias("total"))
+    """Each category's current order total, which its changelog amounts to."""
+    o = distinct_orders(orders).where(F.col("money").isNotNull() & F.col("category").isNotNull())
+    return o.groupBy("category").agg(F.sum("money_dec").cast(MONEY).alias("total"))
 
 
 def current_category_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -11,13 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.timefmt import floor_to, from_millis
-from kestrel.operators.folds import (
-    drift_step,
-    ordered_scan,
-    ordered_scan_with_flush,
-    rising_timer_flush,
-    rising_timer_step,
-)
+from kestrel.operators.folds import drift_alerts, rising_timers
 from kestrel.operators.frames import lag_across_buckets, running_extreme, trailing_range, trailing_rows
 from kestrel.operators.prefix import running_sum
 from kestrel.operators.windows import sliding_slots
@@ -77,11 +71,7 @@ WHERE abs(temp - prev_temp) > 10
 
 def sensor_alert_drift_frame(raw: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Readings drifting more than ``threshold`` from a baseline that moves only on alerts."""
-    alerts = ordered_scan(
-        readings_of(raw), "sensor_id", "event_ms", drift_step(threshold),
-        "sensor_id string, event_ms long, baseline double, temp double",
-    )
-    return alerts.select(
+    return drift_alerts(readings_of(raw), threshold).select(
         "sensor_id", from_millis("event_ms").alias("event_ts"), "baseline", "temp"
     )
 
@@ -95,12 +85,7 @@ def sensor_rising_timer_frame(raw: DataFrame, delay_ms: int = 10_000) -> DataFra
 
     Timers due after the table's latest event time have not fired yet.
     """
-    as_of = raw.agg(F.max("event_ms")).scalar()
-    r = readings_of(raw).withColumn("as_of", as_of)
-    fired = ordered_scan_with_flush(
-        r, "sensor_id", "event_ms", rising_timer_step(delay_ms), rising_timer_flush,
-        "sensor_id string, alert_ms long",
-    )
+    fired = rising_timers(readings_of(raw), delay_ms, raw.agg(F.max("event_ms")).scalar())
     return fired.select("sensor_id", from_millis("alert_ms").alias("alert_ts"))
 
 

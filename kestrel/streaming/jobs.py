@@ -19,7 +19,7 @@ from kestrel.functions.timefmt import floor_to, from_millis, from_seconds
 from kestrel.plans import ads, behavior, catalog, logs, orders, sensors, text
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table, stream_table
-from kestrel.operators.folds import ordered_scan_with_flush, rising_timer_flush, rising_timer_step
+from kestrel.operators.folds import rising_timers
 from kestrel.sources.fs import exists, list_dirs, new_attempt, write_marker
 from kestrel.streaming.incremental import (
     BatchStore,
@@ -516,11 +516,7 @@ def sensor_rising_timer_stream(spark: SparkSession, base: str, out_dir: str, max
 
     def finalize(parts, touched):
         r = parts.join(touched, "sensor_id", "left_semi").groupBy("sensor_id", "event_ms").agg(F.max("temp").alias("temp"))
-        fired = ordered_scan_with_flush(
-            r.withColumn("as_of", F.lit(_FAR_FUTURE_MS)), "sensor_id", "event_ms",
-            rising_timer_step(10_000), rising_timer_flush, "sensor_id string, alert_ms long",
-        )
-        return fired
+        return rising_timers(r, 10_000, F.lit(_FAR_FUTURE_MS))
 
     q = incremental_job(stream, out_dir, partial, finalize,
                         lambda p: p.where(F.col("sensor_id").isNotNull()).select("sensor_id"), ["sensor_id"],

@@ -2,10 +2,14 @@
 Python scan of the sf0.01 readings."""
 
 import os
+import random
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from kestrel.operators.folds import drift_alerts, rising_timers
 from kestrel.plans import sensors
 
 SCHEMA = "sensor_id string, event_ms long, ingest_ms long, temperature double"
@@ -137,3 +141,20 @@ def test_native_session_windows_agree(spark, sf001):
     assert rows_of_spark(sensors.sensor_sessions_native(df)) == rows_of_spark(sensors.sensor_sessions_frame(df))
     raw = sensors._raw(spark, sf001)
     assert rows_of_spark(sensors.sensor_sessions_native(raw)) == rows_of_spark(sensors.sensor_sessions_frame(raw))
+
+
+@pytest.mark.parametrize("piece_ms", [3_000, 40_000, 86_400_000])
+def test_pieces_of_a_busy_sensor_give_the_alerts_of_one_scan(spark, piece_ms):
+    rng, rows = random.Random(17), []
+    for sensor, step in (("busy", 1), ("slow", 4), ("flat", 0)):
+        value = 20
+        for k in range(1500):
+            value += rng.choice([-9 * step, 0, 0, 0, step, step, 3 * step, 4 * step])
+            rows.append((sensor, 1000 * k + rng.randrange(900), float(value)))
+    df = pd.DataFrame(rows, columns=["sensor_id", "event_ms", "temperature"])
+    readings = spark.createDataFrame(rows, "sensor_id string, event_ms long, temp double")
+    drift = sorted(map(tuple, drift_alerts(readings, 10.0, piece_ms).collect()))
+    assert drift == sorted(_scan_drift(df)) and len(drift) > 50
+    as_of = int(df.event_ms.max())
+    timers = sorted(map(tuple, rising_timers(readings, 10_000, F.lit(as_of), piece_ms).collect()))
+    assert timers == sorted(_scan_timer(df, as_of)) and len(timers) > 20

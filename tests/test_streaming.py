@@ -124,7 +124,7 @@ def test_more_streams_equal_batch(spark, cut, name, run, table, batch):
 
 
 def test_stateful_rising_timer_matches_fold_on_timely_readings(spark, sf001):
-    from kestrel.operators.folds import ordered_scan_with_flush, rising_timer_flush, rising_timer_step
+    from kestrel.operators.folds import rising_timers
     from kestrel.sources.tables import SCHEMAS, stream_parquet
     from kestrel.streaming.stateful import rising_timer_stateful
     from pyspark.sql import functions as F
@@ -153,11 +153,7 @@ def test_stateful_rising_timer_matches_fold_on_timely_readings(spark, sf001):
         "path", out + "/alerts").option("checkpointLocation", out + "/cp").trigger(availableNow=True).start()
     q.awaitTermination()
     got = sorted((r.sensor_id, r.alert_ms) for r in spark.read.parquet(out + "/alerts").collect() if r.sensor_id != "~")
-    readings = sensors.readings_of(raw).withColumn("as_of", F.lit(far_ms))
-    want = sorted(
-        tuple(r) for r in ordered_scan_with_flush(readings, "sensor_id", "event_ms", rising_timer_step(10_000),
-                                                  rising_timer_flush, "sensor_id string, alert_ms long").collect()
-    )
+    want = sorted(tuple(r) for r in rising_timers(sensors.readings_of(raw), 10_000, F.lit(far_ms)).collect())
     assert want and got == want
 
 
