@@ -3,6 +3,8 @@ category, first-visit flags, cleaning, cart-to-buy pairing, catalogue enrichment
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from kestrel.functions.timefmt import floor_to, from_seconds
 from kestrel.operators.frames import running_extreme
 from kestrel.operators.joins import interval_join
 from kestrel.operators.ranking import top_k_per_group
+from kestrel.session import work_path
+from kestrel.sources.sinks import counting, write_report
 from kestrel.sources.tables import read_table
 
 BEHAVIOR_CODES = ("pv", "cart", "fav", "buy")
@@ -181,28 +185,22 @@ def behavior_dedup_frame(behavior: DataFrame) -> DataFrame:
     )
 
 
-def behavior_dedup_report(behavior: DataFrame) -> DataFrame:
-    """One row: input rows, dropped invalid rows, removed repeats and rows kept, in one pass."""
-    code = norm_code("behavior")
-    groups = behavior.groupBy("user_id", "item_id", "category_id", code.alias("b"), "ts").agg(
-        F.count("*").alias("c")
-    )
-    valid = F.col("b").isin(*BEHAVIOR_CODES)
-    stats = groups.agg(
-        F.sum("c").alias("input_rows"),
-        F.coalesce(F.sum(F.when(valid, F.col("c"))), F.lit(0)).alias("valid_rows"),
-        F.count_if(valid).alias("kept_rows"),
-    )
-    return stats.select(
-        "input_rows",
-        (F.col("input_rows") - F.col("valid_rows")).alias("invalid_dropped"),
-        (F.col("valid_rows") - F.col("kept_rows")).alias("repeats_removed"),
-        "kept_rows",
-    )
+def behavior_dedup_run(behavior: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write the cleaned log; return how many invalid rows and how many repeats it left out.  The
+    figures are gathered while the log is written and stored under ``counts``."""
+    valid = F.coalesce(norm_code("behavior").isin(*BEHAVIOR_CODES), F.lit(False))
+    incoming, before = counting(behavior, rows=F.count("*"), valid=F.count_if(valid))
+    kept, after = counting(behavior_dedup_frame(incoming), rows=F.count("*"))
+    kept.write.mode("errorifexists").parquet(os.path.join(out_dir, "clean"))
+    return write_report(behavior.sparkSession, os.path.join(out_dir, "counts"), {
+        "invalid_dropped": before.get["rows"] - before.get["valid"], "repeats_removed": before.get["valid"] - after.get["rows"],
+        "kept_rows": after.get["rows"]})
 
 
 def behavior_dedup(spark: SparkSession, base: str) -> DataFrame:
-    return behavior_dedup_frame(read_table(spark, base, "user_behavior"))
+    out = work_path(spark, "behavior_dedup")
+    behavior_dedup_run(read_table(spark, base, "user_behavior"), out)
+    return spark.read.parquet(os.path.join(out, "clean"))
 
 
 BEHAVIOR_DEDUP_SQL = """
@@ -299,7 +297,6 @@ def behavior_same_batch_join(spark: SparkSession, base: str, max_files: int = 1)
     The behaviour log is read as two streams (cart events, buy events), joined per
     micro-batch on (user_id, item_id); the result lists each pair with its batch id.
     """
-    from kestrel.session import work_path
     from kestrel.sources.tables import stream_table
     from kestrel.streaming.connectors import join_same_batch
     from kestrel.streaming.incremental import BatchStore

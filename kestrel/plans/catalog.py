@@ -8,12 +8,16 @@ the last supplied value of every field among the updates after it).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.search import analyze_query, has_token, highlight, within_one_edit
 from kestrel.functions.text import norm_code, search_tokens
 from kestrel.operators.ranking import top_k
+from kestrel.session import work_path
+from kestrel.sources.sinks import counting, write_report
 from kestrel.sources.tables import read_table
 
 DOC_FIELDS = ["title", "category", "brand", "price", "stock"]
@@ -203,13 +207,17 @@ def search_all_frame(products: DataFrame) -> DataFrame:
     return products.select("id", "title", "price")
 
 
-def search_all_hits(products: DataFrame) -> int:
-    """Total hit count of a match-all search."""
-    return products.count()
+def search_all_run(products: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write every product's chosen fields, and return the number of hits, gathered meanwhile."""
+    hits, seen = counting(search_all_frame(products), hits=F.count("*"))
+    hits.write.mode("errorifexists").parquet(os.path.join(out_dir, "hits"))
+    return write_report(products.sparkSession, os.path.join(out_dir, "counts"), seen.get)
 
 
 def search_all(spark: SparkSession, base: str) -> DataFrame:
-    return search_all_frame(_products(spark, base))
+    out = work_path(spark, "search_all")
+    search_all_run(_products(spark, base), out)
+    return spark.read.parquet(os.path.join(out, "hits"))
 
 
 SEARCH_ALL_SQL = "SELECT id, title, price FROM products"
@@ -333,7 +341,6 @@ WHERE rk <= 10
 def product_table_poll(spark: SparkSession, base: str, polls: int = 2, every: str = "5 seconds") -> DataFrame:
     """Poll the product table on a 5 s clock and emit its whole content on each poll; this run
     stops after ``polls`` polls and returns every poll's rows with poll_id and poll_time."""
-    from kestrel.session import work_path
     from kestrel.sources.tables import SCHEMAS
     from kestrel.streaming.connectors import poll_table_stream, read_polls
 

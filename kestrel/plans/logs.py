@@ -12,6 +12,7 @@ from kestrel.functions.parse import access_time, access_tokens, integer_value, t
 from kestrel.operators.prefix import running_sum
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.session import work_path
+from kestrel.sources.sinks import counting, write_report
 from kestrel.sources.tables import read_table
 
 
@@ -61,32 +62,23 @@ def log_etl_frame(logs: DataFrame) -> DataFrame:
 def log_etl_run(logs: DataFrame, out_dir: str) -> dict[str, int]:
     """Write clean rows and rejected lines with their reason; return the two line counts.
 
-    Lines are parsed once and written once, split into a clean and a rejected folder; the
-    counts come from those written folders, so they always sum to the input count.
+    Each line is parsed once and written once, into the folder ``part=clean`` or
+    ``part=rejected``; the counts are gathered meanwhile and stored under ``counts``.
     """
-    spark = logs.sparkSession
-    classified = classify_access_lines(logs).withColumn(
-        "part", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
-    )
-    staged = os.path.join(out_dir, "classified")
-    classified.write.mode("errorifexists").partitionBy("part").parquet(staged)
-    clean = spark.read.parquet(staged).where(F.col("part") == "clean").select(*CLEAN_COLUMNS)
-    clean.write.mode("errorifexists").parquet(os.path.join(out_dir, "clean"))
-    rejected = spark.read.parquet(staged).where(F.col("part") == "rejected")
-    rejected.select("file", "line_no", "line", "reason").write.mode("errorifexists").parquet(
-        os.path.join(out_dir, "rejected")
-    )
-    counts = dict(
-        spark.read.parquet(staged).groupBy("part").count().select("part", "count").collect()
-    )
-    return {"valid": counts.get("clean", 0), "invalid": counts.get("rejected", 0)}
+    valid = F.col("reason").isNull()
+    classified = classify_access_lines(logs).select(
+        *[F.when(valid, F.col(c)).alias(c) if c not in ("file", "line_no") else F.col(c) for c in CLEAN_COLUMNS],
+        F.when(~valid, F.col("line")).alias("line"), "reason", F.when(valid, "clean").otherwise("rejected").alias("part"))
+    counted, seen = counting(classified, valid=F.count_if(valid), invalid=F.count_if(~valid))
+    counted.write.mode("errorifexists").partitionBy("part").parquet(os.path.join(out_dir, "lines"))
+    return write_report(logs.sparkSession, os.path.join(out_dir, "counts"), seen.get)
 
 
 def log_etl(spark: SparkSession, base: str) -> DataFrame:
-    """Clean access lines; the run writes clean and rejected tables and reads the clean back."""
+    """Clean access lines; the run writes clean and rejected lines and reads the clean ones back."""
     out = work_path(spark, "log_etl")
     log_etl_run(_logs(spark, base), out)
-    return spark.read.parquet(os.path.join(out, "clean"))
+    return spark.read.parquet(os.path.join(out, "lines")).where(F.col("part") == "clean").select(*CLEAN_COLUMNS)
 
 
 _TOKENS_SQL = """

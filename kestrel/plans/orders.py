@@ -424,8 +424,13 @@ def order_changelog_frame(orders: DataFrame, bucket_ms: int = 3_600_000) -> Data
         o, ["category"], ["create_ms", "order_id"], "money_dec", floor_to("create_ms", bucket_ms),
         "total",
     )
+    return changelog_of(run)
+
+
+def changelog_of(run: DataFrame) -> DataFrame:
+    """The changelog of orders that have their category's running ``total`` already."""
     prev = F.col("total") - F.col("money_dec")
-    first = o.groupBy("category").agg(F.min(F.struct("create_ms", "order_id")).alias("_first_order"))
+    first = run.groupBy("category").agg(F.min(F.struct("create_ms", "order_id")).alias("_first_order"))
     rows = run.join(first, "category").withColumn("_first", F.col("_first_order") == F.struct("create_ms", "order_id")).withColumn(
         "_ops",
         F.when(

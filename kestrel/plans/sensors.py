@@ -270,16 +270,20 @@ FROM f GROUP BY sensor_id, w HAVING max(fall) = 0
 """
 
 
-def sensor_sessions_frame(raw: DataFrame, gap_ms: int = 5000, bucket_ms: int = 3_600_000) -> DataFrame:
-    """Sessions per sensor: consecutive readings at most ``gap_ms`` apart share one."""
+def numbered_sessions(raw: DataFrame, gap_ms: int, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Readings with ``_sid``, the number of their session: consecutive readings of a sensor at
+    most ``gap_ms`` apart share one."""
     r = readings_of(raw).withColumn("_t", F.col("event_ms"))
     r = lag_across_buckets(r, ["sensor_id"], "event_ms", ["_t"], floor_to("event_ms", bucket_ms), "_prev")
     starts = r.withColumn(
         "_new", (F.col("_prev_t").isNull() | (F.col("event_ms") - F.col("_prev_t") > gap_ms)).cast("long")
     ).drop("_t", "_prev_t")
-    numbered = running_sum(
-        starts, ["sensor_id"], ["event_ms"], "_new", floor_to("event_ms", bucket_ms), "_sid"
-    )
+    return running_sum(starts, ["sensor_id"], ["event_ms"], "_new", floor_to("event_ms", bucket_ms), "_sid")
+
+
+def sensor_sessions_frame(raw: DataFrame, gap_ms: int = 5000, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Sessions per sensor: consecutive readings at most ``gap_ms`` apart share one."""
+    numbered = numbered_sessions(raw, gap_ms, bucket_ms)
     g = numbered.groupBy("sensor_id", "_sid").agg(
         F.min("event_ms").alias("_s"), F.max("event_ms").alias("_e"),
         F.count("*").alias("readings"), F.max("temp").alias("max_temp"),
@@ -302,6 +306,29 @@ SELECT sensor_id, epoch_ms(min(event_ms)) AS session_start, epoch_ms(max(event_m
 """
 
 
+def hottest_of_sessions_frame(raw: DataFrame, gap_ms: int = 3000) -> DataFrame:
+    """The hottest reading of each session, the earliest among equals."""
+    hottest = F.max(F.struct("temp", (-F.col("event_ms")).alias("earliest")))
+    g = numbered_sessions(raw, gap_ms).groupBy("sensor_id", "_sid").agg(
+        F.min("event_ms").alias("_s"), F.max("event_ms").alias("_e"), F.count("*").alias("readings"), hottest.alias("_h"))
+    return g.select(
+        "sensor_id", from_millis("_s").alias("session_start"), from_millis(F.col("_e") + gap_ms).alias("session_end"), "readings",
+        F.col("_h.temp").alias("max_temp"), from_millis(-F.col("_h.earliest")).alias("max_ts"))
+
+
+def hottest_of_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return hottest_of_sessions_frame(_raw(spark, base))
+
+
+HOTTEST_OF_SESSIONS_SQL = f"""
+WITH a AS (SELECT *, CASE WHEN event_ms - lag(event_ms) OVER (PARTITION BY sensor_id ORDER BY event_ms) <= 3000 THEN 0 ELSE 1 END AS nw FROM {_R}),
+b AS (SELECT *, sum(nw) OVER (PARTITION BY sensor_id ORDER BY event_ms ROWS UNBOUNDED PRECEDING) AS sid FROM a)
+SELECT sensor_id, epoch_ms(min(event_ms)) AS session_start, epoch_ms(max(event_ms) + 3000) AS session_end, count(*) AS readings,
+       max(temp) AS max_temp, epoch_ms(min(event_ms) FILTER (WHERE temp = mx)) AS max_ts
+FROM (SELECT *, max(temp) OVER (PARTITION BY sensor_id, sid) AS mx FROM b) GROUP BY sensor_id, sid
+"""
+
+
 # --- count windows --------------------------------------------------------------------------
 
 

@@ -1,19 +1,14 @@
-"""Sinks: routed outputs, several writes from one source, additive and last-write-wins
-stores, per-partition writers, and message encodings for a topic."""
+"""Sinks: routed outputs, figures gathered while writing, additive stores, per-partition
+writers, and message encodings for a topic."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_routed(df: DataFrame, route: Column, path: str, fmt: str = "parquet") -> None:
-    """One output folder per route value (``route=<value>``)."""
-    df.withColumn("route", route).write.mode("errorifexists").partitionBy("route").format(fmt).save(path)
-
-
 def route_by_prefix(col: Column, prefixes: Sequence[str]) -> Column:
     """Route index of a text: the position of its first matching prefix, else len(prefixes)."""
     expr = F.lit(len(prefixes))
@@ -28,14 +23,18 @@ def route_by_map(col: Column, mapping: dict, default) -> Column:
     return F.coalesce(F.try_element_at(m, col), F.lit(default))
 
 
-def write_many(df: DataFrame, writers: Iterable[Callable[[DataFrame], None]]) -> None:
-    """Write one source to several sinks, computing it once (not atomic across sinks)."""
-    cached = df.persist()
-    try:
-        for w in writers:
-            w(cached)
-    finally:
-        cached.unpersist()
+def counting(df: DataFrame, **counts: Column) -> tuple[DataFrame, Observation]:
+    """``df`` that gathers ``counts`` (aggregates by name) whenever it is next computed; they are
+    then in the observation's ``get``, without a pass of their own."""
+    seen = Observation()
+    return df.observe(seen, *[value.alias(name) for name, value in counts.items()]), seen
+
+
+def write_report(spark: SparkSession, path: str, figures: dict[str, int]) -> dict[str, int]:
+    """Store a run's figures as one JSON line under ``path`` and return them."""
+    schema = ", ".join(f"{name} long" for name in figures)
+    spark.createDataFrame([tuple(figures.values())], schema).coalesce(1).write.mode("errorifexists").json(path)
+    return figures
 
 
 def additive_upsert(previous: DataFrame | None, delta: DataFrame, keys: Sequence[str],
@@ -48,11 +47,6 @@ def additive_upsert(previous: DataFrame | None, delta: DataFrame, keys: Sequence
     return merged.sparkSession.read.parquet(path)
 
 
-def last_write_wins(df: DataFrame, key: str, field: str, value: str, order: str) -> DataFrame:
-    """A key-field-value store: per (key, field) the value with the largest ``order``."""
-    return df.groupBy(key, field).agg(F.max_by(value, order).alias(value))
-
-
 def foreach_partition_writer(df: DataFrame, open_fn: Callable[[], object],
                              write_fn: Callable[[object, dict], None],
                              close_fn: Callable[[object], None]) -> None:

@@ -101,6 +101,7 @@ def incremental_job(
     processing_time: str | None = None,
     compact: Callable[[DataFrame], DataFrame] | None = None,
     compact_every: int = 20,
+    after: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Wire a stream to the partial / recompute-touched-groups cycle.
 
@@ -110,7 +111,8 @@ def incremental_job(
     (a reduction that keeps ``finalize``'s result, such as re-summing counts per key), every
     ``compact_every`` batches the partials so far are reduced into one snapshot, and later
     batches read that snapshot plus the partials after it, so a batch's cost follows the
-    state's size rather than the stream's age.
+    state's size rather than the stream's age.  ``after`` gets each batch's recomputed rows, to
+    keep tables that build on them.
     """
     spark = stream.sparkSession
     parts = BatchStore(spark, os.path.join(out_dir, "partials"))
@@ -133,7 +135,9 @@ def incremental_job(
         everything = all_partials(mine.schema, batch_id)
         out = finalize(everything, groups).withColumn(MARKER, F.lit(False))
         marks = groups.select(*group_cols).distinct().withColumn(MARKER, F.lit(True))
-        results.write(out.unionByName(marks, allowMissingColumns=True), batch_id)
+        written = results.write(out.unionByName(marks, allowMissingColumns=True), batch_id)
+        if after:
+            after(spark.read.parquet(written).where(~F.col(MARKER)).drop(MARKER), batch_id)
         if compact and (batch_id + 1) % compact_every == 0:
             snaps.write(compact(everything), batch_id)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import norm_code, strip_ws
@@ -286,27 +286,47 @@ def sales_dashboard_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def order_changelog_stream(spark: SparkSession, base: str, out_dir: str, max_files: int | None = None,
                            processing_time: str | None = None, wait: bool = True):
-    """Per-category changelog of running totals, and the upserted table of current totals."""
+    """Per-category changelog of running totals, and the upserted table of current totals.
+
+    Totals are kept by category and hour, counted from the hour's start.  A batch works only on
+    the hours it has orders of, late ones included; readers add what came before each hour.
+    """
     stream = stream_table(spark, base, "shop_orders", max_files)
-    cat = norm_code("category")
+    hours, totals = (BatchStore(spark, os.path.join(out_dir, name)) for name in ("hour_totals", "totals"))
+    piece = [norm_code("category").alias("category"), floor_to("create_ms", 3_600_000).alias("_h")]
+
+    def finalize(parts, pieces):
+        o = orders.distinct_orders(parts).where(F.col("money").isNotNull()).withColumn("_h", floor_to("create_ms", 3_600_000))
+        so_far = Window.partitionBy("category", "_h").orderBy("create_ms", "order_id").rowsBetween(Window.unboundedPreceding, 0)
+        return o.join(pieces, ["category", "_h"], "left_semi").select(
+            "category", "_h", "order_id", "create_ms", "money_dec", F.sum("money_dec").over(so_far).cast(orders.MONEY).alias("in_hour"))
+
+    def upsert_totals(changed: DataFrame, batch_id: int) -> None:
+        mine = spark.read.parquet(hours.write(_hour_totals(changed), batch_id))
+        known = newest_versions(hours.read(mine.schema, upto=batch_id), ["category", "_h"])
+        totals.write(known.join(mine.select("category").distinct(), "category", "left_semi").groupBy("category").agg(
+            F.sum("total").cast(orders.MONEY).alias("total")), batch_id)
+
+    q = incremental_job(stream, out_dir, _order_rows, finalize, lambda p: p.select(*piece).where("category IS NOT NULL"), ["category", "_h"],
+                        processing_time, compact=_order_rows, after=upsert_totals)
+    return _finish(q, wait)
 
-    def finalize(parts, cats):
-        p = parts.withColumn("_cat", cat).join(cats, "_cat", "left_semi").drop("_cat").dropDuplicates(["order_id"])
-        return orders.order_changelog_frame(p)
 
-    q = incremental_job(stream, out_dir, _order_rows, finalize, lambda p: p.select(cat.alias("_cat"), cat.alias("category")), ["category"],
-                        processing_time, compact=_order_rows)
-    return _finish(q, wait)
+def _hour_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("category", "_h").agg(F.sum("money_dec").cast(orders.MONEY).alias("total"))
 
 
 def order_changelog_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_results(spark, out_dir, "category string, order_id string, op string, total decimal(18,2)", ["category"])
+    schema = "category string, _h long, order_id string, create_ms long, money_dec decimal(18,2), in_hour decimal(18,2)"
+    rows = read_results(spark, out_dir, schema, ["category", "_h"])
+    earlier = Window.partitionBy("category").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    before = _hour_totals(rows).select("category", "_h", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    return orders.changelog_of(rows.join(before, ["category", "_h"]).withColumn("total", F.col("before") + F.col("in_hour")))
 
 
-def current_category_totals(changelog: DataFrame) -> DataFrame:
-    """Fold a changelog into current totals: the last '+I' or '+U' per category."""
-    adds = changelog.where(F.col("op").isin("+I", "+U"))
-    return adds.groupBy("category").agg(F.max("total").alias("total"))
+def order_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each category's current total, as the changelog's stream keeps it."""
+    return newest_versions(BatchStore(spark, os.path.join(out_dir, "totals")).read("category string, total decimal(18,2)"), ["category"])
 
 
 def order_relay_stream(spark: SparkSession, base: str, out_dir: str, max_files: int | None = None,

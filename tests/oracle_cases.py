@@ -1,6 +1,6 @@
 """Jobs whose result is stated in SQL beside them: (name, job, sql)."""
 
-from kestrel.plans import ads, behavior, catalog, cells, feed, shoppers, visits
+from kestrel.plans import ads, behavior, catalog, cells, exports, feed, feed_store, reports, shoppers, visits
 from kestrel.plans import logs, text, traffic
 from kestrel.plans import sensors as s
 from kestrel.plans import orders as o
@@ -92,11 +92,11 @@ CASES += [
 CASES += [
     ("behavior_cells_put", cells.behavior_cells_put, cells.BEHAVIOR_CELLS_PUT_SQL),
     ("behavior_cells_get", cells.behavior_cells_get, cells.BEHAVIOR_CELLS_GET_SQL),
-    ("follow_state", feed.follow_state, feed.FOLLOW_STATE_SQL),
-    ("feed_unfollow_cleanup", feed.feed_unfollow_cleanup, feed.FEED_UNFOLLOW_CLEANUP_SQL),
+    ("follow_state", feed_store.follow_state, feed.FOLLOW_STATE_SQL),
+    ("feed_unfollow_cleanup", feed_store.feed_unfollow_cleanup, feed.FEED_UNFOLLOW_CLEANUP_SQL),
     ("common_friends", feed.common_friends, feed.COMMON_FRIENDS_SQL),
-    ("feed_publish", feed.feed_publish, feed.FEED_PUBLISH_SQL),
-    ("feed_follow_backfill", feed.feed_follow_backfill, feed.FEED_FOLLOW_BACKFILL_SQL),
+    ("feed_publish", feed_store.feed_publish, feed.FEED_PUBLISH_SQL),
+    ("feed_follow_backfill", feed_store.feed_follow_backfill, feed.FEED_FOLLOW_BACKFILL_SQL),
     ("feed_inbox", feed.feed_inbox, feed.FEED_INBOX_SQL),
     ("feed_timeline", feed.feed_timeline, feed.FEED_TIMELINE_SQL),
 ]
@@ -123,3 +123,10 @@ CASES += [
     ("behavior_cells_delete", cells.behavior_cells_delete, cells.BEHAVIOR_CELLS_DELETE_SQL),
     ("post_cells_key_scan", cells.post_cells_key_scan, cells.POST_CELLS_KEY_SCAN_SQL),
 ]
+
+CASES += [
+    ("daily_report", reports.daily_report, reports.DAILY_REPORT_SQL),
+    ("catalogue_offer_changes", reports.catalogue_offer_changes, reports.CATALOGUE_OFFER_CHANGES_SQL),
+    ("hottest_of_sessions", s.hottest_of_sessions, s.HOTTEST_OF_SESSIONS_SQL),
+    ("order_exports_xml_shape", exports.order_exports_xml_shape, exports.ORDER_EXPORTS_XML_SHAPE_SQL),
+]

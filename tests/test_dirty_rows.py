@@ -1,6 +1,6 @@
 """Rows that are partly unreadable still count where they should, and texts survive exports."""
 
-from kestrel.plans import ads, orders, visits
+from kestrel.plans import ads, behavior, catalog, logs, orders, visits
 from kestrel.sources.formats import read_copy, write_copy
 from kestrel.sources.tables import SCHEMAS
 
@@ -41,3 +41,17 @@ def test_padding_of_a_status_is_no_status_of_its_own(spark):
     shop_orders = spark.createDataFrame(rows, SCHEMAS["shop_orders"])
     for frame in (orders.order_grouping_sets_frame, orders.order_cube_frame):
         assert [r.orders for r in frame(shop_orders).where("gid = 0").collect()] == [3]
+
+
+def test_jobs_report_what_they_left_out(spark, sf001, tmp_path):
+    from kestrel.sources.tables import read_table
+
+    log = spark.createDataFrame([(1, 1, None, "pv", 5), (1, 1, None, " PV", 5), (1, 1, 2, "pv", 5), (1, 1, 2, "look", 5), (1, 1, 2, None, 5)],
+                                SCHEMAS["user_behavior"])
+    assert behavior.behavior_dedup_run(log, str(tmp_path / "log")) == {"invalid_dropped": 2, "repeats_removed": 1, "kept_rows": 2}
+    lines = read_table(spark, sf001, "access_log")
+    counts = logs.log_etl_run(lines, str(tmp_path / "etl"))
+    assert counts["valid"] == logs.log_etl_frame(lines).count() and sum(counts.values()) == lines.count()
+    assert spark.read.json(str(tmp_path / "etl" / "counts")).first().asDict() == counts
+    products = read_table(spark, sf001, "products")
+    assert catalog.search_all_run(products, str(tmp_path / "hits")) == {"hits": products.count()}

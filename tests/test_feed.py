@@ -1,6 +1,7 @@
 """Feed fan-out on small hand-built follow logs: spans, ties and the per-pair cap."""
 
 from kestrel.plans import cells, feed
+from kestrel.plans.feed_store import FeedStore
 
 POSTS = "author string, ts_ms long, content string, tags string"
 FOLLOWS = "follower string, followee string, ts_ms long, op string"
@@ -53,3 +54,23 @@ def test_cells_scan_and_version_cap(spark):
     assert scan == {"1": {"behavior": {"pv": "11", "buy": "12"}}, "2": {"behavior": {"cart": "13"}}}
     kept = cells.keep_versions(cells.behavior_puts(b), max_versions=1)
     assert sorted((r.qualifier, r.version) for r in kept.where("row_key = '1'").collect()) == [("buy", 6000), ("pv", 6000)]
+
+
+def test_an_unfollow_deletes_edges_and_inbox_entries_and_leaves_other_buckets(spark):
+    store = FeedStore(spark, buckets=8)
+    pairs = [(f"r{i}", a) for i in range(12) for a in "AB"]
+    edges = spark.createDataFrame(pairs, "reader string, author string").withColumn("since", feed.from_millis(feed.F.lit(1)))
+    store.follow(edges)
+    store.publish(_posts(spark, "A", [1, 1, 2]))
+    store.deliver(edges.drop("since").crossJoin(spark.range(1, 4).select(feed.from_millis("id").alias("post_ts"))))
+    files = {table: set(store.read(table).inputFiles()) for table in ("relation", "inbox")}
+    gone = [("r1", "A"), ("r1", "B"), ("r5", "B"), ("nobody", "A")]
+    store.unfollow(spark.createDataFrame(gone, "reader string, author string"))
+    left = sorted(set(pairs) - set(gone))
+    assert sorted((r.reader, r.author) for r in store.read("relation").collect()) == left
+    assert _delivered(store.read("inbox")) == [(*pair, t) for pair in left for t in (1, 2, 3)]
+    assert store.read("content").count() == 2
+    for table, before in files.items():
+        assert before & set(store.read(table).inputFiles())
+    store.unfollow(edges)
+    assert store.read("relation").count() == store.read("inbox").count() == 0

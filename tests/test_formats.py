@@ -36,3 +36,12 @@ def test_orders_table_round_trip(spark, sf001):
     want = rows_of_spark(read_table(spark, sf001, "shop_orders"))
     for fmt in exports.EXPORT_FORMATS:
         assert rows_of_spark(back.where(f"fmt = '{fmt}'").drop("fmt")) == want, fmt
+
+
+def test_the_layout_of_an_xml_export_is_that_of_its_files(spark):
+    rows = [("o1", "u1", None, 1.0, 1, "a < b > c"), ("o2", "u2", "", None, 2, "x\ny"), ("o3", "u3", "</Order>", None, 3, "<Order>")]
+    path = work_path(spark, "xml_layout")
+    exports.write_copy(spark.createDataFrame(rows, SCHEMA).drop("user_id").repartition(2), "xml", path, "Order")
+    got = {r.path: r.rows for r in exports.xml_layout(spark, path, "Order").collect()}
+    assert got == {"Orders": 3, "Orders/Order": 3, "Orders/Order/OrderId": 3, "Orders/Order/Category": 2, "Orders/Order/Money": 1,
+                   "Orders/Order/CreateMs": 3, "Orders/Order/Status": 3}

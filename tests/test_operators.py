@@ -166,3 +166,13 @@ def test_newest_before_carries_each_value_on(spark):
         return max(found)[2] if found else None
 
     assert sorted(map(tuple, got.collect())) == [(i, k, t, newest(k, t, 3), newest(k, t, 4)) for i, k, t in events]
+
+
+def test_bag_changes_respect_how_often_a_row_occurs(spark):
+    from kestrel.plans.reports import bag_changes
+
+    before = spark.createDataFrame([("a", 1), ("a", 1), ("a", 1), (None, 2), ("b", None)], "t string, n int")
+    after = spark.createDataFrame([("a", 1), (None, 2), (None, 2), ("b", 3)], "t string, n int")
+    got = sorted(map(tuple, bag_changes(before, after).collect()), key=str)
+    assert got == sorted([("same", "a", 1), ("same", None, 2), ("removed", "a", 1), ("removed", "a", 1), ("removed", "b", None),
+                          ("added", None, 2), ("added", "b", 3)], key=str)

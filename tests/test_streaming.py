@@ -199,3 +199,9 @@ def test_compacted_change_log_applies_the_same(spark, sf001):
     short = catalog.product_index_sync_frame(products, catalog.compact_changes(changes))
     assert rows_of_spark(short) == rows_of_spark(full)
     assert catalog.compact_changes(changes).count() < changes.count()
+
+
+def test_current_totals_follow_the_changelog(spark, cut):
+    out = work_path(spark, "stream_order_totals")
+    jobs.order_changelog_stream(spark, cut, out, max_files=1)
+    assert_same_rows(rows_of_spark(jobs.order_totals_table(spark, out)), rows_of_spark(orders.current_category_totals(spark, cut)))
