@@ -2,10 +2,11 @@
 
 A text starts as single characters.  An agenda holds every pair of neighbouring symbols whose
 joined text is a piece, best score first and leftmost among equals; taking the best pair off,
-joining it and entering its new neighbours, until the agenda is empty, gives the pieces.  No piece
-reaches from a character into the blank behind it, so each word is encoded alone, once a task.
-Every Arrow batch is then compared with the ids of the sentencepiece library; a difference ends
-the job instead of going on with wrong ids.
+joining it and entering its new neighbours, until the agenda is empty, gives the pieces.  Text is
+parted where no piece of the vocabulary reaches across, before blanks and beside punctuation, so
+each part is encoded alone, and once in a task.
+After every Arrow batch the parts that were new in it are compared with the ids that the
+sentencepiece library gives them; a difference ends the job instead of going on with wrong ids.
 """
 
 from __future__ import annotations
@@ -28,10 +29,11 @@ from pyspark.sql import types as T
 from kestrel.llm.columns import read_corpus
 
 #: Words whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 #: Longer words are encoded anew each time.
 REMEMBERED_CHARS = 64
 _BLANK = "▁"  # stands for a blank inside pieces
+_LETTER = re.compile(r"[^\W\d_²³¹¼½¾\u2070-\u218b]")  # without raised digits, fractions and number forms
 
 
 def _one_mark_per_byte(error: UnicodeError) -> tuple[str, int]:
@@ -46,9 +48,11 @@ class _WordMemory(dict):
 
     def __init__(self, encode: Callable[[str], tuple[int, ...]]):
         self.encode = encode
+        self.new: list[tuple[str, tuple[int, ...]]] = []  # what was encoded since the last check
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         ids = self.encode(word)
+        self.new.append((word, ids))
         if len(word) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -75,13 +79,21 @@ class PieceTokenizer:
             else bytes([int(piece(i)[1:-1], 16)]) if is_byte(i) else piece(i).replace(_BLANK, " ").encode() for i in count]
         self.kept_blanks = {self.library.unk_id(), self.byte_ids.get(32)}
         self.end = self.library.eos_id()
-        longer = [p for p in self.ids if len(p) > 1]
-        if any(re.search(f"[^{_BLANK}]{_BLANK}", p) for p in longer):
+        pairs = {p[k : k + 2] for p in self.ids for k in range(len(p) - 1)}
+        marks = [c for c in map(chr, range(128)) if not c.isalpha()]
+        behind = {pair[1] for pair in pairs if _LETTER.match(pair[0])}  # what pieces have behind letters
+        ahead = {pair[0] for pair in pairs if _LETTER.match(pair[1])}
+        some = lambda chars: "[" + "".join(map(re.escape, chars)) + "]"
+        ending, opening = some([_BLANK, *(c for c in marks if c not in behind)]), some([_BLANK, *(c for c in marks if c not in ahead)])
+        if any(pair[1] == _BLANK != pair[0] for pair in pairs):
             self.words = re.compile("(?s).+")
-        else:  # line ends and the like that no longer piece has stand alone
-            alone = "".join(map(chr, set(range(32)) - {ord(c) for p in longer for c in p}))
-            alone = re.escape(alone) or "\x00"
-            self.words = re.compile(f"{_BLANK}*[^{_BLANK}{alone}]+|{_BLANK}+|[{alone}]")
+        else:  # a run of letters, a run of marks, or all up to the next blank
+            letter = _LETTER.pattern
+            self.words = re.compile(
+                rf"{_BLANK}*{letter}++(?={ending}|\Z)|{_BLANK}*{some(marks)}++(?:(?={_BLANK}|\Z)|(?<={opening})(?={letter}))"
+                rf"|{_BLANK}*[^{_BLANK}]+|{_BLANK}+")
+        inside = set("".join(pairs))
+        self.fence = next(c for c in map(chr, range(1, 32)) if c not in inside)  # joins with nothing
         self.known = _WordMemory(self.merged)
 
     def merged(self, word: str) -> tuple[int, ...]:
@@ -123,6 +135,15 @@ class PieceTokenizer:
         words = self.words.findall(self.library.normalize(text))
         return [*chain.from_iterable(map(self.known.__getitem__, words)), self.end]
 
+    def check_new_words(self) -> None:
+        """Compare the words encoded since the last call with the library, all at once."""
+        words, self.known.new = self.known.new, []
+        skip = len(self.library.encode(self.fence))
+        expected = self.library.encode([self.fence + w.replace(_BLANK, " ") for w, _ in words], num_threads=1)
+        for (word, ids), other in zip(words, expected, strict=True):
+            if list(ids) != other[skip:]:
+                raise ValueError(f"ids differ from the library's for {word[:100]!r}")
+
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the blank that encoding puts in front."""
         text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "kestrel-mark-each-byte")
@@ -141,12 +162,8 @@ def _tokenized(batches: Iterator[pa.RecordBatch], model, at: int, names: list[st
     for whole in batches:
         for begin in range(0, whole.num_rows, 256):
             batch = whole.slice(begin, 256)
-            texts = [x.as_py() or "" for x in batch.column(at)]
-            ids = [tokenizer.encode(x) for x in texts]
-            expected = tokenizer.library.encode(texts, add_eos=True, num_threads=1)
-            if ids != expected:
-                row = next(k for k, (own, other) in enumerate(zip(ids, expected, strict=True)) if own != other)
-                raise ValueError(f"ids differ from the library's for a text that begins with {texts[row][:100]!r}")
+            ids = [tokenizer.encode(x.as_py() or "") for x in batch.column(at)]
+            tokenizer.check_new_words()
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate([np.array(x, np.int32) for x in ids])
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))

@@ -88,15 +88,15 @@ def test_any_ids_are_decoded_as_by_the_library(piece_model):
         assert tokenizer.decode(ids) == tokenizer.library.decode(ids)
 
 
-def test_ids_that_differ_from_the_library_end_the_job(spark, piece_model, monkeypatch):
+def test_ids_that_differ_from_the_library_end_the_job(piece_model):
     with open(piece_model, "rb") as f:
         tokenizer = pieces.PieceTokenizer(f.read())
-    tokenizer.known["▁wrong"] = (5,)
-    monkeypatch.setattr(pieces, "_tokenizer", lambda model: tokenizer)
-    batch = pieces.pa.record_batch([pieces.pa.array(["right", "all wrong"])], names=["text"])
-    broadcast = type("Broadcast", (), {"value": b""})
-    with pytest.raises(ValueError, match="all wrong"):
-        next(pieces._tokenized([batch], broadcast, 0, ["text", "piece_ids", "decoded_text"]))
+    tokenizer.encode("all right, ▁ then\n\n x" + "long" * 50)
+    tokenizer.check_new_words()
+    tokenizer.known.encode = lambda word: (5,)
+    tokenizer.encode("all wrong")
+    with pytest.raises(ValueError, match="wrong"):
+        tokenizer.check_new_words()
 
 
 def clustered_plainly(rows, clusters=8, rounds=10, width=64):
