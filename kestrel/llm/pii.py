@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,22 +29,25 @@ TITLES = {
     "Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "господин": "m",
     "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "госпожа": "f",
 }
-# Invented persons' first names by gender and script, and family names by script.
-FIRST_NAMES = {
-    "m-latin": "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karim Leon Marco Nils Oscar Paul".split(),
-    "f-latin": "Alma Berta Clara Diana Emma Flora Greta Helen Irene Julia Karin Laura Maria Nora Olga Paula".split(),
-    "m-cyrillic": "Алексей Борис Виктор Глеб Денис Егор Иван Кирилл Леонид Максим Никита Олег".split(),
-    "f-cyrillic": "Анна Белла Вера Галина Дарья Елена Ирина Ксения Лидия Мария Нина Ольга".split(),
+# Invented names are syllables with an ending that tells gender and script.
+SYLLABLES = {
+    "latin": [c + v for c in "bdfgklmnprstvz" for v in "aeiou"],
+    "cyrillic": [c + v for c in "бвгдзклмнпрстф" for v in "аеиоу"],
 }
-LAST_NAMES = {
-    "latin": "Abel Brandt Costa Duval Ekberg Faber Garnier Hansen Iversen Jansen Keller Lopez Moreau Novak Orsini Perez".split(),
-    "cyrillic": "Авдеенко Бондаренко Ващенко Гриценко Дмитренко Ефименко Иваненко Кравченко".split(),
+FIRST_NAMES = {
+    "m-latin": ["n", "r", "l", "s", "rd", "ck"], "f-latin": ["a", "na", "ra", "la", "ne", "lia"],
+    "m-cyrillic": ["н", "р", "л", "й", "м", "слав"], "f-cyrillic": ["на", "ра", "ла", "ня", "лия", "ина"],
 }
+LAST_NAMES = {"latin": ["ner", "mann", "sen", "ler", "rez", "ck"], "cyrillic": ["енко", "ич", "ник", "ко", "чук", "ец"]}
 
-_DIGITS = r"(?<![\w.])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})|(?P<number>\d(?:[ -]?\d){12,18}))(?![\w])"
+_DIGITS = r"(?<![\w.])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})|(?P<ssn>\d{3}-\d{2}-\d{4})|(?P<number>\d(?:[ -]?\d){12,18}))(?![\w])"
 _EMAIL = r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
 _NAME = rf"(?<!\w)(?P<title>{'|'.join(TITLES)})\.?[ ](?P<name>[A-ZÀ-ÞА-Я]\w+(?:[ ][A-ZÀ-ÞА-Я]\w+)?)"
 PATTERNS = [re.compile(_EMAIL), re.compile(_DIGITS), re.compile(_NAME)]
+# Every entity has one of these in it, so a text without them needs no closer look.
+SIGNS = "|".join([
+    "@", r"\p{Nd}\.\p{Nd}{1,3}\.\p{Nd}", r"\+\p{Nd}", r"\(\p{Nd}{3}\)", r"\p{Nd}{3}-\p{Nd}{2,3}-", r"\p{Nd}(?:[ -]?\p{Nd}){12}",
+    *[f"{title}[. ]" for title in TITLES]])
 CAPITALISED = re.compile(r"(?<!\w)[A-ZÀ-ÞА-Я]\w+")
 
 
@@ -92,6 +96,8 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
             kind = m.lastgroup
             value = m[kind]
             if kind == "email":
+                if not any(c.isalpha() or c.isdigit() for c in value[: value.rfind(".")]):
+                    continue  # a blank form field
                 canon = value.lower()
             else:
                 canon = value if kind == "ip" else re.sub(r"\D", "", value)
@@ -107,11 +113,15 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The canonical surrogate number ``attempt`` of an entity."""
-    stream = hashlib.shake_256(key + f"\0{kind}\0{value}\0{attempt}".encode()).digest(2 * len(value) + 8)
-    names = FIRST_NAMES.get(kind) or LAST_NAMES.get(kind)
-    if names:
-        more = stream[1 : 1 + attempt // 3]  # longer names once the short ones run out
-        return "-".join(names[b % len(names)] for b in (stream[0], *more))
+    longer = attempt // 3  # once the short ones run out
+    stream = hashlib.shake_256(key + f"\0{kind}\0{value}\0{attempt}".encode()).digest(2 * (len(value) + longer) + 8)
+    endings = FIRST_NAMES.get(kind) or LAST_NAMES.get(kind)
+    if endings:
+        syllables = SYLLABLES[kind.rpartition("-")[2]]
+        body = "".join(syllables[b % len(syllables)] for b in stream[1 : 3 + longer])
+        return (body + endings[stream[0] % len(endings)]).capitalize()
+    if kind == "email":
+        value = "x" * longer + value
     if kind == "ip":
         return ".".join(str(1 + b % 254) for b in stream[:4])
     keep = value.rfind(".") if kind == "email" else len(value)
@@ -129,7 +139,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 def _rendered(mention: str, kind: str, new: str) -> str:
     """The surrogate in the format of a mention: its punctuation and its capitals."""
-    if kind in ("phone", "number"):
+    if kind in ("phone", "number", "ssn"):
         digits = iter(new)
         return "".join(next(digits) if c.isdigit() else c for c in mention)
     return new.upper() if mention.isupper() and kind not in ("ip",) else new
@@ -191,14 +201,18 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
 
     Null and empty texts stay as they are.  Repeated texts are replaced alike.
     """
-    docs = docs.drop("n_entities", "text_key", "_pairs")
-    keyed = docs.withColumn("text_key", F.xxhash64(text_col))
-    found = stored(keyed.select("text_key", text_col).mapInArrow(_mentions, "text_key long, kind string, value string").distinct(), "mentions")
+    docs = docs.drop("n_entities")
+    key_col, pairs_col = (f"{name}_{uuid.uuid4().hex}" for name in ("text_key", "pairs"))
+    suspected = F.coalesce(F.col(text_col).rlike(SIGNS), F.lit(False))
+    keyed = docs.where(suspected).withColumn(key_col, F.xxhash64(text_col))
+    found = stored(keyed.select(key_col, text_col).mapInArrow(_mentions, "text_key long, kind string, value string").distinct(), "mentions")
     mapping = assign_surrogates(found, key)
-    pairs = found.join(mapping, ["kind", "value"]).groupBy("text_key").agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("_pairs"))
+    pairs = found.join(mapping, ["kind", "value"]).groupBy(F.col("text_key").alias(key_col)).agg(
+        F.collect_list(F.struct("kind", "value", "surrogate")).alias(pairs_col))
     schema = T.StructType([*docs.schema.fields, T.StructField("n_entities", T.LongType())])
-    joined = keyed.join(stored(pairs, "replacements"), "text_key", "left").select(*docs.columns, "_pairs")
-    return joined.mapInArrow(partial(_replaced, at=docs.columns.index(text_col), names=schema.names), schema)
+    joined = keyed.join(stored(pairs, "replacements").hint("merge"), key_col, "left").select(*docs.columns, pairs_col)
+    replaced = joined.mapInArrow(partial(_replaced, at=docs.columns.index(text_col), names=schema.names), schema)
+    return replaced.union(docs.where(~suspected).withColumn("n_entities", F.lit(0).cast("long")))
 
 
 def surrogate_report(spark: SparkSession, base: str, key: bytes = b"change this key") -> DataFrame:
