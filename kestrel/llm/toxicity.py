@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.columns import read_corpus
+from kestrel.llm.columns import read_corpus, stored
 from kestrel.llm.hashing import BY_LETTERS, word_hashes
 from kestrel.llm.linear import SparseRows, fit_ftrl, scores, softmax
 
@@ -47,16 +47,17 @@ def _frequent(rows: SparseRows) -> SparseRows:
     return SparseRows(np.r_[0, np.cumsum(keep)][rows.ends], rows.columns[keep], rows.values[keep])
 
 
-def fit_chain(texts: pa.Array, labels: np.ndarray, folds: int = FOLDS) -> list[np.ndarray]:
-    """One weight table for each column of ``labels`` (0 or 1), in the chain's order."""
-    words, chain = _frequent(word_presence(texts)), []
-    before = np.zeros((len(texts), 0))
-    fold = np.random.default_rng(11).permutation(len(texts)) % folds
+def fit_chain(words: SparseRows, labels: np.ndarray, folds: int = FOLDS) -> list[np.ndarray]:
+    """One weight table for each column of ``labels`` (0 or 1), in the chain's order.
+    ``words`` is the ``word_presence`` of the labelled texts."""
+    words, chain = _frequent(words), []
+    before = np.zeros((len(words), 0))
+    fold = np.random.default_rng(11).permutation(len(words)) % folds
     for k in range(labels.shape[1]):
         rows, width, y = words.with_columns(WIDTH, before), WIDTH + k, labels[:, k]
         chain.append(fit_ftrl(rows, y, width, 2))
         if k + 1 < labels.shape[1]:
-            unseen = np.zeros(len(texts))
+            unseen = np.zeros(len(words))
             for f in range(folds):
                 inside, outside = np.flatnonzero(fold != f), np.flatnonzero(fold == f)
                 w = fit_ftrl(rows.take(inside), y[inside], width, 2)
@@ -73,6 +74,14 @@ def chain_probabilities(texts: pa.Array, chain: Sequence[np.ndarray]) -> np.ndar
     return found
 
 
+def _word_columns(batches: Iterator[pa.RecordBatch], at: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Each row with the hashed words of its text in place of the text."""
+    for batch in batches:
+        words = word_presence(batch.column(at))
+        lists = pa.ListArray.from_arrays(pa.array(words.ends, pa.int32()), pa.array(words.columns, pa.int32()))
+        yield pa.RecordBatch.from_arrays([lists if k == at else c for k, c in enumerate(batch.columns)], names=names)
+
+
 def _scored(batches: Iterator[pa.RecordBatch], model, at: int, names: list[str]) -> Iterator[pa.RecordBatch]:
     places, tables, width = model.value
     chain = []
@@ -104,11 +113,14 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, categories: Sequence[st
     if n > max_training_rows:
         share = min(max_training_rows / different, 1)
         rows = rows.where(F.pmod(key, F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
-    sample = rows.toArrow().combine_chunks()
+    schema = T.StructType([T.StructField("words", T.ArrayType(T.IntegerType())), *rows.schema.fields[1:]])
+    sample = rows.mapInArrow(partial(_word_columns, at=0, names=schema.names), schema).toArrow().combine_chunks()
     if not len(sample):
         return docs.withColumns({n: F.lit(None).cast("double") for n in names})
     y = np.stack([sample.column(c).to_numpy() for c in categories], axis=1).astype(np.int64)
-    chain = fit_chain(sample.column(text_col).combine_chunks(), y)
+    words = sample.column("words").combine_chunks()
+    columns = words.flatten().to_numpy().astype(np.int64)
+    chain = fit_chain(SparseRows(words.offsets.to_numpy().astype(np.int64) - words.offsets[0].as_py(), columns, np.ones(len(columns), np.float32)), y)
     places = [np.flatnonzero(w.any(axis=1)) for w in chain]
     model = docs.sparkSession.sparkContext.broadcast(
         (places, [w[p] for w, p in zip(chain, places, strict=True)], [len(w) for w in chain]))
@@ -116,11 +128,18 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, categories: Sequence[st
     return docs.mapInArrow(partial(_scored, model=model, at=docs.columns.index(text_col), names=schema.names), schema)
 
 
-def labelled_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Texts with the two judgements the label table has: poor quality, then toxicity."""
-    labels = read_corpus(spark, base, "labels", "doc_id", "quality", "toxic")
+def labelled_documents(spark: SparkSession, base: str, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """Texts with the two judgements the label table has: poor quality, then toxicity.
+
+    With more labelled documents than ``max_rows``, about so many of them, picked by a hash of
+    their ids.  The pick is made in the label table, so it can go to wherever the texts are.
+    """
+    labels = read_corpus(spark, base, "labels", "doc_id", "quality", "toxic").dropna()
+    share = min(max_rows / max(labels.count(), 1), 1)
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    picked = picked.select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
     docs = read_corpus(spark, base, "documents", "doc_id", "text")
-    return docs.join(labels.select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic"), "doc_id").select("text", "poor", "toxic")
+    return stored(docs.join(F.broadcast(picked), "doc_id").select("text", "poor", "toxic"), "labelled-texts")
 
 
 def drop_toxic(docs: DataFrame, labelled: DataFrame, categories: Sequence[str] = ("poor", "toxic"),
