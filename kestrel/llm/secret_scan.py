@@ -1,10 +1,10 @@
 """Scan for credentials, with a random forest that removes false alarms.
 
 Long unbroken strings are candidates.  The forest judges each by its length, how usual its
-character transitions are in the corpus, how much of it dictionary words cover, whether it is
-part of a path, whether it has the form of a known kind of key, and the words before it.
-Transitions and dictionary are counted over the whole corpus; the forest learns from labelled
-findings.
+character transitions are in the corpus, how much of it dictionary words cover, its digits and
+kinds of letters, whether it is part of a path, and the words before it.  Transitions and
+dictionary are counted over the whole corpus; the forest learns from labelled findings.  Labels
+come from reviewers or, where there are none, from evidence that the forest does not see.
 """
 
 from __future__ import annotations
@@ -42,7 +42,11 @@ CREDENTIAL_WORDS = ("token", "secret", "password", "passwd", "apikey", "api_key"
 DICTIONARY_WORDS = 20_000
 #: Labelled findings that the forest is fitted on, at most.
 MAX_TRAINING_ROWS = 50_000
-FEATURES = ["length", "transitions", "dictionary", "digits", "in_path", "credential_word", "assigned", "quoted", "known_key"]
+FEATURES = ["length", "transitions", "dictionary", "digits", "letter_kinds", "in_path", "credential_word"]
+#: What unreviewed findings are labelled by.
+EVIDENCE = ["assigned", "quoted", "known_key", "placeholder"]
+# Words that stand where a credential is to be filled in.
+PLACEHOLDER = re.compile(r"your|example|sample|placeholder|change_?me|replace|insert|dummy|goes_?here|todo|(.)\1{5}", re.IGNORECASE)
 FINDING = "doc_id long, begin long, candidate string, before string, after string, in_key_block boolean"
 
 
@@ -99,15 +103,17 @@ def covered_letters(run: str, dictionary: set[str]) -> int:
 
 
 def features(candidate: str, before: str, after: str, in_key_block: bool, usual: np.ndarray, dictionary: set[str]) -> list[float]:
-    """The values of ``FEATURES`` for one finding."""
+    """The values of ``FEATURES`` and ``EVIDENCE`` for one finding."""
     b = np.frombuffer(candidate.encode(), np.uint8)
     words = sum(covered_letters(run, dictionary) for run in LETTERS.findall(candidate.lower()))
     near = before.lower()
+    kinds = any(c.islower() for c in candidate) + any(c.isupper() for c in candidate) + any(c.isdigit() for c in candidate)
     return [
         float(len(candidate)), float(usual[b[:-1].astype(int) * 128 + b[1:]].mean()), words / len(candidate),
-        sum(c.isdigit() for c in candidate) / len(candidate), float("/" in candidate or before.endswith((".", ":", "?"))),
+        sum(c.isdigit() for c in candidate) / len(candidate), float(kinds), float("/" in candidate or before.endswith((".", ":", "?"))),
         float(any(w in near for w in CREDENTIAL_WORDS)), float(not candidate.startswith("//") and bool(ASSIGNED.search(before))),
         float(after in ("'", '"') and after != ""), float(in_key_block or bool(KNOWN_KEY.match(candidate))),
+        float(bool(PLACEHOLDER.search(candidate))),
     ]
 
 
@@ -115,8 +121,20 @@ def _described(batches: Iterator[pa.RecordBatch], knowledge) -> Iterator[pa.Reco
     usual, dictionary = knowledge.value
     for batch in batches:
         values = [features(*x, usual, dictionary) for x in zip(*[batch.column(c).to_pylist() for c in ("candidate", "before", "after", "in_key_block")], strict=True)]
-        columns = np.array(values, np.float64).reshape(-1, len(FEATURES)).T
-        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], names=[*batch.schema.names, *FEATURES])
+        columns = np.array(values, np.float64).reshape(-1, len(FEATURES) + len(EVIDENCE)).T
+        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], names=[*batch.schema.names, *FEATURES, *EVIDENCE])
+
+
+def _most_frequent(counted: DataFrame, k: int) -> DataFrame:
+    """The ``k`` items with the largest ``n``.  A few hundred classes of counts tell first where
+    the cut lies, so that tasks do not each send ``k`` items to the driver."""
+    counted = counted.withColumn("class", F.floor(F.log2("n") * 8))
+    least, seen = 0, 0
+    for r in sorted(counted.groupBy("class").count().collect(), reverse=True):
+        least, seen = r["class"], seen + r["count"]
+        if seen >= k:
+            break
+    return counted.where(F.col("class") >= least).orderBy(F.desc("n"), "item").limit(k)
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,22 +145,23 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     counted = stored(texts.select("text").mapInArrow(_statistics, "item string, n long").groupBy("item").agg(F.sum("n").alias("n")), "text-statistics")
     pairs = {int(r["item"][1:]): r["n"] for r in counted.where("item rlike '^#[0-9]+$'").collect()}  # 16,384 at most
-    words = {r["item"] for r in counted.where("item rlike '^[a-z]{3,12}$'").orderBy(F.desc("n"), "item").limit(DICTIONARY_WORDS).collect()}
+    words = {r["item"] for r in _most_frequent(counted.where("item rlike '^[a-z]{3,12}$'"), DICTIONARY_WORDS).collect()}
     total = sum(pairs.values()) + (1 << 14)
     usual = np.array([math.log((pairs.get(i, 0) + 1) / total) for i in range(1 << 14)])
     knowledge = docs.sparkSession.sparkContext.broadcast((usual, words))
     return stored(texts.mapInArrow(_candidates, FINDING).mapInArrow(
-        partial(_described, knowledge=knowledge), FINDING + "".join(f", {f} double" for f in FEATURES)), "candidates")
+        partial(_described, knowledge=knowledge), FINDING + "".join(f", {f} double" for f in FEATURES + EVIDENCE)), "candidates")
 
 
 def label_by_assignment(findings: DataFrame) -> DataFrame:
     """Labels for findings nobody has reviewed.
 
     Secrets are keys of a known form, parts of private keys, and what is assigned to a
-    credential's name: any quoted value, and bare ones unless words make up half of them, as in
-    code and prose.  Everything else counts as a false alarm.
+    credential's name, unless it says itself that it is a placeholder: any quoted value, and
+    bare ones unless words make up half of them, as in code and prose.  Everything else counts
+    as a false alarm.
     """
-    named = (F.col("credential_word") == 1) & (F.col("assigned") == 1)
+    named = (F.col("credential_word") == 1) & (F.col("assigned") == 1) & (F.col("placeholder") == 0)
     value = (F.col("quoted") == 1) | (F.col("dictionary") < 0.5)
     return findings.withColumn("label", ((F.col("known_key") == 1) | (named & value)).cast("double"))
 
@@ -163,12 +182,8 @@ def judge_candidates(findings: DataFrame, labelled: DataFrame, trees: int = 20,
 
 
 def secret_report(spark: SparkSession, base: str) -> DataFrame:
-    """Every candidate in the documents, by a digest of its text, with the verdict.
-
-    What its form or its name shows to be a secret stays one; the forest may be unsure of forms
-    that are rare in the corpus.
-    """
+    """Every candidate in the documents, by a digest of its text, with the forest's verdict."""
     found = label_by_assignment(find_candidates(read_corpus(spark, base, "documents", "doc_id", "text")))
-    judged = judge_candidates(found, found).withColumn("p_secret", F.greatest("p_secret", "label"))
-    return judged.select("doc_id", "begin", F.char_length("candidate").cast("long").alias("length"),
-                         F.sha2("candidate", 256).alias("candidate_sha256"), "p_secret", (F.col("p_secret") >= 0.5).alias("secret"))
+    return judge_candidates(found, found).select(
+        "doc_id", "begin", F.char_length("candidate").cast("long").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"),
+        "p_secret", (F.col("p_secret") >= 0.5).alias("secret"))

@@ -18,6 +18,7 @@ many of them two texts share.  Partial counts are then summed, per text or per p
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -40,6 +41,8 @@ PAIR_FRAGMENTS = 4
 SKETCHES = 6
 #: Fragments of a class's profile; more of them bound the overlap of two classes more closely.
 PROFILE_FRAGMENTS = 16
+#: Lengths of one band differ by this factor at most.
+LENGTH_STEP = 1.08
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,11 +130,7 @@ def _shared(rows: pa.Table) -> pa.Table:
         same = np.r_[False, items[1:] == items[:-1]]
         keep = (same | np.r_[same[1:], False]) & (size > 0)
         items, owner, size = items[keep], owner[keep], size[keep]
-        order = np.argsort(owner, kind="stable")
-        items, owner, size = items[order], owner[order], size[order]
-    first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else np.empty(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.r_[first, len(owner)], pa.int32()), pa.array(items.view(np.int64)))
-    return pa.table({"class": owner[first], "n": size[first].astype(np.int64), "items": lists})
+    return pa.table({"class": owner, "n": size.astype(np.int64), "item": items.view(np.int64)})
 
 
 def _needed(n: Column, share: int) -> Column:
@@ -181,6 +180,26 @@ def _profiles(wanted: DataFrame, placed: DataFrame) -> DataFrame:
     return stored(both.mapInArrow(_profile_rows, "class long, main long, profile array<int>"), "profiles")
 
 
+def _length_band(n: Column) -> Column:
+    return F.floor(F.ln(n) / math.log(LENGTH_STEP)).cast("int")
+
+
+def _meetings(posts: DataFrame, share: int) -> DataFrame:
+    """Prefix entries of classes of different components that meet in a shingle, side ``a`` with
+    side ``b``, if ``b`` is of a length that ``a`` can be similar to from that shingle on.
+
+    What ``a`` has behind the shingle says how long a partner may be.  That is part of the join,
+    so texts that share a form but differ in the rest never meet, however many there are.
+    """
+    sides = [posts.select("rank", "main", *[F.col(c).alias(c + s) for c in ("class", "n", "size", "at", "label", "profile")]) for s in "ab"]
+    longest = F.least((F.col("sizea") - F.col("ata")) * (100 + share) / share - F.col("na"), F.col("na") * 100 / share)
+    longest = F.floor(longest + 1e-6)  # a whole number may have come out slightly smaller
+    shortest = _needed(F.col("na"), share)
+    outside = sides[0].where((F.col("labela") != F.col("main")) & (longest >= shortest)).drop("main")
+    outside = outside.withColumn("band", F.explode(F.sequence(_length_band(shortest), _length_band(longest))))
+    return outside.join(sides[1].withColumn("band", _length_band(F.col("nb"))), ["rank", "band"])
+
+
 def _possible_pairs(posts: DataFrame, share: int) -> DataFrame:
     """Pairs of classes (``a`` < ``b``) of different components that meet in a prefix shingle
     and may be similar enough.
@@ -190,14 +209,12 @@ def _possible_pairs(posts: DataFrame, share: int) -> DataFrame:
     at most the smaller of their counts in every part of their profiles, added up; so members of
     a large group are not compared with all the texts that only resemble it.
     """
-    sides = [posts.select("rank", "main", *[F.col(c).alias(c + s) for c in ("class", "n", "size", "at", "label", "profile")]) for s in "ab"]
     needed = share * (F.col("na") + F.col("nb"))
     behind = F.least(F.col("sizea") - F.col("ata"), F.col("sizeb") - F.col("atb"))
     shared = F.aggregate(F.zip_with("profilea", "profileb", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     once = (F.col("labelb") == F.col("main")) | (F.col("classa") < F.col("classb"))
     meet = (F.col("labela") != F.col("labelb")) & once & ((100 + share) * behind >= needed) & ((100 + share) * shared >= needed)
-    outside = sides[0].where(F.col("labela") != F.col("main")).drop("main")
-    return outside.join(sides[1], "rank").where(meet).select(
+    return _meetings(posts, share).where(meet).select(
         F.least("classa", "classb").alias("a"), F.greatest("classa", "classb").alias("b")).distinct()
 
 
@@ -220,11 +237,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     parts = 1 + int(total) // FRAGMENT_SHINGLES
     shared = (
         texts.select("text").mapInArrow(partial(_fragments, n=words, parts=parts), "part int, heads binary, items binary")
-        .groupBy("part").applyInArrow(_shared, "class long, n long, items array<long>")
+        .groupBy("part").applyInArrow(_shared, "class long, n long, item long")
     )
     # a class with copies in many chunks has its shingles from each; sets drop the repeats before they are shuffled
     alive = stored(
-        shared.select("class", "n", F.explode("items").alias("item")).groupBy("class", "n").agg(F.collect_set("item").alias("items"))
+        shared.groupBy("class", "n").agg(F.collect_set("item").alias("items"))
         .where(F.size("items") >= _needed(F.col("n"), share)), "shared-shingles")
 
     # the order by frequency among the classes that are left; each rank is (frequency, shingle)
