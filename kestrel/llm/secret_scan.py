@@ -17,13 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.columns import read_corpus, stored
+from kestrel.session import work_path
 
 # A name and the value behind its "=" are two candidates; "=" at the end of a value is padding.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]|[\"'][A-Za-z0-9+/_-]))?")
@@ -177,7 +178,11 @@ def judge_candidates(findings: DataFrame, labelled: DataFrame, trees: int = 20,
     rows = known.where(F.pmod(F.xxhash64(*FEATURES), F.lit(1 << 20)) <= int(share * (1 << 20)))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=trees, maxDepth=depth, seed=5)
-    judged = forest.fit(vectors.transform(rows)).transform(vectors.transform(findings))
+    # read back, the model no longer carries its training summary, which holds on to the session
+    # and cannot be sent to tasks once that has observed a query
+    path = work_path(findings.sparkSession, "secret-forest")
+    forest.fit(vectors.transform(rows)).save(path)
+    judged = RandomForestClassificationModel.load(path).transform(vectors.transform(findings))
     return judged.withColumn("p_secret", vector_to_array("probability")[1]).select(*findings.columns, "p_secret")
 
 
