@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.columns import ascii_lower, bind, probe_hashes, read_corpus, stored
+from kestrel.llm.columns import ascii_lower, bind, keeping_columns, probe_hashes, read_corpus, stored
 
 # A word is a run of letters, digits and characters beyond ASCII; all other ASCII divides words.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -104,20 +104,23 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, text_col: str =
     }).drop("_key", "_hits", "_found")
 
 
+#: Columns that the search adds or uses on the way.
+WORK_COLUMNS = ("n_words", "hit_words", "hit_items", "_found", "_hits", "_key")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark window, with their own columns."""
-    marked = mark_benchmark_words(docs, benchmark, **options)
-    return marked.where(F.size("hit_words") == 0).select(*docs.columns)
+    return keeping_columns(docs, WORK_COLUMNS, lambda d: mark_benchmark_words(d, benchmark, **options).where(F.size("hit_words") == 0))
 
 
 def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """All documents, with the words inside benchmark windows cut out of their texts; each
     word goes with the gap behind it, and the rest of the text stays as it is."""
-    marked = mark_benchmark_words(docs, benchmark, text_col=text_col, **options)
     pieces = F.regexp_extract_all(text_col, F.lit(PIECE), F.lit(0))
     kept = F.array_join(F.filter(pieces, lambda p, i: ~F.array_contains("hit_words", i + 1)), "")
     text = F.when(F.size("hit_words") > 0, kept).otherwise(F.col(text_col))
-    return marked.withColumn(text_col, text).select(*docs.columns)
+    return keeping_columns(
+        docs, WORK_COLUMNS, lambda d: mark_benchmark_words(d, benchmark, text_col=text_col, **options).withColumn(text_col, text))
 
 
 def contamination_report(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.columns import BLANKS, ascii_lower, read_corpus, stored
+from kestrel.llm.columns import BLANKS, ascii_lower, keeping_columns, read_corpus, stored
 
 
 def _key(line: Column) -> Column:
@@ -71,6 +71,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
 
+def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
+    """``drop_repeated_lines`` with the columns of ``docs`` alone, whatever they are called."""
+    return keeping_columns(docs, ("n_lines", "n_dropped", "_drop", "_kept"), lambda d: drop_repeated_lines(d, **options))
+
+
 def repeated_line_report(spark: SparkSession, base: str) -> DataFrame:
     """Lines before, lines dropped and the SHA-256 of what is left, for every document."""
     out = drop_repeated_lines(read_corpus(spark, base, "documents", "doc_id", "text"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.columns import read_corpus, stored
+from kestrel.llm.columns import keeping_columns, read_corpus, stored
 from kestrel.llm.hashing import BY_LETTERS, word_hashes
 from kestrel.llm.linear import SparseRows, fit_ftrl, scores, softmax
 
@@ -148,9 +148,9 @@ def drop_toxic(docs: DataFrame, labelled: DataFrame, categories: Sequence[str] =
 
     If ``labelled`` has no usable rows there is nothing to judge by, and every document stays.
     """
-    scored = score_toxicity(docs, labelled, categories)
     p = F.col(f"p_{categories[-1]}")
-    return scored.where(p.isNull() | (p < threshold)).select(*docs.columns)
+    return keeping_columns(
+        docs, [f"p_{c}" for c in categories], lambda d: score_toxicity(d, labelled, categories).where(p.isNull() | (p < threshold)))
 
 
 def toxicity_report(spark: SparkSession, base: str) -> DataFrame:
