@@ -1,8 +1,11 @@
 """Streams whose published rows change when later or late rows arrive, across restarts."""
 
 import os
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from conftest import assert_same_rows, rows_of_duck, rows_of_spark
 from kestrel.session import work_path
@@ -55,6 +58,20 @@ def test_reconciliation_of_scattered_files_equals_the_full_join(spark, duck, sca
     assert_same_rows(got, rows_of_duck(duck, reconcile.ORDER_REVIEW_RECONCILIATION_SQL))
 
 
+def test_reconciliation_needs_no_settings_and_no_installed_package(spark, tmp_path):
+    base, out = work_path(spark, "plain_session"), work_path(spark, "reconciled")
+    add(spark, base, "shop_orders", [("o1", "u", "books", 5.0, 1000, "SUCCESS")])
+    add(spark, base, "order_reviews", [("o1", "r", 2000, 5, None)])
+    reconcile.order_review_reconciliation_stream(spark, base, out)
+    assert [r.side for r in reconcile.order_review_reconciliation_table(spark, out).collect()] == ["both"]
+
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    load = "import pickle, sys; print(type(pickle.load(sys.stdin.buffer)).__name__)"
+    matcher = cloudpickle.dumps(reconcile.OrderReviewMatcher())
+    done = subprocess.run([sys.executable, "-c", load], input=matcher, capture_output=True, cwd=tmp_path, env=env, check=True)
+    assert done.stdout.decode().strip() == "OrderReviewMatcher"
+
+
 def test_late_views_move_a_first_visit_back(spark):
     base, out = work_path(spark, "late_views"), work_path(spark, "screen")
     day = 1_709_251_200  # the first second of a day
