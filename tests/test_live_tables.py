@@ -62,6 +62,8 @@ def test_reconciliation_needs_no_settings_and_no_installed_package(spark, tmp_pa
     base, out = work_path(spark, "plain_session"), work_path(spark, "reconciled")
     add(spark, base, "shop_orders", [("o1", "u", "books", 5.0, 1000, "SUCCESS")])
     add(spark, base, "order_reviews", [("o1", "r", 2000, 5, None)])
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.unset(provider)
     reconcile.order_review_reconciliation_stream(spark, base, out)
     assert [r.side for r in reconcile.order_review_reconciliation_table(spark, out).collect()] == ["both"]
 
