@@ -74,3 +74,11 @@ def test_an_unfollow_deletes_edges_and_inbox_entries_and_leaves_other_buckets(sp
         assert before & set(store.read(table).inputFiles())
     store.unfollow(edges)
     assert store.read("relation").count() == store.read("inbox").count() == 0
+
+
+def test_posts_that_a_follow_brings_are_stored_as_one_cell(spark):
+    store = FeedStore(spark, buckets=2)
+    follows = spark.createDataFrame([(r, "A", 250, "follow") for r in ("r1", "r2")], FOLLOWS)
+    store.put(feed.feed_follow_backfill_cells(_posts(spark, "A", range(1, 301)), follows))
+    assert spark.read.parquet(f"{store.path}/inbox").count() == 2
+    assert _delivered(store.read("inbox")) == [(r, "A", t) for r in ("r1", "r2") for t in range(1, 251)]
