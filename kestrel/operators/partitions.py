@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def tasks_for(table: DataFrame, rows_per_task: int = 500_000) -> int:
+    """How many tasks a shuffle of ``table`` needs so that each gets about ``rows_per_task`` rows.
+    For a table stored as Parquet the rows are counted from the files' footers."""
+    return table.count() // rows_per_task + 1
+
+
 def partition_profile(df: DataFrame, value: str) -> DataFrame:
     """Rows, max and sum of ``value`` per physical partition (the layout, not the data, decides
     the grouping; for inspection only)."""

@@ -12,6 +12,7 @@ from kestrel.functions.text import norm_code
 from kestrel.functions.timefmt import floor_to, from_seconds
 from kestrel.operators.frames import running_extreme
 from kestrel.operators.joins import interval_join
+from kestrel.operators.partitions import tasks_for
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.session import work_path
 from kestrel.sources.sinks import counting, write_report
@@ -52,14 +53,14 @@ def windows_of_slots(slots: DataFrame, size_s: int = 3600, slide_s: int = 300) -
 
 
 def hot_items_from_slots(
-    slots: DataFrame, windows: DataFrame | None, size_s: int = 3600, slide_s: int = 300, top: int = 5
+    slots: DataFrame, windows: DataFrame | None, size_s: int = 3600, slide_s: int = 300, top: int = 5, tasks: int = 1
 ) -> DataFrame:
     """Rank items per window from slot counts, for all windows or only ``windows``
-    (a frame of window_start in epoch seconds)."""
+    (a frame of window_start in epoch seconds), in at least ``tasks`` tasks."""
     # Slot counts are small, so adaptive execution would pack them into a few partitions;
     # the fan-out to windows multiplies them, so spread them by item first.  The explicit
     # partition count is kept, and the per-window sum below needs no further shuffle.
-    n = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(tasks, int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     w = windows_of_slots(slots.repartition(n, "item_id"), size_s, slide_s)
     if windows is not None:
         w = w.join(windows, "window_start", "left_semi")
@@ -176,11 +177,14 @@ FROM k
 # --- cleaning ----------------------------------------------------------------------------
 
 
-def behavior_dedup_frame(behavior: DataFrame) -> DataFrame:
-    """Valid rows with a normalised code, exact repeats removed."""
+def behavior_dedup_frame(behavior: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Valid rows with a normalised code, exact repeats removed.  With ``tasks`` the rows are spread
+    over that many before repeats are looked for, so no task holds more than its share."""
+    columns = ["user_id", "item_id", "category_id", "behavior", "ts"]
+    rows = normalized_behavior(behavior)
     return (
-        normalized_behavior(behavior)
-        .dropDuplicates(["user_id", "item_id", "category_id", "behavior", "ts"])
+        (rows.repartition(tasks, *columns) if tasks else rows)
+        .dropDuplicates(columns)
         .select("user_id", "item_id", "category_id", "behavior", from_seconds("ts").alias("ts"))
     )
 
@@ -190,7 +194,7 @@ def behavior_dedup_run(behavior: DataFrame, out_dir: str) -> dict[str, int]:
     figures are gathered while the log is written and stored under ``counts``."""
     valid = F.coalesce(norm_code("behavior").isin(*BEHAVIOR_CODES), F.lit(False))
     incoming, before = counting(behavior, rows=F.count("*"), valid=F.count_if(valid))
-    kept, after = counting(behavior_dedup_frame(incoming), rows=F.count("*"))
+    kept, after = counting(behavior_dedup_frame(incoming, tasks_for(behavior)), rows=F.count("*"))
     kept.write.mode("errorifexists").parquet(os.path.join(out_dir, "clean"))
     return write_report(behavior.sparkSession, os.path.join(out_dir, "counts"), {
         "invalid_dropped": before.get["rows"] - before.get["valid"], "repeats_removed": before.get["valid"] - after.get["rows"],

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
-from kestrel.plans import cells, shoppers
+from kestrel.plans import behavior, cells, shoppers
 from kestrel.sources.tables import SCHEMAS
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
@@ -46,3 +46,18 @@ def test_buys_before_the_first_profile_are_set_apart(spark):
     profiles = spark.createDataFrame([(1, 10, "n", 1, " Oslo "), (1, 100_000, "n", 1, None)], SCHEMAS["user_profiles"])
     out = shoppers.buys_with_city(buys, profiles).collect()
     assert {(r.ts, r.city, r.has_profile) for r in out} == {(5, None, False), (10, "oslo", True), (200_000, None, True)}
+
+
+def test_shuffles_of_the_behaviour_log_grow_with_its_rows(spark):
+    log = spark.range(1_100_000).selectExpr("id AS user_id", "id AS item_id", "int(id % 7) AS category_id",
+                                            "if(id % 2 = 0, 'pv', 'buy') AS behavior", "id AS ts")
+    assert cells.behavior_puts(log).rdd.getNumPartitions() == 3
+    assert behavior.behavior_dedup_frame(log, tasks=3).rdd.getNumPartitions() == 3
+    assert behavior.behavior_dedup_frame(log, tasks=3).count() == 1_100_000
+
+
+def test_window_counts_use_as_many_tasks_as_asked_for(spark):
+    slots = spark.createDataFrame([(1, 3600, 2), (2, 3600, 5)], "item_id long, slot long, n long")
+    top = behavior.hot_items_from_slots(slots, None, tasks=50)
+    assert ", 50)" in top._jdf.queryExecution().executedPlan().toString()
+    assert top.count() == 24
