@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.partitions import tasks_for
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.sources.fs import new_attempt, newest_complete
 from kestrel.plans.behavior import normalized_behavior
@@ -27,11 +28,12 @@ FAMILY = "behavior"
 def behavior_puts(behavior: DataFrame) -> DataFrame:
     """One put per (cell, version): row key = user id, qualifier = behaviour code, version =
     ts in milliseconds, value = item id; puts to the same cell and version keep the largest."""
-    b = normalized_behavior(behavior)
-    return b.groupBy(
+    puts = normalized_behavior(behavior).select(
         F.col("user_id").cast("string").alias("row_key"), F.lit(FAMILY).alias("family"),
-        F.col("behavior").alias("qualifier"), (F.col("ts") * 1000).alias("version"),
-    ).agg(F.max("item_id").cast("string").alias("value"))
+        F.col("behavior").alias("qualifier"), (F.col("ts") * 1000).alias("version"), "item_id")
+    # hardly any puts share a version, so combining them before the shuffle would only fill memory
+    spread = puts.repartition(tasks_for(behavior), "row_key", "qualifier", "version")
+    return spread.groupBy(*CELL_KEY, "version").agg(F.max("item_id").cast("string").alias("value"))
 
 
 def keep_versions(puts: DataFrame, max_versions: int = MAX_VERSIONS) -> DataFrame:
@@ -58,6 +60,11 @@ def write_cells(cells: DataFrame, root: str, files: int | None = None) -> str:
     return path
 
 
+def _files_for(table: DataFrame) -> int:
+    """Files, and so sorting tasks, for cells made from a stored table."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, tasks_for(table))
+
+
 def read_cells(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete version of the cell table."""
     return spark.read.parquet(newest_complete(spark, root))
@@ -131,7 +138,8 @@ WHERE row_key IN ('9000000007', '1', '2', '3') AND family = 'behavior' AND quali
 
 def copy_columns(spark: SparkSession, source: str, target: str, qualifiers=GET_QUALIFIERS) -> None:
     """Copy the chosen columns of the cell table under ``source``, all versions, to ``target``."""
-    write_cells(read_cells(spark, source).where(F.col("qualifier").isin(*qualifiers)), target)
+    cells = read_cells(spark, source)
+    write_cells(cells.where(F.col("qualifier").isin(*qualifiers)), target, _files_for(cells))
 
 
 def delete_cells(spark: SparkSession, root: str, row_keys=(), columns=()) -> None:
@@ -140,12 +148,14 @@ def delete_cells(spark: SparkSession, root: str, row_keys=(), columns=()) -> Non
     gone = F.col("row_key").isin(*row_keys)
     for cell in columns:
         gone |= F.struct(*CELL_KEY) == F.struct(*map(F.lit, cell))
-    write_cells(read_cells(spark, root).where(~gone), root)
+    cells = read_cells(spark, root)
+    write_cells(cells.where(~gone), root, _files_for(cells))
 
 
 def _behavior_table(spark: SparkSession, base: str) -> str:
     root = work_path(spark, "behavior_cells")
-    write_cells(behavior_cells_put_frame(read_table(spark, base, "user_behavior")), root)
+    behavior = read_table(spark, base, "user_behavior")
+    write_cells(behavior_cells_put_frame(behavior), root, _files_for(behavior))
     return root
 
 
