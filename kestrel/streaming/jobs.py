@@ -410,8 +410,11 @@ def behavior_archive_stream(spark: SparkSession, base: str, out_dir: str, max_fi
         rows = batch.withColumn("dt", F.date_format(from_seconds("ts"), "yyyy-MM-dd")).withColumn(
             "hour", F.date_format(from_seconds("ts"), "HH")
         ).withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
-        rows.write.mode("append").partitionBy("dt", "hour", "batch_id", "attempt").parquet(archive)
-        commits.write(batch.agg(F.max("ts").alias("max_ts")).withColumn("archive_attempt", F.lit(attempt)), batch_id)
+        # an hour's rows meet in one task: few files, and little to sort in each task
+        arrived, max_ts = batch.agg(F.count("*"), F.max("ts")).first()
+        rows.repartition(arrived // 250_000 + 1, "dt", "hour").write.mode("append").partitionBy(
+            "dt", "hour", "batch_id", "attempt").parquet(archive)
+        commits.write(spark.createDataFrame([(max_ts, attempt)], "max_ts long, archive_attempt string"), batch_id)
         seen = commits.read("max_ts long, archive_attempt string").agg(F.max("max_ts")).first()[0]
         if seen is not None:
             mark_complete_hours(spark, archive, seen - close_after_s)

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from conftest import assert_same_rows, rows_of_duck, rows_of_spark
 from kestrel.session import work_path
 from kestrel.sources.tables import SCHEMAS, read_table
-from kestrel.streaming import reconcile, site_visits
+from kestrel.streaming import jobs, reconcile, site_visits
 
 
 def add(spark, base, table, rows):
@@ -93,3 +93,12 @@ def test_visitors_from_scattered_files_equal_the_batch_result(spark, duck, scatt
     out = work_path(spark, "screen")
     site_visits.site_running_uv_stream(spark, scattered, out, max_files=1)
     assert_same_rows(rows_of_spark(site_visits.site_running_uv_table(spark, out)), rows_of_duck(duck, site_visits.SITE_RUNNING_UV_SQL))
+
+
+def test_an_archived_hour_is_one_file_however_many_files_its_rows_came_in(spark, scattered):
+    out = work_path(spark, "archive")
+    jobs.behavior_archive_stream(spark, scattered, out)
+    table = jobs.behavior_archive_table(spark, out)
+    files = spark.read.parquet(os.path.join(out, "archive")).inputFiles()
+    assert len(files) == table.select("dt", "hour").distinct().count()
+    assert table.count() == read_table(spark, scattered, "user_behavior").count()
