@@ -20,6 +20,7 @@ from kestrel.plans import ads, behavior, catalog, logs, orders, sensors, text
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table, stream_table
 from kestrel.operators.folds import rising_timers
+from kestrel.operators.partitions import tasks_for
 from kestrel.sources.fs import exists, list_dirs, new_attempt, write_marker
 from kestrel.streaming.incremental import (
     BatchStore,
@@ -53,7 +54,7 @@ def hot_items_stream(spark: SparkSession, base: str, out_dir: str, max_files: in
         stream, out_dir,
         partial=lambda b: behavior.hot_items_slots(b),
         touched=lambda p: behavior.windows_of_slots(p).select("window_start", F.col("window_start").alias("_ws")),
-        finalize=lambda parts, groups: behavior.hot_items_from_slots(parts, groups)
+        finalize=lambda parts, groups: behavior.hot_items_from_slots(parts, groups, tasks=tasks_for(parts, 250_000))
         .withColumn("_ws", F.unix_seconds("window_start")),
         group_cols=["_ws"],
         processing_time=processing_time,
