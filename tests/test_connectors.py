@@ -29,6 +29,15 @@ def test_enrich_routes_by_snapshot_in_force(spark):
     assert got == [("a", 1, "early", None), ("a", 5, "matched", "x"), ("b", 5, "unmatched", None), ("b", 10, "matched", "z")]
 
 
+def test_enrichment_places_times_cheaply_and_sends_no_dimension_whole(spark):
+    events = spark.createDataFrame([("a", _ts(3)), ("a", None), ("a", _ts(9))], "k string, t timestamp")
+    snaps = spark.createDataFrame([("a", _ts(3), "x"), ("a", _ts(8), "y")], "k string, valid_from timestamp, attr string")
+    out = enrich_from_snapshots(events, snaps, "k", "t")
+    assert sorted((r.route, r.attr or "") for r in out.collect()) == [("early", ""), ("matched", "x"), ("matched", "y")]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "lambda" not in plan
+
+
 def test_join_same_batch_only_pairs_rows_of_one_batch(spark):
     root = work_path(spark, "same_batch_src")
     for side, batches in [("l", [[(1, "l0")], [(2, "l1")]]), ("r", [[(1, "r0")], [(1, "r1"), (2, "r1")]])]:
