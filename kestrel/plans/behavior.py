@@ -15,6 +15,7 @@ from kestrel.operators.joins import interval_join
 from kestrel.operators.partitions import tasks_for
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.session import work_path
+from kestrel.sources.files import arrival_numbers
 from kestrel.sources.sinks import counting, write_report
 from kestrel.sources.tables import read_table
 
@@ -294,26 +295,28 @@ def behavior_sample(spark: SparkSession, base: str) -> DataFrame:
 # --- carts and buys joined within one micro-batch ---------------------------------------------------
 
 
-def behavior_same_batch_join(spark: SparkSession, base: str, max_files: int = 1) -> DataFrame:
-    """Carts and buys of the same user and item that arrive in the same micro-batch of
-    ``max_files`` files; without a limit a backlog would meet itself as one batch.
+def behavior_same_batch_join(spark: SparkSession, base: str, files_at_once: int = 200) -> DataFrame:
+    """Carts and buys of the same user and item that arrived together, each pair with the number of
+    its arrival (``batch_id``).
 
-    The behaviour log is read as two streams (cart events, buy events), joined per
-    micro-batch on (user_id, item_id); the result lists each pair with its batch id.
+    Every file of the stored log is one arrival, as a live stream would have taken it in one
+    micro-batch.  The log is read as two streams (cart events, buy events), ``files_at_once`` files
+    at a time; files read together do not meet.
     """
-    from kestrel.sources.tables import stream_table
+    from kestrel.sources.tables import stream_table, table_path
     from kestrel.streaming.connectors import join_same_batch
     from kestrel.streaming.incremental import BatchStore
 
-    events = stream_table(spark, base, "user_behavior", max_files)
+    events = stream_table(spark, base, "user_behavior", files_at_once).withColumn("file", F.col("_metadata.file_path"))
     code = norm_code("behavior")
-    carts = events.where(code == "cart").select("user_id", "item_id", from_seconds("ts").alias("cart_ts"))
-    buys = events.where(code == "buy").select("user_id", "item_id", from_seconds("ts").alias("buy_ts"))
+    carts = events.where(code == "cart").select("user_id", "item_id", "file", from_seconds("ts").alias("cart_ts"))
+    buys = events.where(code == "buy").select("user_id", "item_id", "file", from_seconds("ts").alias("buy_ts"))
     out = work_path(spark, "same_batch_join")
-    join_same_batch(carts, buys, ["user_id", "item_id"], out).awaitTermination()
-    schema = "user_id long, item_id long, cart_ts timestamp, buy_ts timestamp"
-    return BatchStore(spark, out + "/joined").read(schema)
-
+    join_same_batch(carts, buys, ["user_id", "item_id"], out, arrival="file").awaitTermination()
+    schema = "user_id long, item_id long, file string, cart_ts timestamp, buy_ts timestamp"
+    pairs = BatchStore(spark, out + "/joined").read(schema).drop("batch_id")
+    arrivals = arrival_numbers(spark, table_path(base, "user_behavior")).withColumnRenamed("arrival", "batch_id")
+    return pairs.join(F.broadcast(arrivals), "file", "left").drop("file")
 
 
 def hot_items_ten_seconds(spark: SparkSession, base: str) -> DataFrame:

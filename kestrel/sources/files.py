@@ -3,7 +3,7 @@ recompression and JDBC tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import split_drop_trailing
@@ -19,6 +19,14 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return files.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
 
 
+def arrival_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """The files of a table numbered from 0 in the order in which they arrived."""
+    files = spark.read.format("binaryFile").load(root).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("_arrived"))
+    number = F.row_number().over(Window.orderBy("_arrived", "file")) - 1
+    return files.select("file", number.cast("long").alias("arrival"))
+
+
 def whole_files(spark: SparkSession, pattern: str, binary: bool = False) -> DataFrame:
     """One (path, content) row per file matching ``pattern``."""
     if binary:

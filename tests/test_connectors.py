@@ -4,8 +4,12 @@ document ids, table polling and file inventories."""
 import os
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
+from kestrel.plans.behavior import behavior_same_batch_join
 from kestrel.session import work_path
 from kestrel.sources.files import file_inventory, key_value_lines, line_chunks
+from kestrel.sources.tables import SCHEMAS
 from kestrel.streaming.connectors import (
     enrich_from_snapshots,
     index_documents_stream,
@@ -54,6 +58,31 @@ def test_join_same_batch_only_pairs_rows_of_one_batch(spark):
     assert sorted((r.k, r.lv, r.rv) for r in got) == [(1, "l0", "r0"), (2, "l1", "r1")]
 
 
+def test_a_backlog_is_joined_arrival_by_arrival_in_one_micro_batch(spark):
+    root = work_path(spark, "backlog_src")
+    for rows in [[(1, "l", "a"), (1, "r", "b"), (2, "l", "c")], [(1, "r", "d"), (2, "r", "e"), (2, "l", "f")]]:
+        spark.createDataFrame(rows, "k long, side string, v string").coalesce(1).write.mode("append").parquet(root)
+    rows = spark.readStream.schema("k long, side string, v string").parquet(root).withColumn("file", F.col("_metadata.file_path"))
+    left = rows.where("side = 'l'").select("k", "file", F.col("v").alias("lv"))
+    right = rows.where("side = 'r'").select("k", "file", F.col("v").alias("rv"))
+    out = work_path(spark, "backlog_out")
+    join_same_batch(left, right, ["k"], out, arrival="file").awaitTermination()
+    store = BatchStore(spark, os.path.join(out, "joined"))
+    assert len(store.committed()) == 1
+    assert sorted((r.lv, r.rv) for r in store.read("k long").collect()) == [("a", "b"), ("f", "e")]
+
+
+def test_carts_and_buys_are_numbered_by_arrival(spark, tmp_path):
+    for i, items in enumerate([(7,), (8,), (7, 8)]):
+        rows = [(1, item, 1, code, 10 * i + n) for item in items for n, code in enumerate((" Cart", "buy"))]
+        log = str(tmp_path / "user_behavior.parquet")
+        spark.createDataFrame(rows, SCHEMAS["user_behavior"]).coalesce(1).write.mode("append").parquet(log)
+        newest = max((f for f in os.scandir(log) if f.name.endswith(".parquet")), key=lambda f: f.stat().st_mtime_ns)
+        os.utime(newest.path, (1_700_000_000 + 60 * i,) * 2)
+    pairs = behavior_same_batch_join(spark, str(tmp_path)).collect()
+    assert sorted((r.batch_id, r.item_id, int(r.buy_ts.timestamp())) for r in pairs) == [(0, 7, 1), (1, 8, 11), (2, 7, 21), (2, 8, 21)]
+
+
 def test_document_ids_natural_and_generated(spark):
     src = work_path(spark, "docs_src")
     # made-up documents for the index test
