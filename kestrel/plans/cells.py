@@ -28,12 +28,13 @@ FAMILY = "behavior"
 def behavior_puts(behavior: DataFrame) -> DataFrame:
     """One put per (cell, version): row key = user id, qualifier = behaviour code, version =
     ts in milliseconds, value = item id; puts to the same cell and version keep the largest."""
-    puts = normalized_behavior(behavior).select(
-        F.col("user_id").cast("string").alias("row_key"), F.lit(FAMILY).alias("family"),
-        F.col("behavior").alias("qualifier"), (F.col("ts") * 1000).alias("version"), "item_id")
-    # hardly any puts share a version, so combining them before the shuffle would only fill memory
-    spread = puts.repartition(tasks_for(behavior), "row_key", "qualifier", "version")
-    return spread.groupBy(*CELL_KEY, "version").agg(F.max("item_id").cast("string").alias("value"))
+    put = ["user_id", "behavior", "ts"]
+    # hardly any puts share a version, so combining them before the shuffle would only fill memory;
+    # the rows take their wide text form after it, as tasks may hold all they read until it is sent
+    spread = normalized_behavior(behavior).select(*put, "item_id").repartition(tasks_for(behavior), *put)
+    return spread.groupBy(*put).agg(F.max("item_id").alias("item_id")).select(
+        F.col("user_id").cast("string").alias("row_key"), F.lit(FAMILY).alias("family"), F.col("behavior").alias("qualifier"),
+        (F.col("ts") * 1000).alias("version"), F.col("item_id").cast("string").alias("value"))
 
 
 def keep_versions(puts: DataFrame, max_versions: int = MAX_VERSIONS) -> DataFrame:

@@ -56,6 +56,13 @@ def test_shuffles_of_the_behaviour_log_grow_with_its_rows(spark):
     assert behavior.behavior_dedup_frame(log, tasks=3).count() == 1_100_000
 
 
+def test_puts_are_shuffled_before_they_become_text(spark):
+    log = spark.createDataFrame([(1, 2, 1, " PV", 5), (1, 10, 1, "pv", 5)], SCHEMAS["user_behavior"])
+    puts = cells.behavior_puts(log)
+    assert [tuple(r) for r in puts.collect()] == [("1", "behavior", "pv", 5000, "10")]
+    assert "RepartitionByExpression [user_id" in puts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_window_counts_use_as_many_tasks_as_asked_for(spark):
     slots = spark.createDataFrame([(1, 3600, 2), (2, 3600, 5)], "item_id long, slot long, n long")
     top = behavior.hot_items_from_slots(slots, None, tasks=50)
