hot_items: sum the views of each window before the shuffle

Symptom: every count of an item's views was shuffled twelve times, once for each window it lies in, into a number of partitions that did not follow the log.
Evidence: with 5.5 million rows, 35.8 million rows were shuffled by window before they were summed; 305 MB of shuffle and 74 CPU seconds in all, and 39 MB and 8.5 s with a tenth of the rows.
Fix: the list of changed windows, one row per five minutes of the log, is broadcast, so counts stay split by item, are summed there, and only each task's best five per window are shuffled. The list is made from the distinct five-minute slots instead of from every count.
Effect: at 1 GB of input CPU 1173 -> 693 s, shuffle 3.52 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.66 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 1779 -> 470 MB; at 6 GB of input CPU 8421 -> 4043 s, shuffle 22.64 -> 3.75 GB, spill 13.45 -> 0.00 GB, read 4.13 -> 3.95 GB, longest task 69 -> 13 s, peak JVM execution memory of a task 2953 -> 872 MB; with hot keys, at 1 GB of input CPU 1195 -> 749 s, shuffle 2.98 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.61 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 1779 -> 436 MB.

@@ -64,7 +64,9 @@ def hot_items_from_slots(
     n = max(tasks, int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     w = windows_of_slots(slots.repartition(n, "item_id"), size_s, slide_s)
     if windows is not None:
-        w = w.join(windows, "window_start", "left_semi")
+        # One row per slide of the time covered.  A join by shuffle would move every slot once
+        # per window and sum the counts after that.
+        w = w.join(F.broadcast(windows), "window_start", "left_semi")
     per_window = w.groupBy("window_start", "item_id").agg(F.sum("n").alias("views"))
     return hot_items_rank(per_window, size_s, top)
 

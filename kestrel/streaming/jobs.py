@@ -53,7 +53,8 @@ def hot_items_stream(spark: SparkSession, base: str, out_dir: str, max_files: in
     q = incremental_job(
         stream, out_dir,
         partial=lambda b: behavior.hot_items_slots(b),
-        touched=lambda p: behavior.windows_of_slots(p).select("window_start", F.col("window_start").alias("_ws")),
+        touched=lambda p: behavior.windows_of_slots(p.select("slot").distinct()).select(
+            "window_start", F.col("window_start").alias("_ws")),
         finalize=lambda parts, groups: behavior.hot_items_from_slots(parts, groups, tasks=tasks_for(parts, 250_000))
         .withColumn("_ws", F.unix_seconds("window_start")),
         group_cols=["_ws"],

@@ -68,3 +68,17 @@ def test_window_counts_use_as_many_tasks_as_asked_for(spark):
     top = behavior.hot_items_from_slots(slots, None, tasks=50)
     assert ", 50)" in top._jdf.queryExecution().executedPlan().toString()
     assert top.count() == 24
+
+
+def test_window_counts_are_summed_before_they_are_shuffled(spark):
+    slots = spark.createDataFrame([(1, 3600, 2), (1, 3900, 1), (1, 3900, 1), (2, 3600, 5), (None, 3900, 7), (3, None, 9)],
+                                  "item_id long, slot long, n long")
+    windows = spark.createDataFrame([(3600,), (3900,), (90_000,), (None,)], "window_start long")
+    top = behavior.hot_items_from_slots(slots, windows)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange hashpartitioning(window_start") < plan.index("HashAggregate")
+    found = top.selectExpr("unix_seconds(window_start)", "rank", "item_id", "views").collect()
+    assert sorted(tuple(r) for r in found) == [
+        (3600, 1, None, 7), (3600, 2, 2, 5), (3600, 3, 1, 4), (3900, 1, None, 7), (3900, 2, 1, 2)]
+    assert behavior.hot_items_from_slots(slots, windows.limit(0)).count() == 0
+    assert behavior.hot_items_from_slots(slots.limit(0), windows).count() == 0
