ad_clicks_clean: parse each click's city a few times instead of twenty

Symptom: reading 8 MB of clicks took 79 CPU seconds.
Evidence: the plan's filter on valid rows repeated the parsing of the city's JSON wherever its condition named the parsed value; the plan held 20 parse calls.
Fix: the condition compares the types of all three fields at once, so it names the parsed city once, and the check for text behind the object needs one parse instead of three. Valid and rejected rows stay the same.
Effect: at 1 GB of input CPU 1053 -> 331 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 91 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5720 -> 1093 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 336 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1072 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 92 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,15 +22,14 @@ def _clicks(spark: SparkSession, base: str) -> DataFrame:
 def json_object(text: str) -> F.Column:
     """The whole of ``text`` as a variant, or null unless it is one JSON object and nothing else.
 
-    Parsers stop behind the first value, whatever follows.  So the text is put between two
-    keys; only if it is one value does the second key, which its own hash makes unforeseeable,
-    still belong to the same object.
+    Parsers stop behind the first value, whatever follows.  So the text is put into a list, in
+    front of its own hash, which makes the end unforeseeable; only if the text is one value is the
+    hash the second of the list.
     """
-    last = F.concat(F.lit("k"), F.xxhash64(text).cast("string"))
-    both = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit(',"'), last, F.lit('":0}')))
-    keys = F.map_keys(F.try_variant_get(both, "$", "map<string,variant>"))
-    found = F.try_variant_get(both, "$.k", "variant")
-    return F.when((F.size(keys) == 2) & F.array_contains(keys, last) & F.schema_of_variant(found).startswith("OBJECT"), found)
+    last = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), last.cast("string"), F.lit("]")))
+    opens = F.ltrim(F.col(text), F.lit(" \t\r\n")).startswith("{")
+    return F.when((F.try_variant_get(both, "$[1]", "bigint") == last) & opens, F.try_parse_json(F.col(text)))
 
 
 def with_city(clicks: DataFrame) -> DataFrame:
@@ -38,25 +37,24 @@ def with_city(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("_city", F.when(json_object("city").isNotNull(), F.from_json("city", CITY_SCHEMA)))
 
 
-def _json_type(v: F.Column, path: str) -> F.Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def _json_type(v: F.Column, *fields: str) -> F.Column:
+    """The JSON types of an object's ``fields``, as the schema of an object that has no others."""
+    only = F.try_variant_get(v, "$", f"struct<{', '.join(f'{f}: variant' for f in fields)}>")
+    return F.schema_of_variant(F.to_variant_object(only))
 
 
 def ad_clicks_classified(clicks: DataFrame) -> DataFrame:
     """Every click parsed, with ``reason`` set for rows whose city is missing or is not a
     JSON object with an integer cityId and text cityName and area (other fields ignored).
 
-    The city is parsed once as a variant, so the JSON type of each field can be checked:
-    a quoted number or a decimal is not an integer id, and a number is not a name.
+    The city is parsed as a variant, so the JSON type of each field can be checked: a quoted
+    number or a decimal is not an integer id, and a number is not a name.  A filter on ``reason``
+    parses the city again wherever the reason names it, so the reason names it once.
     """
     c, v = clicks.withColumn("_v", json_object("city")), F.col("_v")
-    well_formed = (
-        (_json_type(v, "$.cityId") == "BIGINT")
-        & (_json_type(v, "$.cityName") == "STRING")
-        & (_json_type(v, "$.area") == "STRING")
-    )
+    well_formed = _json_type(v, "area", "cityId", "cityName") == "OBJECT<area: STRING, cityId: BIGINT, cityName: STRING>"
     reason = F.when(F.col("city").isNull(), F.lit("missing city")).when(
-        v.isNull() | ~F.coalesce(well_formed, F.lit(False)), F.lit("malformed city")
+        ~F.coalesce(well_formed, F.lit(False)), F.lit("malformed city")
     )
     return c.select(
         from_millis("click_ms").alias("click_ts"), F.to_date(from_millis("click_ms")).alias("day"),

@@ -30,6 +30,19 @@ def test_a_city_is_one_json_object(spark):
     assert [r.clicks for r in ads.ad_daily_counts_frame(clicks).collect()] == [2]
 
 
+def test_the_filter_on_valid_cities_names_the_parsed_city_once(spark):
+    # made-up clicks: only the first two have an integer id and two texts, whatever else they hold
+    cities = ['{"cityId":2,"cityName":"T","area":"E","x: STRING>":{"area":1}}', '{"area":"","cityName":"","cityId":-0}',
+              '{"cityId":true,"cityName":"T","area":"E"}', '{"CITYID":2,"cityName":"T","area":"E"}', "{}", "1", "null", " ", None,
+              '{"cityId":2,"cityId":2,"cityName":"T","area":"E"}', '{"cityId":2,"cityName":"T","area":"E"},1']
+    clicks = spark.createDataFrame([(None, None, c, None, None) for c in cities + cities[:1]], SCHEMAS["ad_clicks"])
+    clean = ads.ad_clicks_clean_frame(clicks)
+    assert sorted((r.city_id, r.city_name, r.area) for r in clean.collect()) == [(0, "", ""), (2, "T", "E"), (2, "T", "E")]
+    reasons = [r.reason for r in ads.ad_clicks_quarantine(clicks).collect()]
+    assert sorted(reasons) == ["malformed city"] * 8 + ["missing city"]
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 4
+
+
 def test_csv_tells_null_from_empty_text(spark, tmp_path):
     df = spark.createDataFrame([(1, ""), (2, None), (3, " a,\"b\"\n"), (4, "null")], "id long, t string")
     write_copy(df, "csv", str(tmp_path / "copy"))
